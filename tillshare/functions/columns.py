@@ -34,9 +34,13 @@ def is_valid_hash(col: Column) -> Column:
     return col.rlike(r"^[0-9a-f]{32}\z")
 
 
+# The Unicode White_Space characters, as a regular-expression class both Java and RE2 read.
+WHITE_SPACE_CLASS = r"[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+
 def region_normal_form(col: Column) -> Column:
     """Trim surrounding white space, lower-case, and write the letter yo as ye."""
-    trimmed = F.regexp_replace(col, r"(?U)^\s+|\s+\z", "")
+    trimmed = F.regexp_replace(col, rf"^{WHITE_SPACE_CLASS}+|{WHITE_SPACE_CLASS}+\z", "")
     return F.translate(F.lower(trimmed), "ё", "е")
 
 

@@ -119,3 +119,70 @@ def share_of_total(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_activity_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maximal activity intervals per register."""
     return registers.merge_activity_intervals(_t(spark, data_dir, schemas.KKT_ACTIVITY))
+
+
+SCAN_TABLE_SQL = "SELECT * FROM receipt_lines"
+
+SALES_IN_PERIOD_SQL = "SELECT * FROM receipt_lines WHERE receipt_date BETWEEN DATE '2019-08-05' AND DATE '2019-08-11'"
+
+ACTIVITY_OVERLAP_SQL = """SELECT * FROM kkt_activity
+WHERE receipt_date_max >= DATE '2019-08-01' AND receipt_date_min <= DATE '2019-08-31'"""
+
+CATEGORY_IN_LIST_SQL = "SELECT * FROM kkt_categories WHERE category IN ('FMCG', 'HoReCa')"
+
+LATEST_MATCHING_CATEGORY_SQL = """SELECT kkt_number, 'FMCG' AS category, MAX(version) AS version
+FROM kkt_categories WHERE category = 'FMCG' GROUP BY kkt_number"""
+
+CURRENT_REGISTER_CATEGORY_SQL = """WITH top AS (SELECT kkt_number, MAX(version) AS version FROM kkt_categories GROUP BY kkt_number)
+SELECT t.kkt_number, MIN(c.category) AS category, t.version
+FROM top t JOIN kkt_categories c ON c.kkt_number = t.kkt_number AND c.version = t.version
+GROUP BY t.kkt_number, t.version"""
+
+SALES_BY_CATEGORY_SQL = """SELECT * FROM receipt_lines
+WHERE kkt_number IN (SELECT kkt_number FROM kkt_categories WHERE category = 'FMCG')"""
+
+SALES_WITH_BRANDS_SQL = """SELECT s.*, p.brand
+FROM receipt_lines s JOIN product_brands p ON s.product_name_hash = p.product_name_hash"""
+
+_PAIRS = """SELECT i.kkt_number, i.org_inn, i.shop_id, i.region, a.receipt_date_min, a.receipt_date_max
+FROM kkt_info i JOIN kkt_activity a ON i.kkt_number = a.kkt_number
+WHERE a.receipt_date_max >= DATE '2019-08-01' AND a.receipt_date_min <= DATE '2019-08-31'"""
+
+ACTIVE_REGISTERS_SQL = _PAIRS
+
+REGISTER_CHANNELS_SQL = f"""SELECT kkt_number, org_inn, shop_id, region,
+       CASE WHEN SUM(shop_id) OVER (PARTITION BY org_inn) >= 3 THEN 'chain' ELSE 'nonchain' END AS channel
+FROM ({_PAIRS}) pairs"""
+
+SALES_WITH_REGISTERS_SQL = f"""SELECT s.kkt_number, s.receipt_date, s.product_name_hash, s.total_sum, r.region, r.channel
+FROM receipt_lines s JOIN ({REGISTER_CHANNELS_SQL}) r ON s.kkt_number = r.kkt_number
+WHERE s.receipt_date BETWEEN DATE '2019-08-01' AND DATE '2019-08-31'"""
+
+REGISTER_CHANNELS_DISTINCT_SHOPS_SQL = """WITH active AS (
+  SELECT * FROM kkt_info i WHERE EXISTS (
+    SELECT 1 FROM kkt_activity a WHERE a.kkt_number = i.kkt_number
+      AND a.receipt_date_max >= DATE '2019-08-01' AND a.receipt_date_min <= DATE '2019-08-31')
+), shops AS (SELECT org_inn, COUNT(DISTINCT shop_id) AS shops FROM active GROUP BY org_inn)
+SELECT DISTINCT a.kkt_number, a.org_inn, CASE WHEN s.shops >= 3 THEN 'chain' ELSE 'nonchain' END AS channel
+FROM active a JOIN shops s ON a.org_inn IS NOT DISTINCT FROM s.org_inn"""
+
+ORGANISATION_CHAIN_SUMMARY_SQL = f"""SELECT org_inn, COUNT(*) AS pairs, COUNT(DISTINCT kkt_number) AS registers,
+       CAST(SUM(shop_id) AS BIGINT) AS shop_sum, COUNT(DISTINCT shop_id) AS shops,
+       CASE WHEN SUM(shop_id) >= 3 THEN 'chain' ELSE 'nonchain' END AS channel
+FROM ({_PAIRS}) pairs GROUP BY org_inn"""
+
+MERGE_ACTIVITY_INTERVALS_SQL = """WITH v AS (
+  SELECT DISTINCT kkt_number, receipt_date_min, receipt_date_max FROM kkt_activity
+  WHERE receipt_date_min IS NOT NULL AND receipt_date_max IS NOT NULL AND receipt_date_min <= receipt_date_max
+), marked AS (
+  SELECT *, CASE WHEN MAX(receipt_date_max) OVER (PARTITION BY kkt_number ORDER BY receipt_date_min, receipt_date_max
+                      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) + INTERVAL 1 DAY >= receipt_date_min
+                 THEN 0 ELSE 1 END AS starts
+  FROM v
+), islands AS (
+  SELECT *, SUM(starts) OVER (PARTITION BY kkt_number ORDER BY receipt_date_min, receipt_date_max
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS island
+  FROM marked
+)
+SELECT kkt_number, MIN(receipt_date_min) AS receipt_date_min, MAX(receipt_date_max) AS receipt_date_max
+FROM islands GROUP BY kkt_number, island"""

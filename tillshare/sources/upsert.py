@@ -1,0 +1,65 @@
+"""Keyed upserts into Parquet tables with dynamic partition overwrite.
+
+A table is partitioned by a column derived from its keys (a day, or a hash bucket).  An
+upsert rewrites only the partitions its rows fall into: the table's current rows of those
+partitions, minus the rows whose keys are updated, plus the updates.  The merged rows are
+checkpointed to the session's shared folder before the overwrite, so the write never reads
+the files it replaces, and re-applying the same updates gives the same table.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
+
+BUCKET = "_bucket"
+
+
+def key_bucket(keys: Sequence[str], buckets: int) -> Column:
+    """A stable hash bucket of the key columns, for tables without a natural partition."""
+    return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
+
+
+def read_keyed_table(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
+def upsert(
+    spark: SparkSession,
+    updates: DataFrame,
+    path: str,
+    keys: Sequence[str],
+    partition_column: str | None = None,
+    buckets: int = 64,
+) -> None:
+    """Merge ``updates`` into the table at ``path`` by ``keys`` (NULL equal to NULL).
+
+    ``partition_column`` names an existing column to partition by; without one, rows are
+    partitioned by a hash bucket of the keys.  Updated keys replace existing rows; new keys
+    are inserted; rows of untouched partitions are not rewritten.
+    """
+    part = partition_column or BUCKET
+    if partition_column is None:
+        updates = updates.withColumn(BUCKET, key_bucket(keys, buckets))
+    current = read_keyed_table(spark, path)
+    if current is None:
+        updates.write.mode("errorifexists").partitionBy(part).parquet(path)
+        return
+    touched = updates.select(part).distinct()
+    affected = current.join(touched, current[part].eqNullSafe(touched[part]), "left_semi")
+    cond = reduce(lambda a, b: a & b, [affected[k].eqNullSafe(updates[k]) for k in keys])
+    kept = affected.join(updates, cond, "left_anti")
+    merged = kept.unionByName(updates.select(*current.columns)).checkpoint()
+    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(part).parquet(path)
+
+
+def read_upserted(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+    """The current rows of an upserted table, in ``columns`` order."""
+    return spark.read.parquet(path).select(*columns)
