@@ -24,7 +24,8 @@ def write_report_csv(
     """Write ``report`` as header-first UTF-8 CSV into a new folder named by ``clock``.
 
     The write fails if the folder exists, so a report is never overwritten or appended to.
-    NULL is written as an empty field and decimals keep their scale.  Spark writes one
+    NULL is written as an empty field, decimals keep their scale and surrounding spaces
+    of text are kept.  Spark writes one
     text part per task, each with the header; an empty report gives a header-only part.
     ``clock`` defaults to the local time now.  Returns the folder written.
     """
@@ -35,6 +36,10 @@ def write_report_csv(
         .option("encoding", "UTF-8")
         .option("nullValue", "")
         .option("emptyValue", '""')
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(location)
     )
     return location
@@ -42,4 +47,11 @@ def write_report_csv(
 
 def read_report_csv(spark: SparkSession, location: str) -> DataFrame:
     """A written report read back as text columns, NULL for empty fields."""
-    return spark.read.option("header", True).option("inferSchema", False).option("encoding", "UTF-8").csv(location)
+    return (
+        spark.read.option("header", True)
+        .option("inferSchema", False)
+        .option("encoding", "UTF-8")
+        .option("quote", '"')
+        .option("escape", '"')
+        .csv(location)
+    )

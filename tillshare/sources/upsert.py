@@ -24,6 +24,11 @@ def key_bucket(keys: Sequence[str], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
 
 
+def _write_partitions(df: DataFrame, path: str, partition_column: str) -> None:
+    """Replace exactly the partitions ``df`` has rows for; other partitions stay as they are."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_column).parquet(path)
+
+
 def read_keyed_table(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
@@ -38,28 +43,80 @@ def upsert(
     keys: Sequence[str],
     partition_column: str | None = None,
     buckets: int = 64,
+    partition_expr: Column | None = None,
 ) -> None:
     """Merge ``updates`` into the table at ``path`` by ``keys`` (NULL equal to NULL).
 
-    ``partition_column`` names an existing column to partition by; without one, rows are
-    partitioned by a hash bucket of the keys.  Updated keys replace existing rows; new keys
+    ``partition_column`` names the column to partition by, computed from
+    ``partition_expr`` when that is given; without one, rows are partitioned by a hash
+    bucket of the keys.  Updated keys replace existing rows; new keys
     are inserted; rows of untouched partitions are not rewritten.
     """
     part = partition_column or BUCKET
     if partition_column is None:
         updates = updates.withColumn(BUCKET, key_bucket(keys, buckets))
+    elif partition_expr is not None:
+        updates = updates.withColumn(part, partition_expr)
     current = read_keyed_table(spark, path)
     if current is None:
-        updates.write.mode("errorifexists").partitionBy(part).parquet(path)
+        _write_partitions(updates, path, part)
         return
     touched = updates.select(part).distinct()
     affected = current.join(touched, current[part].eqNullSafe(touched[part]), "left_semi")
     cond = reduce(lambda a, b: a & b, [affected[k].eqNullSafe(updates[k]) for k in keys])
     kept = affected.join(updates, cond, "left_anti")
     merged = kept.unionByName(updates.select(*current.columns)).checkpoint()
-    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(part).parquet(path)
+    _write_partitions(merged, path, part)
 
 
 def read_upserted(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
     """The current rows of an upserted table, in ``columns`` order."""
     return spark.read.parquet(path).select(*columns)
+
+
+def _null_add(a: Column, b: Column) -> Column:
+    """a + b where NULL means "no amount": NULL only when both are NULL."""
+    return F.when(a.isNull() & b.isNull(), F.lit(None)).otherwise(F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0)))
+
+
+def add_into(
+    spark: SparkSession,
+    delta: DataFrame,
+    path: str,
+    keys: Sequence[str],
+    measures: Sequence[str],
+    partition_column: str,
+    tag: str,
+    partition_expr: Column | None = None,
+) -> bool:
+    """Add the measures of ``delta`` into the table at ``path`` once per ``tag``.
+
+    Rows of existing keys get the sums of old and new measures, new keys are inserted, and
+    only the partitions touched are rewritten.  Every rewritten row records ``tag`` in
+    ``_applied``; a tag already recorded is not added again, so a replayed batch changes
+    nothing.  Returns False when the tag had already been applied.
+    """
+    current = read_keyed_table(spark, path)
+    if current is not None and current.where(F.col("_applied") == tag).limit(1).count() > 0:
+        return False
+    delta = delta.withColumn("_applied", F.lit(tag))
+    if partition_expr is not None:
+        delta = delta.withColumn(partition_column, partition_expr)
+    if current is None:
+        _write_partitions(delta, path, partition_column)
+        return True
+    touched = delta.select(partition_column).distinct()
+    affected = current.join(touched, current[partition_column].eqNullSafe(touched[partition_column]), "left_semi")
+    old = affected.alias("o")
+    new = delta.alias("n")
+    cond = reduce(lambda a, b: a & b, [F.col(f"o.{k}").eqNullSafe(F.col(f"n.{k}")) for k in keys])
+    joined = old.join(new, cond, "full_outer")
+    out = joined.select(
+        *[F.coalesce(F.col(f"n.{k}"), F.col(f"o.{k}")).alias(k) for k in keys if k != partition_column],
+        *[_null_add(F.col(f"o.{m}"), F.col(f"n.{m}")).cast(current.schema[m].dataType).alias(m) for m in measures],
+        F.coalesce(F.col("n._applied"), F.col("o._applied")).alias("_applied"),
+        F.coalesce(F.col(f"n.{partition_column}"), F.col(f"o.{partition_column}")).alias(partition_column),
+    )
+    merged = out.select(*current.columns).checkpoint()
+    _write_partitions(merged, path, partition_column)
+    return True
