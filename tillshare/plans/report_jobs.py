@@ -141,13 +141,13 @@ def write_brand_report_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_from_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Snapshot the inputs (lines split by sale day) and report August 2019 from the snapshot.
+    """Snapshot the report's inputs (lines split by sale day) and report August 2019 from it.
 
     The period filter on the day-partitioned lines prunes the snapshot to the 31 folders
     of the period before any file is opened.
     """
     path = work_path(spark, "snapshot")
-    tables = {t: read_table(spark, data_dir, t) for t in schemas.TABLE_NAMES}
+    tables = {t: read_table(spark, data_dir, t) for t in (schemas.RECEIPT_LINES, schemas.PRODUCT_BRANDS)}
     snapshot_tables(spark, tables, path)
     inputs = Inputs(
         spark,

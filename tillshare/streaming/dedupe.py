@@ -12,27 +12,29 @@ from tillshare.operators.quality import dedupe_receipt_lines
 from tillshare.sources.upsert import read_keyed_table
 from tillshare.streaming.source import receipt_line_stream, run_available
 
+MONTH = "receipt_month"
+
 
 def _append_first_arrivals(clean: str):
     """foreachBatch writer: append the batch's first arrivals not yet in the clean table.
 
     Within a batch the earliest copy of each identity is kept; copies of identities the
     clean table already holds are dropped by a null-safe anti join.  The clean table is
-    split by sale day, and a copy always has its original's sale day, so the anti join
-    reads only the days present in the batch.  A replayed batch finds its rows already
+    split by sale month, and a copy always has its original's sale day, so the anti join
+    reads only the months present in the batch.  A replayed batch finds its rows already
     written and appends nothing.
     """
 
     def write(batch: DataFrame, _epoch: int) -> None:
         spark = batch.sparkSession
-        firsts = dedupe_receipt_lines(batch)
+        firsts = dedupe_receipt_lines(batch).withColumn(MONTH, F.trunc(F.col("receipt_date"), "month"))
         current = read_keyed_table(spark, clean)
         if current is not None:
-            days = firsts.select("receipt_date").distinct()
-            seen = current.join(days, "receipt_date", "left_semi").select(*schemas.LINE_IDENTITY)
+            months = firsts.select(MONTH).distinct()
+            seen = current.join(months, MONTH, "left_semi").select(*schemas.LINE_IDENTITY)
             cond = reduce(lambda a, b: a & b, [firsts[k].eqNullSafe(seen[k]) for k in schemas.LINE_IDENTITY])
             firsts = firsts.join(seen, cond, "left_anti")
-        firsts.write.mode("append").partitionBy("receipt_date").parquet(clean)
+        firsts.write.mode("append").partitionBy(MONTH).parquet(clean)
 
     return write
 
