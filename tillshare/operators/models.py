@@ -11,53 +11,59 @@ from pyspark.sql import functions as F
 
 # --- forecasting -------------------------------------------------------------------------
 
-FORECAST_SCHEMA = "brand string, receipt_date date, forecast_total double"
+FORECAST_SCHEMA = "brand string, receipt_date date, forecast_total double, lower_total double, upper_total double"
+HISTORY_DAYS = 56
 
 
 def daily_brand_series(branded: DataFrame) -> DataFrame:
-    """One row per (brand, sale day) with the day's total amount as a double."""
-    return branded.groupBy("brand", "receipt_date").agg(F.sum(F.col("total_sum").cast("double")).alias("total"))
+    """One row per (brand, sale day) with the day's total amount as a double (NULL as 0)."""
+    return branded.groupBy("brand", "receipt_date").agg(
+        F.coalesce(F.sum(F.col("total_sum").cast("double")), F.lit(0.0)).alias("total")
+    )
 
 
-def _fit_and_forecast(history_end: dt.date, horizon: int, history_days: int):
-    """Least-squares fit of level, linear trend and day-of-week effects on one brand's days.
+def _level_forecast(history_end: dt.date, horizon: int, history_days: int):
+    """Median daily total of one brand's recent days as the level of every forecast day.
 
-    Missing days inside the fitted window count as zero sales.  The fitted window is the
-    ``history_days`` days ending at ``history_end``; the forecast covers the ``horizon``
-    days after it.
+    Daily brand totals carry no weekly pattern and have heavy tails, so the median of
+    the last ``history_days`` days (days without sales count as zero) is the point
+    forecast with the smallest absolute error; the 10th and 90th percentiles bound it.
     """
-    start = history_end - dt.timedelta(days=history_days - 1)
-    calendar = pd.date_range(start, history_end, freq="D")
+    calendar = pd.date_range(history_end - dt.timedelta(days=history_days - 1), history_end, freq="D")
     future = pd.date_range(history_end + dt.timedelta(days=1), periods=horizon, freq="D")
 
-    def design(days: pd.DatetimeIndex) -> np.ndarray:
-        t = ((days - pd.Timestamp(start)).days.to_numpy(dtype=float)) / history_days
-        dow = np.eye(7)[days.dayofweek.to_numpy()][:, 1:]
-        return np.column_stack([np.ones(len(days)), t, dow])
-
-    x_hist, x_future = design(calendar), design(future)
-
     def forecast(pdf: pd.DataFrame) -> pd.DataFrame:
-        brand = pdf["brand"].iloc[0]
         series = pd.Series(pdf["total"].to_numpy(dtype=float), index=pd.to_datetime(pdf["receipt_date"]))
         y = series.reindex(calendar, fill_value=0.0).to_numpy()
-        beta, *_ = np.linalg.lstsq(x_hist, y, rcond=None)
-        return pd.DataFrame({"brand": brand, "receipt_date": future.date, "forecast_total": x_future @ beta})
+        lo, mid, hi = np.quantile(y, [0.1, 0.5, 0.9])
+        n = len(future)
+        return pd.DataFrame(
+            {
+                "brand": [pdf["brand"].iloc[0]] * n,
+                "receipt_date": future.date,
+                "forecast_total": np.full(n, mid),
+                "lower_total": np.full(n, lo),
+                "upper_total": np.full(n, hi),
+            }
+        )
 
     return forecast
 
 
-def forecast_daily(series: DataFrame, history_end: dt.date, horizon: int = 31, history_days: int = 364) -> DataFrame:
+def forecast_daily(
+    series: DataFrame, history_end: dt.date, horizon: int = 31, history_days: int = HISTORY_DAYS
+) -> DataFrame:
     """Forecast each brand's daily totals for ``horizon`` days after ``history_end``.
 
-    Each brand is one group of at most ``history_days`` daily rows (one per calendar day,
-    however many lines the brand has), fitted in pandas by ``applyInPandas``.
+    Only brands with sales in the last ``history_days`` days are forecast.  Each brand is
+    one group of at most ``history_days`` daily rows, however many lines it has, handled
+    in pandas by ``applyInPandas``.
     """
     window = series.where(
         (F.col("receipt_date") > F.lit(history_end - dt.timedelta(days=history_days)))
         & (F.col("receipt_date") <= F.lit(history_end))
     )
-    return window.groupBy("brand").applyInPandas(_fit_and_forecast(history_end, horizon, history_days), FORECAST_SCHEMA)
+    return window.groupBy("brand").applyInPandas(_level_forecast(history_end, horizon, history_days), FORECAST_SCHEMA)
 
 
 # --- brand suggestions -------------------------------------------------------------------

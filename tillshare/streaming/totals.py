@@ -118,7 +118,8 @@ def start_closing_totals(
     unchanged to ``late_table``.  On-time lines are summed per (day, brand) in state; a
     group is emitted once, into ``closed_table``, when the arrival-time watermark passes
     the day's close.  Both sinks are Parquet file sinks, which commit each batch exactly
-    once.
+    once.  Lines must arrive in ``received_at`` order, give or take ``LATENESS_SLACK``:
+    Spark drops lines older than the watermark from the stateful aggregation.
     """
     lines = receipt_line_stream(spark, source)
     late = lines.where(late_flag()).select(*schemas.LINE_COLUMNS)
