@@ -120,7 +120,20 @@ def build_report(inputs: Inputs, spec: ReportSpec) -> DataFrame:
         totals = joined.groupBy(*keys).agg(rounded_from_partials(F.col("total_sum")).alias("total_sum"))
     else:
         totals = lines.groupBy(*keys).agg(rounded_total(F.col("total_sum")).alias("total_sum"))
-    return with_share(totals, keys).select(*keys, "total_sum", "total_sum_pct").orderBy(*keys)
+    return sorted_with_share(totals, keys)
+
+
+def sorted_with_share(totals: DataFrame, keys: list[str]) -> DataFrame:
+    """Add the share and sort by ``keys`` with one shuffle of the totals.
+
+    Range partitioning on the share's group keys both clusters each group for the share
+    window and orders the groups, so sorting within partitions gives the global order and
+    the window needs no exchange of its own.
+    """
+    if len(keys) == 1:
+        return with_share(totals, keys).select(*keys, "total_sum", "total_sum_pct").orderBy(*keys)
+    ordered = totals.repartitionByRange(*keys[:-1]).sortWithinPartitions(*keys)
+    return with_share(ordered, keys).select(*keys, "total_sum", "total_sum_pct")
 
 
 def generate_report(
