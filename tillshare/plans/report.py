@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tillshare import schemas
 from tillshare.functions.categories import split_categories
-from tillshare.functions.columns import rounded_from_partials, rounded_total
+from tillshare.functions.columns import region_normal_form, rounded_from_partials, rounded_total
 from tillshare.functions.dates import Period
 from tillshare.operators.metrics import with_share
 from tillshare.operators.registers import active_registers, register_channels
@@ -45,6 +45,7 @@ class ReportSpec:
     by_date: bool = False
     by_region: bool = False
     by_channel: bool = False
+    normal_regions: bool = False
 
     @classmethod
     def parse(
@@ -103,10 +104,16 @@ def report_lines(inputs: Inputs, spec: ReportSpec) -> DataFrame:
     return lines.join(brands, "product_name_hash", "inner")
 
 
-def report_registers(inputs: Inputs, period: Period) -> DataFrame:
-    """(kkt_number, region, channel) for every active register pair of the period."""
+def report_registers(inputs: Inputs, period: Period, normal_regions: bool = False) -> DataFrame:
+    """(kkt_number, region, channel) for every active register pair of the period.
+
+    With ``normal_regions`` the region is written in its normal form (trimmed, lower case,
+    yo as ye), so spellings of one region report together.
+    """
     pairs = active_registers(inputs.info, inputs.activity, period)
-    return register_channels(pairs).select("kkt_number", "region", "channel")
+    regs = register_channels(pairs)
+    region = region_normal_form(F.col("region")) if normal_regions else F.col("region")
+    return regs.select("kkt_number", region.alias("region"), "channel")
 
 
 def build_report(inputs: Inputs, spec: ReportSpec) -> DataFrame:
@@ -116,7 +123,7 @@ def build_report(inputs: Inputs, spec: ReportSpec) -> DataFrame:
     if spec.needs_registers:
         grain = ["kkt_number", *(["receipt_date"] if spec.by_date else []), "brand"]
         partial = lines.groupBy(*grain).agg(F.sum("total_sum").alias("total_sum"))
-        joined = partial.join(report_registers(inputs, spec.period), "kkt_number", "inner")
+        joined = partial.join(report_registers(inputs, spec.period, spec.normal_regions), "kkt_number", "inner")
         totals = joined.groupBy(*keys).agg(rounded_from_partials(F.col("total_sum")).alias("total_sum"))
     else:
         totals = lines.groupBy(*keys).agg(rounded_total(F.col("total_sum")).alias("total_sum"))

@@ -17,6 +17,7 @@ from pyspark.sql.window import Window
 from tillshare import schemas
 from tillshare.functions.columns import EXACT_SUM, share
 from tillshare.functions.dates import AUGUST_2019, Period
+from tillshare.operators.quality import dedupe_receipt_lines
 from tillshare.operators.sales import registers_in_categories, sales_in_period
 from tillshare.plans.report import ReportSpec, build_report, generate_report, report_registers
 from tillshare.session import work_path
@@ -120,6 +121,27 @@ def report_date_region_channel_category(spark: SparkSession, data_dir: str) -> D
     return run_report(spark, data_dir, _aug(categories=FMCG, by_date=True, by_region=True, by_channel=True))
 
 
+def report_region_normalised(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Brand sales and share within each region, August 2019, regions in normal form.
+
+    Region names that differ only in case, surrounding space or the letter yo are one
+    region here, so a region is not split across spellings.
+    """
+    return run_report(spark, data_dir, _aug(by_region=True, normal_regions=True))
+
+
+def report_brand_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Brand sales and share, August 2019, counting each repeatedly delivered line once.
+
+    Lines equal in register, document, day, product and amount are one line (its first
+    arrival).  The period filter is on a grouping key of the deduplication, so Spark
+    applies it at the scan, before the deduplicating aggregation.
+    """
+    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, receipt_lines=dedupe_receipt_lines(inputs.lines))
+    return run_report(spark, data_dir, _aug(), inputs)
+
+
 def generate_week_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entry point as a user calls it: one week, categories text 'FMCG,', by region."""
     report, _ = generate_report(

@@ -8,22 +8,37 @@ doubles round like Spark.
 
 from __future__ import annotations
 
+from tillshare.functions.columns import WHITE_SPACE_CLASS
+
 REGISTERS_CTE = """registers AS (
-  SELECT i.kkt_number, i.region,
+  SELECT i.kkt_number, {region} AS region,
          CASE WHEN SUM(i.shop_id) OVER (PARTITION BY i.org_inn) >= 3 THEN 'chain' ELSE 'nonchain' END AS channel
   FROM kkt_info i JOIN kkt_activity a ON i.kkt_number = a.kkt_number
   WHERE a.receipt_date_max >= DATE '{first}' AND a.receipt_date_min <= DATE '{last}'
 )"""
 
 
-def report_sql(keys: list[str], first: str, last: str, categories: list[str] | None) -> str:
-    """SQL of one report shape: ``keys`` in report order, brand last."""
+def report_sql(
+    keys: list[str],
+    first: str,
+    last: str,
+    categories: list[str] | None,
+    lines: str = "receipt_lines",
+    region: str = "i.region",
+    ctes: tuple[str, ...] = (),
+) -> str:
+    """SQL of one report shape: ``keys`` in report order, brand last.
+
+    ``lines`` names the line table, ``region`` the region expression over ``kkt_info i``,
+    and ``ctes`` adds common table expressions in front.
+    """
     registers = "region" in keys or "channel" in keys
     cols = ", ".join(keys)
     group = ", ".join(("s." if k == "receipt_date" else "") + k for k in keys)
     parts = [k for k in keys if k != "brand"]
     over = f"PARTITION BY {', '.join(parts)}" if parts else ""
-    ctes = [REGISTERS_CTE.format(first=first, last=last)] if registers else []
+    extra = list(ctes)
+    ctes = extra + ([REGISTERS_CTE.format(first=first, last=last, region=region)] if registers else [])
     where = [f"s.receipt_date BETWEEN DATE '{first}' AND DATE '{last}'"]
     if categories is not None:
         items = ", ".join("'" + c.replace("'", "''") + "'" for c in categories) or "NULL"
@@ -32,7 +47,7 @@ def report_sql(keys: list[str], first: str, last: str, categories: list[str] | N
     ctes.append(
         f"""totals AS (
   SELECT {group}, ROUND(SUM(s.total_sum), 2) AS total_sum
-  FROM receipt_lines s JOIN product_brands p ON s.product_name_hash = p.product_name_hash
+  FROM {lines} s JOIN product_brands p ON s.product_name_hash = p.product_name_hash
   {join_regs}
   WHERE {' AND '.join(where)}
   GROUP BY {group}
@@ -94,3 +109,15 @@ SELECT brand, CAST(total_sum AS DECIMAL(29,2)) AS total_sum,
        CAST(ROUND(CAST(total_sum / NULLIF(SUM(total_sum) OVER (), 0) AS DECIMAL(38,9)), 2) AS DECIMAL(32,2))
          AS total_sum_pct
 FROM totals"""
+
+# Regions in normal form: surrounding white space trimmed, lower case, yo written as ye.
+NORMAL_REGION_SQL = (
+    f"replace(lower(regexp_replace(i.region, '^{WHITE_SPACE_CLASS}+|{WHITE_SPACE_CLASS}+$', '', 'g')), 'ё', 'е')"
+)
+REPORT_REGION_NORMALISED_SQL = report_sql(["region", "brand"], *_AUG, None, region=NORMAL_REGION_SQL)
+
+DEDUPLICATED_LINES_CTE = """deduplicated AS (
+  SELECT kkt_number, fiscal_doc_number, receipt_date, product_name_hash, total_sum, MIN(received_at) AS received_at
+  FROM receipt_lines GROUP BY kkt_number, fiscal_doc_number, receipt_date, product_name_hash, total_sum
+)"""
+REPORT_BRAND_DEDUPLICATED_SQL = report_sql(["brand"], *_AUG, None, lines="deduplicated", ctes=(DEDUPLICATED_LINES_CTE,))

@@ -99,7 +99,8 @@ def load_database(
 ) -> DataFrame:
     """Bulk-load each DataFrame into a database table of the same name.
 
-    Each table is written by ``writers`` parallel tasks in batches of ``batch_size`` rows.
+    At most ``writers`` tasks write at once (Spark coalesces to that many connections), in
+    batches of ``batch_size`` rows.
     The write mode is ``errorifexists``, so a target that already exists is never
     appended to.  The row count of every table is then read back from the database and
     compared with the input; a mismatch fails the job.  Returns (table_name, rows).
@@ -109,8 +110,7 @@ def load_database(
     for name, df in tables.items():
         expected = df.count()
         (
-            df.repartition(writers)
-            .write.mode("errorifexists")
+            df.write.mode("errorifexists")
             .option("batchsize", batch_size)
             .option("numPartitions", writers)
             .jdbc(url, name, properties=props)
