@@ -139,3 +139,32 @@ def test_all_shapes_equal_the_single_reports(spark):
                     single = rows(build_report(edge_inputs(spark), spec))
                     part = every.where(F.col("shape") == spec.name).select(*spec.keys, "total_sum", "total_sum_pct")
                     assert sorted(rows(part), key=repr) == sorted(single, key=repr), spec.name
+
+
+E2_CSV = """region,channel,brand,total_sum,total_sum_pct
+,nonchain,alpha,6.00,1.00
+North,chain,alpha,30.00,0.30
+North,chain,beta,70.00,0.70
+South,chain,alpha,5.00,
+South,chain,beta,-5.00,
+South,nonchain,alpha,30.00,1.00
+South,nonchain,beta,,
+"""
+
+
+def test_written_report_text_equals_the_golden_file(spark, scratch):
+    import glob
+
+    from tillshare.plans.report import generate_report
+
+    clock = dt.datetime(2019, 9, 1, 8, 0, 0)
+    report, location = generate_report(edge_inputs(spark), scratch, *WEEK, region=True, channel=True, clock=clock)
+    assert location.endswith("/01-09-2019_08-00-00/report")
+    parts = sorted(glob.glob(f"{location}/part-*.csv"))
+    body = []
+    for p in parts:
+        lines = open(p, encoding="utf-8").read().splitlines()
+        assert lines[0] == "region,channel,brand,total_sum,total_sum_pct"
+        body += lines[1:]
+    assert "\n".join(["region,channel,brand,total_sum,total_sum_pct", *body]) + "\n" == E2_CSV
+    assert len(report.collect()) == 7

@@ -157,10 +157,18 @@ def generate_report(
     """Validate the parameters, build the report and write it as a timestamped CSV folder.
 
     Returns the report DataFrame and the folder written.  Only the inputs the chosen shape
-    needs are opened.
+    needs are opened.  The finished report is checkpointed to the session's shared folder
+    first, so writing it and using the returned rows compute it from the lines once.
     """
     spec = ReportSpec.parse(date_from, date_to, categories, receipt_date, region, channel)
+    return write_report(inputs, spec, output_root, clock)
+
+
+def write_report(
+    inputs: Inputs, spec: ReportSpec, output_root: str, clock: dt.datetime | None = None
+) -> tuple[DataFrame, str]:
+    """Build ``spec``, checkpoint the sorted rows, write them as CSV; return rows and folder."""
     inputs.require(spec.inputs)
-    report = build_report(inputs, spec)
+    report = build_report(inputs, spec).checkpoint()
     location = write_report_csv(report, output_root, clock)
     return report, location

@@ -19,7 +19,7 @@ from tillshare.functions.columns import EXACT_SUM, share
 from tillshare.functions.dates import AUGUST_2019, Period
 from tillshare.operators.quality import dedupe_receipt_lines
 from tillshare.operators.sales import registers_in_categories, sales_in_period
-from tillshare.plans.report import ReportSpec, build_report, generate_report, report_registers
+from tillshare.plans.report import ReportSpec, build_report, generate_report, report_registers, write_report
 from tillshare.session import work_path
 from tillshare.sources.jdbc import read_snapshot_lines, snapshot_tables
 from tillshare.sources.reports import read_report_csv, write_report_csv
@@ -30,10 +30,7 @@ FMCG = ("FMCG",)
 
 def run_report(spark: SparkSession, data_dir: str, spec: ReportSpec, inputs: Inputs | None = None) -> DataFrame:
     """Build ``spec`` from the tables in ``data_dir``, write it as CSV and return its rows."""
-    inputs = inputs or Inputs(spark, data_dir)
-    inputs.require(spec.inputs)
-    report = build_report(inputs, spec)
-    write_report_csv(report, work_path(spark, "reports", spec.name))
+    report, _ = write_report(inputs or Inputs(spark, data_dir), spec, work_path(spark, "reports", spec.name))
     return report
 
 

@@ -16,6 +16,21 @@ RECOMMENDED_CONF = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
+# Additional settings for inputs of many terabytes on a large cluster.  Scan splits and
+# post-shuffle partitions of about 256 MB keep every task well inside executor memory; a
+# generous initial shuffle width lets adaptive execution coalesce instead of spilling; a
+# partition five times the median and above 256 MB is split by the skew-join rule, which
+# covers the busiest register and the dominant products.  The broadcast threshold admits
+# the product list and register tables (tens of MB) and nothing that grows with the lines.
+LARGE_INPUT_CONF = {
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+}
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir`` (or set on the context).
