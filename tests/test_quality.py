@@ -111,3 +111,19 @@ def test_add_into_adds_once_per_tag(spark, scratch):
     assert not add_into(spark, b, path, ["receipt_date", "brand"], ["lines", "total_sum"], "m", "b", part)
     got = sorted((tuple(r) for r in read_upserted(spark, path, ["receipt_date", "brand", "lines", "total_sum"]).collect()), key=repr)
     assert got == sorted([(d1, "x", 3, Decimal("3.50")), (d1, None, 2, Decimal("1.00")), (d2, "y", 1, None)], key=repr)
+
+
+def test_upsert_rewrites_only_the_partitions_it_touches(spark, scratch):
+    import glob
+    import os
+
+    path = f"{scratch}/t"
+    first = spark.createDataFrame([(f"k{i}", i) for i in range(40)], "k string, v long")
+    upsert(spark, first, path, ["k"], buckets=8)
+    before = {d: sorted(os.listdir(d)) for d in glob.glob(f"{path}/_bucket=*")}
+    upsert(spark, spark.createDataFrame([("k3", 300)], "k string, v long"), path, ["k"], buckets=8)
+    after = {d: sorted(os.listdir(d)) for d in glob.glob(f"{path}/_bucket=*")}
+    changed = [d for d in before if before[d] != after[d]]
+    assert len(changed) == 1 and len(before) > 1
+    got = {r.k: r.v for r in read_upserted(spark, path, ["k", "v"]).collect()}
+    assert got["k3"] == 300 and len(got) == 40

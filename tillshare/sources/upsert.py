@@ -24,6 +24,20 @@ def key_bucket(keys: Sequence[str], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
 
 
+def touched_partitions(updates: DataFrame, partition_column: str) -> Column:
+    """A predicate selecting the partitions ``updates`` has rows for.
+
+    The distinct partition values are few (hash buckets or months), so they are brought to
+    the driver and become a literal filter, which the Parquet scan uses to skip every
+    other partition folder.
+    """
+    values = [r[0] for r in updates.select(partition_column).distinct().collect()]
+    col = F.col(partition_column)
+    present = [v for v in values if v is not None]
+    cond = col.isin(present) if present else F.lit(False)
+    return cond | col.isNull() if len(present) < len(values) else cond
+
+
 def _write_partitions(df: DataFrame, path: str, partition_column: str) -> None:
     """Replace exactly the partitions ``df`` has rows for; other partitions stay as they are."""
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_column).parquet(path)
@@ -61,12 +75,13 @@ def upsert(
     if current is None:
         _write_partitions(updates, path, part)
         return
-    touched = updates.select(part).distinct()
-    affected = current.join(touched, current[part].eqNullSafe(touched[part]), "left_semi")
+    updates = updates.persist()
+    affected = current.where(touched_partitions(updates, part))
     cond = reduce(lambda a, b: a & b, [affected[k].eqNullSafe(updates[k]) for k in keys])
     kept = affected.join(updates, cond, "left_anti")
     merged = kept.unionByName(updates.select(*current.columns)).checkpoint()
     _write_partitions(merged, path, part)
+    updates.unpersist()
 
 
 def read_upserted(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
@@ -105,8 +120,8 @@ def add_into(
     if current is None:
         _write_partitions(delta, path, partition_column)
         return True
-    touched = delta.select(partition_column).distinct()
-    affected = current.join(touched, current[partition_column].eqNullSafe(touched[partition_column]), "left_semi")
+    delta = delta.persist()
+    affected = current.where(touched_partitions(delta, partition_column))
     old = affected.alias("o")
     new = delta.alias("n")
     cond = reduce(lambda a, b: a & b, [F.col(f"o.{k}").eqNullSafe(F.col(f"n.{k}")) for k in keys])
@@ -119,4 +134,5 @@ def add_into(
     )
     merged = out.select(*current.columns).checkpoint()
     _write_partitions(merged, path, partition_column)
+    delta.unpersist()
     return True

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillshare import schemas
 from tillshare.operators.quality import dedupe_receipt_lines
-from tillshare.sources.upsert import read_keyed_table
+from tillshare.sources.upsert import read_keyed_table, touched_partitions
 from tillshare.streaming.source import receipt_line_stream, run_available
 
 MONTH = "receipt_month"
@@ -27,14 +27,15 @@ def _append_first_arrivals(clean: str):
 
     def write(batch: DataFrame, _epoch: int) -> None:
         spark = batch.sparkSession
-        firsts = dedupe_receipt_lines(batch).withColumn(MONTH, F.trunc(F.col("receipt_date"), "month"))
+        firsts = dedupe_receipt_lines(batch).withColumn(MONTH, F.trunc(F.col("receipt_date"), "month")).persist()
         current = read_keyed_table(spark, clean)
+        out = firsts
         if current is not None:
-            months = firsts.select(MONTH).distinct()
-            seen = current.join(months, MONTH, "left_semi").select(*schemas.LINE_IDENTITY)
+            seen = current.where(touched_partitions(firsts, MONTH)).select(*schemas.LINE_IDENTITY)
             cond = reduce(lambda a, b: a & b, [firsts[k].eqNullSafe(seen[k]) for k in schemas.LINE_IDENTITY])
-            firsts = firsts.join(seen, cond, "left_anti")
-        firsts.write.mode("append").partitionBy(MONTH).parquet(clean)
+            out = firsts.join(seen, cond, "left_anti")
+        out.write.mode("append").partitionBy(MONTH).parquet(clean)
+        firsts.unpersist()
 
     return write
 
