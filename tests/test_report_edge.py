@@ -168,3 +168,23 @@ def test_written_report_text_equals_the_golden_file(spark, scratch):
         body += lines[1:]
     assert "\n".join(["region,channel,brand,total_sum,total_sum_pct", *body]) + "\n" == E2_CSV
     assert len(report.collect()) == 7
+
+
+def test_chain_threshold_and_null_owners(spark):
+    from tillshare.operators.registers import register_channels
+
+    pairs = spark.createDataFrame(
+        [
+            ("a1", "A", 1, "N"), ("a2", "A", 2, "N"),  # sum 3: chain
+            ("b1", "B", 2, "N"), ("b2", "B", None, "N"),  # sum 2, NULL adds nothing: nonchain
+            ("n1", None, 1, "S"), ("n2", None, 2, "S"),  # NULL owners pool: sum 3, chain
+            ("c1", "C", None, "S"),  # NULL sum: nonchain
+            ("d1", "D", 1, "S"), ("d1", "D", 1, "S"), ("d1", "D", 1, "S"),  # one register, three pairs: chain
+        ],
+        "kkt_number string, org_inn string, shop_id bigint, region string",
+    )
+    got = {(r.kkt_number, r.channel) for r in register_channels(pairs).collect()}
+    assert got == {
+        ("a1", "chain"), ("a2", "chain"), ("b1", "nonchain"), ("b2", "nonchain"),
+        ("n1", "chain"), ("n2", "chain"), ("c1", "nonchain"), ("d1", "chain"),
+    }
