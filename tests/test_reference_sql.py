@@ -59,6 +59,8 @@ CASES = [
     (analytics_jobs.top_brands_per_region, analytics_jobs.TOP_BRANDS_PER_REGION_SQL),
     (analytics_jobs.brand_share_by_category, analytics_jobs.BRAND_SHARE_BY_CATEGORY_SQL),
     (analytics_jobs.brand_daily_cumulative, analytics_jobs.BRAND_DAILY_CUMULATIVE_SQL),
+    (analytics_jobs.brand_register_penetration, analytics_jobs.BRAND_REGISTER_PENETRATION_SQL),
+    (analytics_jobs.day_total_restatements, analytics_jobs.DAY_TOTAL_RESTATEMENTS_SQL),
     (table_jobs.upsert_daily_brand_totals, table_jobs.UPSERT_DAILY_BRAND_TOTALS_SQL),
 ]
 

@@ -79,3 +79,37 @@ def brand_daily_cumulative(lines: DataFrame, products: DataFrame, period: Period
     days = sold.groupBy("brand", "receipt_date").agg(F.sum("total_sum").cast(EXACT_SUM).alias("day_total"))
     w = Window.partitionBy("brand").orderBy("receipt_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return days.withColumn("cumulative_total", F.sum("day_total").over(w))
+
+
+def brand_register_penetration(lines: DataFrame, products: DataFrame, period: Period) -> DataFrame:
+    """Per brand: registers that sold it in the period, and their share of all selling registers.
+
+    The denominator counts registers with at least one line of a listed product in the
+    period.  Lines are first reduced to distinct (brand, register) pairs, so the busiest
+    register contributes one row per brand.  The denominator is one number, counted by a
+    small job when the plan is built.
+    """
+    sold = _branded(sales_in_period(lines, period).select("kkt_number", "product_name_hash"), products)
+    pairs = sold.where(F.col("kkt_number").isNotNull()).select("brand", "kkt_number").distinct()
+    per_brand = pairs.groupBy("brand").agg(F.count(F.lit(1)).alias("registers"))
+    selling = pairs.select("kkt_number").distinct().count()
+    share = F.col("registers") / F.lit(selling) if selling else F.lit(None).cast("double")
+    return per_brand.select("brand", "registers", share.alias("penetration"))
+
+
+def day_total_restatements(lines: DataFrame, products: DataFrame, period: Period, close_after_days: int = 4) -> DataFrame:
+    """Per (day, brand): the total known when the day closed, the final total, and the change.
+
+    A day closes ``close_after_days`` days after it starts (00:00 UTC); lines received
+    later restate it.  Both totals come from one aggregation with a conditional sum.
+    """
+    sold = _branded(sales_in_period(lines, period).select("receipt_date", "product_name_hash", "total_sum", "received_at"), products)
+    closes = F.unix_date(F.col("receipt_date")).cast("long") + F.lit(close_after_days)
+    on_time = F.unix_micros(F.col("received_at")) < closes * F.lit(86_400_000_000)
+    totals = sold.groupBy("receipt_date", "brand").agg(
+        F.sum(F.when(on_time, F.col("total_sum"))).cast(EXACT_SUM).alias("total_at_close"),
+        F.sum("total_sum").cast(EXACT_SUM).alias("total_final"),
+        F.count(F.when(~on_time, F.lit(1))).alias("late_lines"),
+    )
+    change = F.coalesce(F.col("total_final"), F.lit(0)) - F.coalesce(F.col("total_at_close"), F.lit(0))
+    return totals.withColumn("change", change.cast(EXACT_SUM))

@@ -195,3 +195,39 @@ TOP_BRANDS_PER_REGION_SQL = """WITH registers AS (
   FROM shared
 )
 SELECT region, rank, brand, total_sum, total_sum_pct FROM ranked WHERE rank <= 3"""
+
+
+BRAND_REGISTER_PENETRATION_SQL = """WITH pairs AS (
+  SELECT DISTINCT p.brand, s.kkt_number
+  FROM receipt_lines s JOIN product_brands p ON s.product_name_hash = p.product_name_hash
+  WHERE s.receipt_date BETWEEN DATE '2019-08-01' AND DATE '2019-08-31' AND s.kkt_number IS NOT NULL
+)
+SELECT brand, COUNT(*) AS registers,
+       COUNT(*) / (SELECT COUNT(DISTINCT kkt_number) FROM pairs)::DOUBLE AS penetration
+FROM pairs GROUP BY brand"""
+
+
+def brand_register_penetration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per brand, registers that sold it in August 2019 and their share of selling registers."""
+    lines, products = _lines_products(spark, data_dir)
+    return analytics.brand_register_penetration(lines, products, AUGUST_2019)
+
+
+DAY_TOTAL_RESTATEMENTS_SQL = """WITH t AS (
+  SELECT s.receipt_date, p.brand,
+         CAST(SUM(s.total_sum) FILTER (WHERE epoch_us(s.received_at)
+              < epoch_us(CAST(s.receipt_date AS TIMESTAMP)) + 4 * 86400000000) AS DECIMAL(28,2)) AS total_at_close,
+         CAST(SUM(s.total_sum) AS DECIMAL(28,2)) AS total_final,
+         COUNT(*) FILTER (WHERE epoch_us(s.received_at)
+              >= epoch_us(CAST(s.receipt_date AS TIMESTAMP)) + 4 * 86400000000) AS late_lines
+  FROM receipt_lines s JOIN product_brands p ON s.product_name_hash = p.product_name_hash
+  WHERE s.receipt_date BETWEEN DATE '2019-08-01' AND DATE '2019-08-31'
+  GROUP BY s.receipt_date, p.brand
+)
+SELECT *, CAST(coalesce(total_final, 0) - coalesce(total_at_close, 0) AS DECIMAL(28,2)) AS change FROM t"""
+
+
+def day_total_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much lines received after each August 2019 day closed changed its brand totals."""
+    lines, products = _lines_products(spark, data_dir)
+    return analytics.day_total_restatements(lines, products, AUGUST_2019)
