@@ -57,3 +57,14 @@ def test_snapshot_report_reads_only_the_period_folders(spark, sf001, scratch):
     august = glob.glob(f"{scratch}/receipt_lines/receipt_date=2019-08-*/*.parquet")
     every = glob.glob(f"{scratch}/receipt_lines/receipt_date=*/*.parquet")
     assert files_read == len(august) < len(every)
+
+
+def test_clustered_snapshot_writes_few_files_per_day(spark, sf001, scratch):
+    import os
+
+    lines = read_table(spark, sf001, schemas.RECEIPT_LINES)
+    snapshot_tables(spark, {schemas.RECEIPT_LINES: lines.repartition(6)}, scratch, cluster=True, files_per_partition=2)
+    folders = glob.glob(f"{scratch}/receipt_lines/receipt_date=*")
+    per_day = [len([f for f in os.listdir(d) if f.endswith(".parquet")]) for d in folders]
+    assert per_day and max(per_day) <= 2
+    assert read_snapshot_lines(spark, scratch).exceptAll(lines).count() == 0

@@ -167,7 +167,7 @@ def report_from_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     path = work_path(spark, "snapshot")
     tables = {t: read_table(spark, data_dir, t) for t in (schemas.RECEIPT_LINES, schemas.PRODUCT_BRANDS)}
-    snapshot_tables(spark, tables, path)
+    snapshot_tables(spark, tables, path, cluster=True)
     inputs = Inputs(
         spark,
         receipt_lines=read_snapshot_lines(spark, path),

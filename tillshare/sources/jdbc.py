@@ -127,23 +127,31 @@ def snapshot_tables(
     tables: Mapping[str, DataFrame],
     path: str,
     partition_by: Mapping[str, str] | None = None,
+    cluster: bool = False,
+    files_per_partition: int = 1,
 ) -> DataFrame:
     """Write each table to ``<path>/<name>`` as Parquet and return (table_name, rows).
 
     Receipt lines are split into one folder per ``receipt_date`` (NULL dates get their own
-    folder), so later reports read only the days of their period.  Counts are taken from
-    the written files.
+    folder), so later reports read only the days of their period.  Each task writes a file
+    for every day in its input: reads split by date range are already clustered by day,
+    but input in arrival order holds every day in every task.  For such input ``cluster``
+    shuffles the lines by (day, salt) first, where the salt, a hash of the row modulo
+    ``files_per_partition``, spreads one large day over that many tasks and files.  Counts
+    are taken from the written files.
     """
     parts = {schemas.RECEIPT_LINES: "receipt_date", **dict(partition_by or {})}
     result = []
     for name, df in tables.items():
         target = f"{path.rstrip('/')}/{name}"
-        writer = df.write.mode("errorifexists")
         if name in parts:
-            # Each task writes the days of its own input; no shuffle puts a whole day into
-            # one task, and date-range reads keep the number of files per task small.
-            writer = writer.partitionBy(parts[name])
-        writer.parquet(target)
+            key = parts[name]
+            if cluster:
+                salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_partition))
+                df = df.repartition(F.col(key), salt)
+            df.write.mode("errorifexists").partitionBy(key).parquet(target)
+        else:
+            df.write.mode("errorifexists").parquet(target)
         result.append((name, spark.read.parquet(target).count()))
     return spark.createDataFrame(result, "table_name string, rows bigint")
 
