@@ -39,8 +39,13 @@ def touched_partitions(updates: DataFrame, partition_column: str) -> Column:
 
 
 def _write_partitions(df: DataFrame, path: str, partition_column: str) -> None:
-    """Replace exactly the partitions ``df`` has rows for; other partitions stay as they are."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_column).parquet(path)
+    """Replace exactly the partitions ``df`` has rows for; other partitions stay as they are.
+
+    Rows are clustered by partition value first, so each rewritten partition is one file
+    instead of one file per task that happened to hold some of its rows.
+    """
+    clustered = df.repartition(F.col(partition_column))
+    clustered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_column).parquet(path)
 
 
 def read_keyed_table(spark: SparkSession, path: str) -> DataFrame | None:
