@@ -38,6 +38,7 @@ class ReportSpec:
     """What to report: a closed period, an optional category list and three breakdowns.
 
     ``categories`` is ``None`` for no filter; an empty list matches no register.
+    ``normal_regions`` reports regions in normal form (trimmed, lower case, yo as ye).
     """
 
     period: Period
