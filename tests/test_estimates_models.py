@@ -82,3 +82,19 @@ def test_brand_suggestions_meet_the_holdout_accuracy(spark, sf01, scratch):
     assert suggestions.count() == targets.count() == suggestions.select("product_name_hash").distinct().count()
     labels = {r.brand for r in products.where("brand IS NOT NULL").select("brand").distinct().collect()}
     assert {r.brand_pred for r in suggestions.collect()} <= labels
+
+
+def test_sampled_shares_of_large_brands_are_within_ten_percent(spark, data_root):
+    sf = f"{data_root}/sf0.1"
+    lines = read_table(spark, sf, schemas.RECEIPT_LINES)
+    products = read_table(spark, sf, schemas.PRODUCT_BRANDS)
+    exact_sums = {
+        r.brand: r.s
+        for r in sales_with_brands(lines, products).groupBy("brand").agg(F.sum(F.col("total_sum").cast("double")).alias("s")).collect()
+    }
+    total = sum(v for v in exact_sums.values() if v is not None)
+    large = {b: v / total for b, v in exact_sums.items() if v is not None and v / total >= 0.05}
+    est = {r.brand: r.share_est for r in estimates.sampled_share(lines, products, 0.1).collect()}
+    assert large
+    for b, s in large.items():
+        assert abs(est[b] - s) <= 0.1 * s

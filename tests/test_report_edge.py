@@ -188,3 +188,21 @@ def test_chain_threshold_and_null_owners(spark):
         ("a1", "chain"), ("a2", "chain"), ("b1", "nonchain"), ("b2", "nonchain"),
         ("n1", "chain"), ("n2", "chain"), ("c1", "nonchain"), ("d1", "chain"),
     }
+
+
+def test_all_shapes_equal_the_single_reports_on_tables(spark, sf001):
+    from tillshare.functions.dates import AUGUST_2019
+
+    every = all_report_shapes(Inputs(spark, sf001), AUGUST_2019, ("FMCG",)).collect()
+    by_shape = {}
+    for r in every:
+        by_shape.setdefault(r.shape, []).append(r)
+    assert len(by_shape) == 16
+    for cat in (None, ("FMCG",)):
+        for d in (False, True):
+            for reg in (False, True):
+                for c in (False, True):
+                    spec = ReportSpec(AUGUST_2019, cat, d, reg, c)
+                    single = rows(build_report(Inputs(spark, sf001), spec))
+                    part = [tuple(r[k] for k in [*spec.keys, "total_sum", "total_sum_pct"]) for r in by_shape[spec.name]]
+                    assert sorted(part, key=repr) == sorted(single, key=repr), spec.name
