@@ -39,7 +39,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     executor and survive executor loss.  Only a local-mode session without one gets a fresh
     folder of its own, which is then registered as the context's checkpoint folder.
     """
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # A remote (Spark Connect) session has no context; the setting lives in its conf.
+        conf = spark.conf.get("spark.checkpoint.dir", None)
+        if not conf:
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job") from None
+        return conf.rstrip("/")
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
