@@ -6,6 +6,9 @@ Plan, from sources to sink::
                                                                              |
     [kkt_info x kkt_activity -- overlap -- owner shop sums -- channel] ------+-- totals -- share -- sort -- CSV
 
+For region and channel shapes the category semi join moves after the aggregation per
+register, next to the register join.
+
 The register join is taken only when region or channel is a breakdown, because it is an
 inner join that drops lines of unknown or inactive registers and multiplies lines of
 registers with several active pairs.  Before that join the lines are aggregated to one row
@@ -28,7 +31,7 @@ from tillshare.functions.columns import region_normal_form, rounded_from_partial
 from tillshare.functions.dates import Period
 from tillshare.operators.metrics import with_share
 from tillshare.operators.registers import active_registers, register_channels
-from tillshare.operators.sales import sales_by_category, sales_in_period
+from tillshare.operators.sales import registers_in_categories, sales_by_category, sales_in_period
 from tillshare.sources.reports import write_report_csv
 from tillshare.sources.tables import Inputs
 
@@ -94,12 +97,12 @@ class ReportSpec:
         return base + ("_category" if self.categories is not None else "")
 
 
-def report_lines(inputs: Inputs, spec: ReportSpec) -> DataFrame:
+def report_lines(inputs: Inputs, spec: ReportSpec, filter_categories: bool = True) -> DataFrame:
     """Lines of the period, category-filtered if asked, with their brands attached."""
     lines = sales_in_period(inputs.lines, spec.period).select(
         "kkt_number", "receipt_date", "product_name_hash", "total_sum"
     )
-    if spec.categories is not None:
+    if filter_categories and spec.categories is not None:
         lines = sales_by_category(lines, inputs.categories, list(spec.categories))
     brands = inputs.products.select("product_name_hash", "brand")
     return lines.join(brands, "product_name_hash", "inner")
@@ -120,13 +123,18 @@ def report_registers(inputs: Inputs, period: Period, normal_regions: bool = Fals
 def build_report(inputs: Inputs, spec: ReportSpec) -> DataFrame:
     """The report rows, sorted by the keys ascending with NULLs first (binary text order)."""
     keys = spec.keys
-    lines = report_lines(inputs, spec)
     if spec.needs_registers:
+        # Both register-keyed joins (categories, then register pairs) see aggregated rows;
+        # keeping lines of matching registers commutes with grouping by register.
+        lines = report_lines(inputs, spec, filter_categories=False)
         grain = ["kkt_number", *(["receipt_date"] if spec.by_date else []), "brand"]
         partial = lines.groupBy(*grain).agg(F.sum("total_sum").alias("total_sum"))
+        if spec.categories is not None:
+            partial = partial.join(registers_in_categories(inputs.categories, list(spec.categories)), "kkt_number", "left_semi")
         joined = partial.join(report_registers(inputs, spec.period, spec.normal_regions), "kkt_number", "inner")
         totals = joined.groupBy(*keys).agg(rounded_from_partials(F.col("total_sum")).alias("total_sum"))
     else:
+        lines = report_lines(inputs, spec)
         totals = lines.groupBy(*keys).agg(rounded_total(F.col("total_sum")).alias("total_sum"))
     return sorted_with_share(totals, keys)
 
