@@ -102,3 +102,30 @@ def test_incremental_refresh_equals_the_day_report(spark, scratch):
     progress = spark.read.parquet(f"{scratch}/out/progress").orderBy("epoch").collect()
     assert sum(r.lines for r in progress) == sum(len(b) for b in _lines())
     assert all(a.received_to <= b.received_from for a, b in zip(progress, progress[1:]))
+
+
+def test_replayed_batches_change_nothing(spark, scratch):
+    from tillshare.streaming.dedupe import first_arrival_writer
+    from tillshare.streaming.refresh import refresh_writer
+
+    products = _products(spark)
+    period = Period.of("2019-08-01", "2019-08-31")
+    schema = schemas.SCHEMAS[schemas.RECEIPT_LINES]
+    batches = [spark.createDataFrame(b, schema) for b in _lines()]
+
+    refresh_root = f"{scratch}/refresh"
+    write = refresh_writer(spark, products, period, refresh_root)
+    for epoch, batch in enumerate(batches):
+        write(batch, epoch)
+        write(batch, epoch)
+    expected = build_report(Inputs(spark, receipt_lines=_all(spark), product_brands=products), ReportSpec(period, by_date=True))
+    assert canon(spark.read.parquet(f"{refresh_root}/report").collect()) == canon(expected.collect())
+    assert spark.read.parquet(f"{refresh_root}/progress").count() == len(batches)
+
+    clean = f"{scratch}/clean"
+    append = first_arrival_writer(clean)
+    for epoch, batch in enumerate(batches):
+        append(batch, epoch)
+        append(batch, epoch)
+    got = spark.read.parquet(clean).select(*schemas.LINE_COLUMNS)
+    assert canon(got.collect()) == canon(dedupe_receipt_lines(_all(spark)).collect())

@@ -15,7 +15,7 @@ from tillshare.streaming.source import receipt_line_stream, run_available
 MONTH = "receipt_month"
 
 
-def _append_first_arrivals(clean: str):
+def first_arrival_writer(clean: str):
     """foreachBatch writer: append the batch's first arrivals not yet in the clean table.
 
     Within a batch the earliest copy of each identity is kept; copies of identities the
@@ -45,7 +45,7 @@ def dedupe_stream(spark: SparkSession, source: str, root: str) -> DataFrame:
     clean = f"{root}/clean_lines"
     q = (
         receipt_line_stream(spark, source)
-        .writeStream.foreachBatch(_append_first_arrivals(clean))
+        .writeStream.foreachBatch(first_arrival_writer(clean))
         .option("checkpointLocation", f"{root}/_checkpoints/dedupe")
         .trigger(availableNow=True)
         .start()

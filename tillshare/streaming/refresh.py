@@ -16,7 +16,7 @@ KEYS = ["receipt_date", "brand"]
 REPORT_SCHEMA = "receipt_date date, brand string, total_sum decimal(29,2), total_sum_pct decimal(32,2)"
 
 
-def _refresh(spark: SparkSession, products: DataFrame, period: Period, root: str):
+def refresh_writer(spark: SparkSession, products: DataFrame, period: Period, root: str):
     totals, progress, report = f"{root}/totals", f"{root}/progress", f"{root}/report"
 
     def write(batch: DataFrame, epoch: int) -> None:
@@ -56,7 +56,7 @@ def refresh_day_report(spark: SparkSession, source: str, products: DataFrame, pe
     """
     q = (
         receipt_line_stream(spark, source)
-        .writeStream.foreachBatch(_refresh(spark, products, period, root))
+        .writeStream.foreachBatch(refresh_writer(spark, products, period, root))
         .option("checkpointLocation", f"{root}/_checkpoints/refresh")
         .trigger(availableNow=True)
         .start()
