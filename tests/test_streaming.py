@@ -114,7 +114,7 @@ def test_replayed_batches_change_nothing(spark, scratch):
     batches = [spark.createDataFrame(b, schema) for b in _lines()]
 
     refresh_root = f"{scratch}/refresh"
-    write = refresh_writer(spark, products, period, refresh_root)
+    write = refresh_writer(products, period, refresh_root)
     for epoch, batch in enumerate(batches):
         write(batch, epoch)
         write(batch, epoch)
@@ -129,3 +129,24 @@ def test_replayed_batches_change_nothing(spark, scratch):
         append(batch, epoch)
     got = spark.read.parquet(clean).select(*schemas.LINE_COLUMNS)
     assert canon(got.collect()) == canon(dedupe_receipt_lines(_all(spark)).collect())
+
+
+def test_interrupted_refresh_batch_is_completed_by_its_replay(spark, scratch):
+    from tillshare.sources.upsert import add_into
+    from tillshare.streaming.refresh import refresh_writer
+
+    products = _products(spark)
+    period = Period.of("2019-08-01", "2019-08-31")
+    schema = schemas.SCHEMAS[schemas.RECEIPT_LINES]
+    first, second = [spark.createDataFrame(b, schema) for b in _lines()[:2]]
+    root = f"{scratch}/refresh"
+    write = refresh_writer(products, period, root)
+    write(first, 0)
+    # The first attempt at batch 1 added its totals and stopped before the report was rewritten.
+    delta = totals.daily_totals(totals.branded_stream(second, products))
+    assert add_into(spark, delta, f"{root}/totals", totals.TOTAL_KEYS, ["lines", "total_sum"], totals.MONTH, "epoch-1", totals.month_of_day())
+    write(second, 1)
+    both = first.unionByName(second)
+    expected = build_report(Inputs(spark, receipt_lines=both, product_brands=products), ReportSpec(period, by_date=True))
+    assert canon(spark.read.parquet(f"{root}/report").collect()) == canon(expected.collect())
+    assert spark.read.parquet(f"{root}/progress").count() == 2

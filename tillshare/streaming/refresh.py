@@ -16,7 +16,15 @@ KEYS = ["receipt_date", "brand"]
 REPORT_SCHEMA = "receipt_date date, brand string, total_sum decimal(29,2), total_sum_pct decimal(32,2)"
 
 
-def refresh_writer(spark: SparkSession, products: DataFrame, period: Period, root: str):
+def refresh_writer(products: DataFrame, period: Period, root: str):
+    """foreachBatch writer keeping ``<root>/report`` equal to the day report of all lines seen.
+
+    Per batch, in this order: add the batch's exact (day, brand) totals into
+    ``<root>/totals`` once per batch id; rewrite the report if the batch touched the period
+    (or its totals were added by an earlier, interrupted attempt); then record the batch id
+    and its ``received_at`` range in ``<root>/progress``.  A batch id already recorded is
+    skipped, and every step is safe to repeat, so a replayed batch changes nothing.
+    """
     totals, progress, report = f"{root}/totals", f"{root}/progress", f"{root}/report"
 
     def write(batch: DataFrame, epoch: int) -> None:
@@ -25,10 +33,15 @@ def refresh_writer(spark: SparkSession, products: DataFrame, period: Period, roo
         if done is not None and done.where(F.col("epoch") == epoch).limit(1).count() > 0:
             return
         batch = batch.persist()
-        delta = daily_totals(branded_stream(sales_in_period(batch, period), products))
-        changed = add_into(
+        delta = daily_totals(branded_stream(sales_in_period(batch, period), products)).persist()
+        first_attempt = add_into(
             session, delta, totals, TOTAL_KEYS, ["lines", "total_sum"], MONTH, f"epoch-{epoch}", month_of_day()
         )
+        current = read_keyed_table(session, totals)
+        if current is not None and (not first_attempt or not delta.isEmpty()):
+            day_totals = current.select(*KEYS, F.round(F.col("total_sum"), 2).alias("total_sum"))
+            rows = with_share(day_totals, KEYS).select(*KEYS, "total_sum", "total_sum_pct").orderBy(*KEYS)
+            rows.checkpoint().write.mode("overwrite").parquet(report)
         seen = batch.agg(
             F.lit(epoch).cast("long").alias("epoch"),
             F.min("received_at").alias("received_from"),
@@ -36,12 +49,8 @@ def refresh_writer(spark: SparkSession, products: DataFrame, period: Period, roo
             F.count(F.lit(1)).alias("lines"),
         )
         seen.write.mode("append").parquet(progress)
+        delta.unpersist()
         batch.unpersist()
-        current = read_keyed_table(session, totals)
-        if changed and current is not None:
-            day_totals = current.select(*KEYS, F.round(F.col("total_sum"), 2).alias("total_sum"))
-            rows = with_share(day_totals, KEYS).select(*KEYS, "total_sum", "total_sum_pct").orderBy(*KEYS)
-            rows.checkpoint().write.mode("overwrite").parquet(report)
 
     return write
 
@@ -56,7 +65,7 @@ def refresh_day_report(spark: SparkSession, source: str, products: DataFrame, pe
     """
     q = (
         receipt_line_stream(spark, source)
-        .writeStream.foreachBatch(refresh_writer(spark, products, period, root))
+        .writeStream.foreachBatch(refresh_writer(products, period, root))
         .option("checkpointLocation", f"{root}/_checkpoints/refresh")
         .trigger(availableNow=True)
         .start()
