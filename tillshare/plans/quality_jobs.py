@@ -39,12 +39,13 @@ def split_quarantine(spark: SparkSession, lines: DataFrame, root: str) -> tuple[
 
     The lines are written once, partitioned by reason, under ``<root>/checked``; the clean
     table is its NULL-reason partition and the quarantine table the others, so each is
-    read with partition pruning.  Returns the location and the row count per reason.
+    read with partition pruning.  The row count per reason (NULL for clean rows) is written
+    to ``<root>/reason_counts``.  Returns the location and those counts.
     """
     checked = f"{root}/checked"
     quality.quarantine_reason(lines).write.mode("errorifexists").partitionBy("reason").parquet(checked)
-    counts = spark.read.parquet(checked).groupBy("reason").count()
-    return checked, counts
+    spark.read.parquet(checked).groupBy("reason").count().write.mode("errorifexists").parquet(f"{root}/reason_counts")
+    return checked, spark.read.parquet(f"{root}/reason_counts")
 
 
 def clean_lines(spark: SparkSession, checked: str) -> DataFrame:
