@@ -206,3 +206,29 @@ def test_all_shapes_equal_the_single_reports_on_tables(spark, sf001):
                     single = rows(build_report(Inputs(spark, sf001), spec))
                     part = [tuple(r[k] for k in [*spec.keys, "total_sum", "total_sum_pct"]) for r in by_shape[spec.name]]
                     assert sorted(part, key=repr) == sorted(single, key=repr), spec.name
+
+
+def test_large_product_lists_take_the_pre_aggregated_join(spark, odd, monkeypatch):
+    import tillshare.operators.sales as sales
+
+    specs = [ReportSpec(Period.month(2019, 8), None, True, False, False), ReportSpec(Period.month(2019, 8), ("FMCG",), True, True, True)]
+    import re
+
+    per_product = re.compile(r"Aggregate \[[^\]]*product_name_hash")
+
+    def plan(df):
+        return df._jdf.queryExecution().optimizedPlan().toString()
+
+    small = []
+    for s in specs:
+        df = build_report(Inputs(spark, odd), s)
+        assert not per_product.search(plan(df))
+        small.append(sorted(rows(df), key=repr))
+    monkeypatch.setattr(sales, "BROADCAST_PRODUCT_ROWS", 0)
+    assert not sales.product_list_is_small(Inputs(spark, odd).products)
+    for s, expected in zip(specs, small):
+        df = build_report(Inputs(spark, odd), s)
+        assert per_product.search(plan(df))
+        assert sorted(rows(df), key=repr) == expected
+    every = all_report_shapes(Inputs(spark, odd), Period.month(2019, 8))
+    assert every.where(F.col("shape") == "report_date").count() == len(small[0])

@@ -27,11 +27,17 @@ from pyspark.sql import functions as F
 
 from tillshare import schemas
 from tillshare.functions.categories import split_categories
-from tillshare.functions.columns import region_normal_form, rounded_from_partials, rounded_total
+from tillshare.functions.columns import region_normal_form, rounded_from_partials
 from tillshare.functions.dates import Period
 from tillshare.operators.metrics import with_share
 from tillshare.operators.registers import active_registers, register_channels
-from tillshare.operators.sales import registers_in_categories, sales_by_category, sales_in_period
+from tillshare.operators.sales import (
+    brand_partials,
+    product_list_is_small,
+    registers_in_categories,
+    sales_by_category,
+    sales_in_period,
+)
 from tillshare.sources.reports import write_report_csv
 from tillshare.sources.tables import Inputs
 
@@ -98,14 +104,13 @@ class ReportSpec:
 
 
 def report_lines(inputs: Inputs, spec: ReportSpec, filter_categories: bool = True) -> DataFrame:
-    """Lines of the period, category-filtered if asked, with their brands attached."""
+    """Lines of the period (register, day, product, amount), category-filtered if asked."""
     lines = sales_in_period(inputs.lines, spec.period).select(
         "kkt_number", "receipt_date", "product_name_hash", "total_sum"
     )
     if filter_categories and spec.categories is not None:
         lines = sales_by_category(lines, inputs.categories, list(spec.categories))
-    brands = inputs.products.select("product_name_hash", "brand")
-    return lines.join(brands, "product_name_hash", "inner")
+    return lines
 
 
 def report_registers(inputs: Inputs, period: Period, normal_regions: bool = False) -> DataFrame:
@@ -121,21 +126,26 @@ def report_registers(inputs: Inputs, period: Period, normal_regions: bool = Fals
 
 
 def build_report(inputs: Inputs, spec: ReportSpec) -> DataFrame:
-    """The report rows, sorted by the keys ascending with NULLs first (binary text order)."""
+    """The report rows, sorted by the keys ascending with NULLs first (binary text order).
+
+    The product list is broadcast only when a row count shows it is small; otherwise the
+    lines are summed per product before a shuffled product join (:func:`brand_partials`).
+    """
     keys = spec.keys
+    small = product_list_is_small(inputs.products)
     if spec.needs_registers:
         # Both register-keyed joins (categories, then register pairs) see aggregated rows;
         # keeping lines of matching registers commutes with grouping by register.
         lines = report_lines(inputs, spec, filter_categories=False)
-        grain = ["kkt_number", *(["receipt_date"] if spec.by_date else []), "brand"]
-        partial = lines.groupBy(*grain).agg(F.sum("total_sum").alias("total_sum"))
+        grain = ["kkt_number", *(["receipt_date"] if spec.by_date else [])]
+        partial = brand_partials(lines, inputs.products, grain, small)
         if spec.categories is not None:
             partial = partial.join(registers_in_categories(inputs.categories, list(spec.categories)), "kkt_number", "left_semi")
         joined = partial.join(report_registers(inputs, spec.period, spec.normal_regions), "kkt_number", "inner")
         totals = joined.groupBy(*keys).agg(rounded_from_partials(F.col("total_sum")).alias("total_sum"))
     else:
-        lines = report_lines(inputs, spec)
-        totals = lines.groupBy(*keys).agg(rounded_total(F.col("total_sum")).alias("total_sum"))
+        partial = brand_partials(report_lines(inputs, spec), inputs.products, keys[:-1], small)
+        totals = partial.select(*keys, F.round(F.col("total_sum"), 2).alias("total_sum"))
     return sorted_with_share(totals, keys)
 
 

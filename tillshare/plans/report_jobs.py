@@ -18,7 +18,7 @@ from tillshare import schemas
 from tillshare.functions.columns import EXACT_SUM, share
 from tillshare.functions.dates import AUGUST_2019, Period
 from tillshare.operators.quality import dedupe_receipt_lines
-from tillshare.operators.sales import registers_in_categories, sales_in_period
+from tillshare.operators.sales import brand_partials, product_list_is_small, registers_in_categories, sales_in_period
 from tillshare.plans.report import ReportSpec, build_report, generate_report, report_registers, write_report
 from tillshare.session import work_path
 from tillshare.sources.jdbc import read_snapshot_lines, snapshot_tables
@@ -217,8 +217,9 @@ def _grouped(df: DataFrame, sets: list[list[str]]) -> DataFrame:
 def all_report_shapes(inputs: Inputs, period: Period, categories: tuple[str, ...] = FMCG) -> DataFrame:
     """All sixteen report shapes for one period, from one pass over the lines.
 
-    The period's lines are joined to brands and aggregated once to (register, day, brand)
-    with a flag for registers in ``categories``; that shared base is checkpointed to the
+    The period's lines are aggregated once to (register, day, brand), through a broadcast
+    or a pre-aggregated product join as the product list's size allows, with a flag for
+    registers in ``categories``; that shared base is checkpointed to the
     session's shared folder.  Shapes without region or channel are grouping sets over the
     base; shapes with them are grouping sets over the base joined to the active register
     pairs.  Category twins are conditional sums of the same aggregation.  Output columns:
@@ -226,8 +227,8 @@ def all_report_shapes(inputs: Inputs, period: Period, categories: tuple[str, ...
     a shape are NULL.
     """
     lines = sales_in_period(inputs.lines, period).select("kkt_number", "receipt_date", "product_name_hash", "total_sum")
-    branded = lines.join(inputs.products.select("product_name_hash", "brand"), "product_name_hash", "inner")
-    partial = branded.groupBy("kkt_number", "receipt_date", "brand").agg(F.sum("total_sum").alias("total_sum"))
+    small = product_list_is_small(inputs.products)
+    partial = brand_partials(lines, inputs.products, ["kkt_number", "receipt_date"], small)
     flagged = registers_in_categories(inputs.categories, list(categories)).withColumn("in_categories", F.lit(True))
     base = (
         partial.join(flagged, "kkt_number", "left")
