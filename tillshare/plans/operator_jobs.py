@@ -97,23 +97,24 @@ def sales_with_registers(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.sales_with_registers(lines, registers.register_channels(_pairs(spark, data_dir)))
 
 
-def _branded(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sales.sales_with_brands(_t(spark, data_dir, schemas.RECEIPT_LINES), _t(spark, data_dir, schemas.PRODUCT_BRANDS))
+def _brand_totals(spark: SparkSession, data_dir: str, grain: list[str]) -> DataFrame:
+    lines = _t(spark, data_dir, schemas.RECEIPT_LINES)
+    return metrics.brand_totals(lines, _t(spark, data_dir, schemas.PRODUCT_BRANDS), grain)
 
 
 def sales_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rounded total per brand over all lines."""
-    return metrics.sales_totals(_branded(spark, data_dir), ["brand"])
+    return _brand_totals(spark, data_dir, [])
 
 
 def share_within_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each brand's share of its day's total, over all lines."""
-    return metrics.share_within_group(_branded(spark, data_dir), ["receipt_date", "brand"])
+    return metrics.with_share(_brand_totals(spark, data_dir, ["receipt_date"]), ["receipt_date", "brand"])
 
 
 def share_of_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each brand's share of the grand total, over all lines."""
-    return metrics.share_of_total(_branded(spark, data_dir), "brand")
+    return metrics.with_share(_brand_totals(spark, data_dir, []), ["brand"])
 
 
 def merge_activity_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
