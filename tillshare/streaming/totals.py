@@ -81,31 +81,33 @@ def late_flag(days: int = CLOSE_AFTER_DAYS) -> F.Column:
     return F.unix_micros(F.col("received_at")) >= day_start_micros(F.date_add(F.col("receipt_date"), days))
 
 
-_STATE_SCHEMA = "lines long, total string, close_ms long"
+_STATE_SCHEMA = "lines long, cents long, close_ms long"
 _CLOSED_SCHEMA = "receipt_date date, brand string, lines long, total_sum decimal(28,2)"
 
 
 def _close_days(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Accumulate a (day, brand) group and emit it once the watermark passes its close time."""
+    """Accumulate a (day, brand) group and emit it once the watermark passes its close time.
+
+    Amounts arrive as whole cents and are summed per batch by pandas; the state keeps the
+    exact integer, NULL while no amount has been seen.
+    """
     day, brand = key
     if state.hasTimedOut:
-        lines, total, _ = state.get
+        lines, cents, _ = state.get
         state.remove()
-        yield pd.DataFrame(
-            {"receipt_date": [day], "brand": [brand], "lines": [lines], "total_sum": [None if total is None else Decimal(total)]}
-        )
+        total = None if cents is None else Decimal(int(cents)).scaleb(-2)
+        yield pd.DataFrame({"receipt_date": [day], "brand": [brand], "lines": [lines], "total_sum": [total]})
         return
-    lines, total, close_ms = state.get if state.exists else (0, None, None)
-    acc = None if total is None else Decimal(total)
+    lines, cents, close_ms = state.get if state.exists else (0, None, None)
     for pdf in batches:
         lines += len(pdf)
-        amounts = [a for a in pdf["total_sum"] if a is not None and not (isinstance(a, float) and pd.isna(a))]
-        if amounts:
-            acc = (acc or Decimal(0)) + sum(amounts, Decimal(0))
+        amounts = pdf["cents"].dropna()
+        if len(amounts):
+            cents = (cents or 0) + int(amounts.astype("int64").sum())
     if close_ms is None:
         start = dt.datetime.combine(day, dt.time(), tzinfo=dt.timezone.utc)
         close_ms = int((start + dt.timedelta(days=CLOSE_AFTER_DAYS)).timestamp() * 1000)
-    state.update((lines, None if acc is None else str(acc), close_ms))
+    state.update((lines, cents, close_ms))
     state.setTimeoutTimestamp(close_ms)
 
 
@@ -133,7 +135,8 @@ def start_closing_totals(
     # The watermark is taken before late lines are split off, so every arrival advances it.
     watermarked = lines.withWatermark("received_at", LATENESS_SLACK)
     on_time = branded_stream(watermarked.where(~late_flag()), products)
-    closed = on_time.select("receipt_date", "brand", "total_sum", "received_at").groupBy("receipt_date", "brand").applyInPandasWithState(
+    cents = (F.col("total_sum") * F.lit(100)).cast("long").alias("cents")
+    closed = on_time.select("receipt_date", "brand", cents, "received_at").groupBy("receipt_date", "brand").applyInPandasWithState(
         _close_days, _CLOSED_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
     )
     q_closed = (
