@@ -56,3 +56,8 @@ def test_hash_and_region_expressions(spark):
     names = spark.createDataFrame([(" Озёрный край ",), ("ОЗЁРНЫЙ КРАЙ",), ("Озерный край ",)], "r string")
     out = {r.n for r in names.select(region_normal_form(F.col("r")).alias("n")).collect()}
     assert out == {"озерный край", "озерный край"}
+
+
+def test_date_literals_follow_the_database_syntax():
+    text_dates = date_range_predicates("d", dt.date(2019, 1, 1), dt.date(2019, 1, 4), 2, lambda d: f"'{d.isoformat()}'")
+    assert text_dates == ["d < '2019-01-03'", "d >= '2019-01-03'", "d IS NULL"]

@@ -8,7 +8,7 @@ dates), so a large table is read by many tasks without losing or repeating rows.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,11 +16,20 @@ from pyspark.sql import functions as F
 from tillshare import schemas
 
 
-def date_range_predicates(column: str, first: dt.date, last: dt.date, parts: int) -> list[str]:
+def sql_date(day: dt.date) -> str:
+    """A standard SQL date literal."""
+    return f"DATE '{day.isoformat()}'"
+
+
+def date_range_predicates(
+    column: str, first: dt.date, last: dt.date, parts: int, literal: Callable[[dt.date], str] = sql_date
+) -> list[str]:
     """WHERE clauses that split ``column`` into ``parts`` disjoint day ranges.
 
     The first range is open below and the last open above, and one extra clause takes the
     NULLs, so together the clauses cover every row exactly once whatever the data holds.
+    ``literal`` writes a day in the database's syntax (for a database storing dates as
+    ``yyyy-MM-dd`` text, quote the ISO form).
     """
     if parts < 1:
         raise ValueError("parts must be at least 1")
@@ -32,9 +41,9 @@ def date_range_predicates(column: str, first: dt.date, last: dt.date, parts: int
     for upper in [*bounds, None]:
         conds = []
         if lower is not None:
-            conds.append(f"{column} >= DATE '{lower.isoformat()}'")
+            conds.append(f"{column} >= {literal(lower)}")
         if upper is not None:
-            conds.append(f"{column} < DATE '{upper.isoformat()}'")
+            conds.append(f"{column} < {literal(upper)}")
         clauses.append(" AND ".join(conds) if conds else "1 = 1")
         lower = upper
     clauses.append(f"{column} IS NULL")
@@ -66,9 +75,10 @@ def scan_jdbc_sales(
     parts: int = 64,
     properties: Mapping[str, str] | None = None,
     table: str = schemas.RECEIPT_LINES,
+    literal: Callable[[dt.date], str] = sql_date,
 ) -> DataFrame:
     """Receipt lines read in ``parts`` parallel ranges of ``receipt_date`` plus NULL dates."""
-    preds = date_range_predicates("receipt_date", first, last, parts)
+    preds = date_range_predicates("receipt_date", first, last, parts, literal)
     return scan_jdbc(spark, url, table, properties, predicates=preds)
 
 
