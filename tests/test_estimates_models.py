@@ -98,3 +98,15 @@ def test_sampled_shares_of_large_brands_are_within_ten_percent(spark, data_root)
     assert large
     for b, s in large.items():
         assert abs(est[b] - s) <= 0.1 * s
+
+
+def test_distinct_registers_are_the_same_through_either_product_join(spark, sf01, monkeypatch):
+    import tillshare.operators.sales as sales
+
+    lines = read_table(spark, sf01, schemas.RECEIPT_LINES)
+    products = read_table(spark, sf01, schemas.PRODUCT_BRANDS)
+    small = sorted(tuple(r) for r in estimates.approx_distinct_registers_per_brand(lines, products).collect() if r.brand)
+    monkeypatch.setattr(sales, "BROADCAST_PRODUCT_ROWS", 0)
+    large = sorted(tuple(r) for r in estimates.approx_distinct_registers_per_brand(lines, products).collect() if r.brand)
+    assert [b for b, _ in small] == [b for b, _ in large]
+    assert all(abs(a - b) <= 0.05 * max(a, b) for (_, a), (_, b) in zip(small, large))

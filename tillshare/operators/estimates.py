@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tillshare.operators.sales import product_list_is_small
+
 
 def approx_distinct_registers(branded: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per brand, a HyperLogLog++ estimate of distinct registers (relative SD ``rsd``).
@@ -20,6 +22,22 @@ def approx_distinct_registers(branded: DataFrame, rsd: float = 0.01) -> DataFram
     )
 
 
+def approx_distinct_registers_per_brand(lines: DataFrame, products: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """:func:`approx_distinct_registers` from lines and the product list.
+
+    A small product list is broadcast to the lines.  A large one is joined to the distinct
+    (product, register) pairs of the lines instead, which a register selling a product many
+    times contributes once.
+    """
+    sold = lines.where(F.col("kkt_number").isNotNull()).select("product_name_hash", "kkt_number")
+    brands = products.select("product_name_hash", "brand")
+    if product_list_is_small(products):
+        branded = sold.join(F.broadcast(brands), "product_name_hash")
+    else:
+        branded = sold.distinct().join(brands, "product_name_hash")
+    return approx_distinct_registers(branded, rsd)
+
+
 def approx_amount_quantiles(branded: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Per brand: exact line count and approximate median and 90th percentile of amounts.
 

@@ -98,7 +98,7 @@ def approx_distinct_registers_per_brand(spark: SparkSession, data_dir: str) -> D
     """Estimated distinct registers selling each brand in 2019."""
     lines, products = _lines_products(spark, data_dir)
     in_year = lines.where(F.col("receipt_date").between(F.lit(YEAR_2019.first), F.lit(YEAR_2019.last)))
-    return estimates.approx_distinct_registers(sales_with_brands(in_year, products))
+    return estimates.approx_distinct_registers_per_brand(in_year, products)
 
 
 def approx_line_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
