@@ -60,8 +60,9 @@ def line_columns(df: DataFrame) -> DataFrame:
     return df.select(*schemas.LINE_COLUMNS)
 
 
-# A product list up to this many rows (about 80 bytes each for the join) is broadcast.
-BROADCAST_PRODUCT_ROWS = 1_000_000
+# A product list up to this many rows (about 80 bytes each as join rows, so about 40 MB,
+# inside the 64 MB broadcast limit of LARGE_INPUT_CONF) is broadcast.
+BROADCAST_PRODUCT_ROWS = 500_000
 
 
 def product_list_is_small(products: DataFrame, limit: int | None = None) -> bool:
