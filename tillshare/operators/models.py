@@ -69,50 +69,57 @@ def forecast_daily(
 # --- brand suggestions -------------------------------------------------------------------
 
 TOKEN_PATTERN = r"[^\p{L}\p{N}]+"
+WORD = r"^\p{L}+$"
 
 
 def product_tokens(products: DataFrame) -> DataFrame:
-    """Distinct lower-case word tokens (two or more letters or digits) of each product name."""
+    """Distinct lower-case words of each product name: letters only, two or more of them.
+
+    Sizes, counts and percentages (``808мл``, ``3,2%``) are not words and are left out.
+    """
     words = F.explode(F.array_distinct(F.split(F.lower(F.col("product_name")), TOKEN_PATTERN)))
     return (
         products.select("product_name_hash", words.alias("token"))
-        .where(F.length("token") >= 2)
+        .where((F.length("token") >= 2) & F.col("token").rlike(WORD))
         .distinct()
     )
 
 
 def token_votes(train: DataFrame) -> DataFrame:
-    """Per token: the brand most labelled products containing it carry, and a vote weight.
+    """Per word: the brand most labelled products containing it carry, and how surely.
 
-    ``train`` holds (product_name_hash, product_name, brand).  The weight grows with the
-    token's purity (share of its products carrying that brand) and its support, so a
-    brand's own name outweighs generic words like a product kind.
+    ``train`` holds (product_name_hash, product_name, brand).  ``purity`` is the share of
+    the word's products carrying that brand, smoothed as n_brand / (n_word + 1) so a word
+    seen once is less sure than a word seen often with one brand; ``support`` is n_brand.
     """
     labelled = train.select("product_name_hash", "brand").distinct()
     tokens = product_tokens(train).join(labelled, "product_name_hash")
     per_brand = tokens.groupBy("token", "brand").agg(F.countDistinct("product_name_hash").alias("n_tb"))
     per_token = tokens.groupBy("token").agg(F.countDistinct("product_name_hash").alias("n_t"))
     top = per_brand.groupBy("token").agg(F.max(F.struct("n_tb", "brand")).alias("top"))
-    votes = top.join(per_token, "token").select(
+    return top.join(per_token, "token").select(
         "token",
         F.col("top.brand").alias("brand"),
-        (F.pow(F.col("top.n_tb") / F.col("n_t"), 2) * F.log1p(F.col("top.n_tb"))).alias("weight"),
+        (F.col("top.n_tb") / (F.col("n_t") + 1)).alias("purity"),
+        F.col("top.n_tb").alias("support"),
     )
-    return votes
 
 
 def predict_brands(train: DataFrame, targets: DataFrame, fallback_brand: str | None) -> DataFrame:
-    """One suggested brand per target product from the token votes of its name.
+    """One suggested brand per target product: the brand of its most telling word.
 
-    Each target token contributes its vote to one brand, so the candidates of a product
-    are bounded by its own tokens.  Products whose tokens were never seen get
-    ``fallback_brand``.
+    Among a product's words seen in training, the one with the highest purity (then
+    support) decides; a brand's own name is usually that word.  Each target word meets
+    one vote row, so the work is bounded by the product's own words.  Products none of
+    whose words were seen get ``fallback_brand``.
     """
     votes = token_votes(train)
-    scored = product_tokens(targets).join(votes, "token").groupBy("product_name_hash", "brand").agg(
-        F.sum("weight").alias("score")
+    best = (
+        product_tokens(targets)
+        .join(votes, "token")
+        .groupBy("product_name_hash")
+        .agg(F.max(F.struct("purity", "support", "brand")).alias("best"))
     )
-    best = scored.groupBy("product_name_hash").agg(F.max(F.struct("score", "brand")).alias("best"))
     hashes = targets.select("product_name_hash").distinct()
     return hashes.join(best, "product_name_hash", "left").select(
         "product_name_hash", F.coalesce(F.col("best.brand"), F.lit(fallback_brand)).alias("brand_pred")
