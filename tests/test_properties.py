@@ -49,3 +49,24 @@ def test_positive_shares_sum_to_one_within_rounding(spark, odd):
         groups.setdefault(r.region, []).append(r.total_sum_pct)
     for shares in groups.values():
         assert abs(sum(shares) - Decimal(1)) <= Decimal("0.005") * len(shares)
+
+
+def test_adjacent_periods_union_to_the_covering_period(spark, odd):
+    from tillshare.functions.dates import Period
+    from tillshare.operators.sales import sales_in_period
+
+    lines = read_table(spark, odd, "receipt_lines")
+    first, second = Period.of("2019-08-01", "2019-08-10"), Period.of("2019-08-11", "2019-08-31")
+    union = sales_in_period(lines, first).unionAll(sales_in_period(lines, second))
+    whole = sales_in_period(lines, AUGUST_2019)
+    assert union.exceptAll(whole).count() == 0 and whole.exceptAll(union).count() == 0
+
+
+def test_duplicating_products_doubles_the_branded_lines(spark, odd):
+    from tillshare.operators.sales import sales_with_brands
+
+    lines = read_table(spark, odd, "receipt_lines")
+    products = read_table(spark, odd, "product_brands")
+    once = sales_with_brands(lines, products)
+    twice = sales_with_brands(lines, products.unionAll(products))
+    assert twice.exceptAll(once.unionAll(once)).count() == 0 and once.unionAll(once).exceptAll(twice).count() == 0
