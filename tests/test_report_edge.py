@@ -232,3 +232,18 @@ def test_large_product_lists_take_the_pre_aggregated_join(spark, odd, monkeypatc
         assert sorted(rows(df), key=repr) == expected
     every = all_report_shapes(Inputs(spark, odd), Period.month(2019, 8))
     assert every.where(F.col("shape") == "report_date").count() == len(small[0])
+
+
+def test_every_shape_is_written_as_its_own_report(spark, sf001, scratch):
+    import glob
+
+    from tillshare.functions.dates import AUGUST_2019
+    from tillshare.plans.report_jobs import all_shape_specs, write_all_shapes
+
+    specs = all_shape_specs(AUGUST_2019)
+    shapes = all_report_shapes(Inputs(spark, sf001), AUGUST_2019).checkpoint()
+    write_all_shapes(shapes, specs, scratch, dt.datetime(2019, 9, 1, 0, 0, 0))
+    for spec in specs:
+        parts = sorted(glob.glob(f"{scratch}/{spec.name}/01-09-2019_00-00-00/report/part-*.csv"))
+        header = open(parts[0], encoding="utf-8").readline().strip()
+        assert header == ",".join([*spec.keys, "total_sum", "total_sum_pct"])

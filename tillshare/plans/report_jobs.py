@@ -246,11 +246,27 @@ def all_report_shapes(inputs: Inputs, period: Period, categories: tuple[str, ...
     return out.select("shape", *_KEYS, "total_sum", "total_sum_pct").orderBy("shape", *_KEYS)
 
 
+def all_shape_specs(period: Period, categories: tuple[str, ...] = FMCG) -> list[ReportSpec]:
+    """The sixteen report shapes of one period: every breakdown, with and without categories."""
+    return [
+        ReportSpec(period, cats, d, r, c)
+        for cats in (None, categories)
+        for d in (False, True)
+        for r in (False, True)
+        for c in (False, True)
+    ]
+
+
+def write_all_shapes(shapes: DataFrame, specs: list[ReportSpec], output_root: str, clock: dt.datetime | None = None) -> None:
+    """Write each shape as its own report (only its columns, sorted) under ``output_root/<shape>``."""
+    clock = clock or dt.datetime.now()
+    for spec in specs:
+        rows = shapes.where(F.col("shape") == spec.name).select(*spec.keys, "total_sum", "total_sum_pct")
+        write_report_csv(rows.orderBy(*spec.keys), f"{output_root}/{spec.name}", clock)
+
+
 def report_all_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All sixteen shapes for August 2019 (FMCG twins), written as one CSV folder per shape."""
-    out = all_report_shapes(Inputs(spark, data_dir), AUGUST_2019)
-    out = out.checkpoint()
-    out.write.mode("errorifexists").partitionBy("shape").option("header", True).csv(
-        work_path(spark, "reports", "all_shapes")
-    )
+    """All sixteen shapes for August 2019 (FMCG twins), each written as its own CSV report."""
+    out = all_report_shapes(Inputs(spark, data_dir), AUGUST_2019).checkpoint()
+    write_all_shapes(out, all_shape_specs(AUGUST_2019), work_path(spark, "reports", "all_shapes"))
     return out
