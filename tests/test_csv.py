@@ -66,5 +66,5 @@ def test_product_csv_with_a_byte_order_mark(spark, scratch):
     # Made-up file as a spreadsheet tool saves it: UTF-8 with a byte-order mark.
     path = f"{scratch}/bom.csv"
     with open(path, "wb") as f:
-        f.write("﻿product_name_hash,product_name,brand\n007,Сыр,Ярнорро\n".encode("utf-8"))
+        f.write("\ufeffproduct_name_hash,product_name,brand\n007,Сыр,Ярнорро\n".encode("utf-8"))
     assert [tuple(r) for r in scan_products_csv(spark, path).collect()] == [("007", "Сыр", "Ярнорро")]
