@@ -26,6 +26,7 @@ CASES = [
     (report_jobs.report_from_snapshot, sql.REPORT_FROM_SNAPSHOT_SQL),
     (report_jobs.report_region_normalised, sql.REPORT_REGION_NORMALISED_SQL),
     (report_jobs.report_brand_deduplicated, sql.REPORT_BRAND_DEDUPLICATED_SQL),
+    (report_jobs.report_region_channel_corrected, sql.REPORT_REGION_CHANNEL_CORRECTED_SQL),
     (operator_jobs.sales_totals, sql.SALES_TOTALS_SQL),
     (operator_jobs.share_within_group, sql.SHARE_WITHIN_GROUP_SQL),
     (operator_jobs.share_of_total, sql.SHARE_OF_TOTAL_SQL),

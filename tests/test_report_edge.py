@@ -247,3 +247,15 @@ def test_every_shape_is_written_as_its_own_report(spark, sf001, scratch):
         parts = sorted(glob.glob(f"{scratch}/{spec.name}/01-09-2019_00-00-00/report/part-*.csv"))
         header = open(parts[0], encoding="utf-8").readline().strip()
         assert header == ",".join([*spec.keys, "total_sum", "total_sum_pct"])
+
+
+def test_corrected_rules_on_the_edge_fixture(spark):
+    # k1 left FMCG (current HoReCa) and drops out; k7 counts once despite two intervals;
+    # owner A (k1..k3, shops 1, 2, 3) stays a chain, owner B (one shop numbered 7) does not.
+    region_channel = ReportSpec(Period.of(*WEEK), None, False, True, True, corrected=True)
+    got = {(r.region, r.channel, r.brand): r.total_sum for r in build_report(edge_inputs(spark), region_channel).collect()}
+    assert got[(None, "nonchain", "alpha")] == dec("3.00")
+    assert got[("North", "nonchain", "alpha")] == dec("20.00")
+    assert got[("North", "chain", "alpha")] == dec("10.00")
+    fmcg = ReportSpec(Period.of(*WEEK), ("FMCG",), False, True, False, corrected=True)
+    assert rows(build_report(edge_inputs(spark), fmcg)) == [("North", "alpha", dec("20.00"), dec("0.22")), ("North", "beta", dec("70.00"), dec("0.78"))]

@@ -102,6 +102,27 @@ def register_channels_distinct_shops(info: DataFrame, activity: DataFrame, perio
     return out.select("kkt_number", "org_inn", channel_of(F.col("shops")).alias("channel"))
 
 
+def corrected_registers(info: DataFrame, activity: DataFrame, period: Period) -> DataFrame:
+    """(kkt_number, region, channel) of active registers without activity fan-out.
+
+    A kkt_info row is active when any of its register's activity intervals overlaps the
+    period (a semi join, so several intervals never multiply it), exact repeats of a row
+    count once, and the channel is 'chain' when the owner's active registers sit in at
+    least 3 distinct shops.  A register listed in two regions still appears in both.
+    """
+    overlap = activity_overlap(activity, period).select("kkt_number")
+    active = info.join(overlap, "kkt_number", "left_semi").select("kkt_number", "org_inn", "shop_id", "region").distinct()
+    shops = active.groupBy("org_inn").agg(F.countDistinct("shop_id").alias("shops"))
+    out = _null_safe_join(active, shops, "org_inn")
+    return out.select("kkt_number", "region", channel_of(F.col("shops")).alias("channel")).distinct()
+
+
+def registers_currently_in(categories: DataFrame, items: list[str]) -> DataFrame:
+    """Registers whose current category (that of their highest version) is in ``items``."""
+    current = current_register_category(categories)
+    return category_in_list(current, items).select("kkt_number")
+
+
 def organisation_chain_summary(pairs: DataFrame) -> DataFrame:
     """Per owner: active pairs, distinct registers, summed and distinct shops, channel."""
     agg = pairs.groupBy("org_inn").agg(

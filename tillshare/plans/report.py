@@ -30,14 +30,13 @@ from tillshare.functions.categories import split_categories
 from tillshare.functions.columns import region_normal_form, rounded_from_partials
 from tillshare.functions.dates import Period
 from tillshare.operators.metrics import with_share
-from tillshare.operators.registers import active_registers, register_channels
-from tillshare.operators.sales import (
-    brand_partials,
-    product_list_is_small,
-    registers_in_categories,
-    sales_by_category,
-    sales_in_period,
+from tillshare.operators.registers import (
+    active_registers,
+    corrected_registers,
+    register_channels,
+    registers_currently_in,
 )
+from tillshare.operators.sales import brand_partials, product_list_is_small, registers_in_categories, sales_in_period
 from tillshare.sources.reports import write_report_csv
 from tillshare.sources.tables import Inputs
 
@@ -48,6 +47,9 @@ class ReportSpec:
 
     ``categories`` is ``None`` for no filter; an empty list matches no register.
     ``normal_regions`` reports regions in normal form (trimmed, lower case, yo as ye).
+    ``corrected`` opts in to corrected register rules: a register matches the categories by
+    its current version only, activity intervals never multiply lines, exact repeats of a
+    register row count once, and the channel counts distinct shops.
     """
 
     period: Period
@@ -56,6 +58,7 @@ class ReportSpec:
     by_region: bool = False
     by_channel: bool = False
     normal_regions: bool = False
+    corrected: bool = False
 
     @classmethod
     def parse(
@@ -100,7 +103,15 @@ class ReportSpec:
     def name(self) -> str:
         parts = [k for k in self.keys if k != "brand"]
         base = "report_" + ("_".join("date" if k == "receipt_date" else k for k in parts) or "brand")
-        return base + ("_category" if self.categories is not None else "")
+        return base + ("_category" if self.categories is not None else "") + ("_corrected" if self.corrected else "")
+
+
+def category_registers(inputs: Inputs, spec: ReportSpec) -> DataFrame:
+    """Registers matching the spec's categories: any version, or the current one if corrected."""
+    items = list(spec.categories or ())
+    if spec.corrected:
+        return registers_currently_in(inputs.categories, items)
+    return registers_in_categories(inputs.categories, items)
 
 
 def report_lines(inputs: Inputs, spec: ReportSpec, filter_categories: bool = True) -> DataFrame:
@@ -109,18 +120,21 @@ def report_lines(inputs: Inputs, spec: ReportSpec, filter_categories: bool = Tru
         "kkt_number", "receipt_date", "product_name_hash", "total_sum"
     )
     if filter_categories and spec.categories is not None:
-        lines = sales_by_category(lines, inputs.categories, list(spec.categories))
+        lines = lines.join(category_registers(inputs, spec), "kkt_number", "left_semi")
     return lines
 
 
-def report_registers(inputs: Inputs, period: Period, normal_regions: bool = False) -> DataFrame:
+def report_registers(inputs: Inputs, period: Period, normal_regions: bool = False, corrected: bool = False) -> DataFrame:
     """(kkt_number, region, channel) for every active register pair of the period.
 
     With ``normal_regions`` the region is written in its normal form (trimmed, lower case,
-    yo as ye), so spellings of one region report together.
+    yo as ye), so spellings of one region report together.  With ``corrected`` the rows come
+    from :func:`corrected_registers` instead.
     """
-    pairs = active_registers(inputs.info, inputs.activity, period)
-    regs = register_channels(pairs)
+    if corrected:
+        regs = corrected_registers(inputs.info, inputs.activity, period)
+    else:
+        regs = register_channels(active_registers(inputs.info, inputs.activity, period))
     region = region_normal_form(F.col("region")) if normal_regions else F.col("region")
     return regs.select("kkt_number", region.alias("region"), "channel")
 
@@ -140,8 +154,9 @@ def build_report(inputs: Inputs, spec: ReportSpec) -> DataFrame:
         grain = ["kkt_number", *(["receipt_date"] if spec.by_date else [])]
         partial = brand_partials(lines, inputs.products, grain, small)
         if spec.categories is not None:
-            partial = partial.join(registers_in_categories(inputs.categories, list(spec.categories)), "kkt_number", "left_semi")
-        joined = partial.join(report_registers(inputs, spec.period, spec.normal_regions), "kkt_number", "inner")
+            partial = partial.join(category_registers(inputs, spec), "kkt_number", "left_semi")
+        regs = report_registers(inputs, spec.period, spec.normal_regions, spec.corrected)
+        joined = partial.join(regs, "kkt_number", "inner")
         totals = joined.groupBy(*keys).agg(rounded_from_partials(F.col("total_sum")).alias("total_sum"))
     else:
         partial = brand_partials(report_lines(inputs, spec), inputs.products, keys[:-1], small)

@@ -127,6 +127,16 @@ def report_region_normalised(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_report(spark, data_dir, _aug(by_region=True, normal_regions=True))
 
 
+def report_region_channel_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Region and channel report for August 2019, FMCG registers, with corrected register rules.
+
+    A register counts as FMCG only if its current category is FMCG, several activity
+    intervals never multiply its lines, and its owner is a chain with at least 3 distinct
+    shops among its active registers.
+    """
+    return run_report(spark, data_dir, _aug(categories=FMCG, by_region=True, by_channel=True, corrected=True))
+
+
 def report_brand_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Brand sales and share, August 2019, counting each repeatedly delivered line once.
 

@@ -121,3 +121,28 @@ DEDUPLICATED_LINES_CTE = """deduplicated AS (
   FROM receipt_lines GROUP BY kkt_number, fiscal_doc_number, receipt_date, product_name_hash, total_sum
 )"""
 REPORT_BRAND_DEDUPLICATED_SQL = report_sql(["brand"], *_AUG, None, lines="deduplicated", ctes=(DEDUPLICATED_LINES_CTE,))
+
+REPORT_REGION_CHANNEL_CORRECTED_SQL = """WITH active AS (
+  SELECT DISTINCT i.kkt_number, i.org_inn, i.shop_id, i.region FROM kkt_info i
+  WHERE EXISTS (SELECT 1 FROM kkt_activity a WHERE a.kkt_number = i.kkt_number
+                AND a.receipt_date_max >= DATE '2019-08-01' AND a.receipt_date_min <= DATE '2019-08-31')
+), shops AS (SELECT org_inn, COUNT(DISTINCT shop_id) AS shops FROM active GROUP BY org_inn),
+registers AS (
+  SELECT DISTINCT a.kkt_number, a.region, CASE WHEN s.shops >= 3 THEN 'chain' ELSE 'nonchain' END AS channel
+  FROM active a JOIN shops s ON a.org_inn IS NOT DISTINCT FROM s.org_inn
+), top AS (SELECT kkt_number, MAX(version) AS version FROM kkt_categories GROUP BY kkt_number),
+current_category AS (
+  SELECT t.kkt_number, MIN(c.category) AS category
+  FROM top t JOIN kkt_categories c ON c.kkt_number = t.kkt_number AND c.version = t.version GROUP BY t.kkt_number
+), totals AS (
+  SELECT r.region, r.channel, p.brand, ROUND(SUM(s.total_sum), 2) AS total_sum
+  FROM receipt_lines s JOIN product_brands p ON s.product_name_hash = p.product_name_hash
+  JOIN registers r ON s.kkt_number = r.kkt_number
+  WHERE s.receipt_date BETWEEN DATE '2019-08-01' AND DATE '2019-08-31'
+    AND s.kkt_number IN (SELECT kkt_number FROM current_category WHERE category IN ('FMCG'))
+  GROUP BY r.region, r.channel, p.brand
+)
+SELECT region, channel, brand, CAST(total_sum AS DECIMAL(29,2)) AS total_sum,
+       CAST(ROUND(CAST(total_sum / NULLIF(SUM(total_sum) OVER (PARTITION BY region, channel), 0) AS DECIMAL(38,9)), 2)
+            AS DECIMAL(32,2)) AS total_sum_pct
+FROM totals"""
