@@ -259,3 +259,14 @@ def test_corrected_rules_on_the_edge_fixture(spark):
     assert got[("North", "chain", "alpha")] == dec("10.00")
     fmcg = ReportSpec(Period.of(*WEEK), ("FMCG",), False, True, False, corrected=True)
     assert rows(build_report(edge_inputs(spark), fmcg)) == [("North", "alpha", dec("20.00"), dec("0.22")), ("North", "beta", dec("70.00"), dec("0.78"))]
+
+
+def test_empty_multi_key_report_writes_a_header_only_file(spark, scratch):
+    import glob
+
+    from tillshare.plans.report import generate_report
+
+    report, location = generate_report(edge_inputs(spark), scratch, "2019-08-11", "2019-08-05", receipt_date=True, region=True)
+    assert report.count() == 0
+    texts = [open(p, encoding="utf-8").read() for p in glob.glob(f"{location}/part-*")]
+    assert texts and all(t == "receipt_date,region,brand,total_sum,total_sum_pct\n" for t in texts)
