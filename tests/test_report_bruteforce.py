@@ -37,11 +37,32 @@ def q2(x: Decimal) -> Decimal:
 def brute(lines, products, cats, infos, acts, spec):
     sold = [l for l in lines if PERIOD.first <= l[1] <= PERIOD.last]
     if spec.categories is not None:
-        ok = {k for k, c, _ in cats if c in spec.categories}
+        if spec.corrected:
+            top = {}
+            for k, _, v in cats:
+                top[k] = max(top.get(k, v), v)
+            current = {}
+            for k, c, v in cats:
+                if v == top[k] and c is not None:
+                    current[k] = c if k not in current or current[k] is None else min(current[k], c)
+                current.setdefault(k, None)
+            ok = {k for k, c in current.items() if c in spec.categories}
+        else:
+            ok = {k for k, c, _ in cats if c in spec.categories}
         sold = [l for l in sold if l[0] in ok]
     branded = [(k, d, b, a) for k, d, h, a in sold for ph, b in products if ph == h]
     rows = [{"receipt_date": d, "brand": b, "amount": a, "kkt": k} for k, d, b, a in branded]
-    if spec.needs_registers:
+    if spec.needs_registers and spec.corrected:
+        active_keys = {a[0] for a in acts if a[2] is not None and a[2] >= PERIOD.first and a[1] <= PERIOD.last}
+        active = {i for i in infos if i[0] in active_keys}
+        shops = {}
+        for i in active:
+            shops.setdefault(i[1], set())
+            if i[2] is not None:
+                shops[i[1]].add(i[2])
+        regs = {(i[0], i[3], "chain" if len(shops[i[1]]) >= 3 else "nonchain") for i in active}
+        rows = [dict(r, region=reg, channel=ch) for r in rows for k, reg, ch in regs if k == r["kkt"]]
+    elif spec.needs_registers:
         pairs = [(i, a) for i in infos for a in acts if i[0] == a[0] and a[2] is not None and a[2] >= PERIOD.first and a[1] <= PERIOD.last]
         sums = {}
         for i, _ in pairs:
@@ -77,7 +98,7 @@ def brute(lines, products, cats, infos, acts, spec):
     return sorted(out, key=repr)
 
 
-@settings(max_examples=30, deadline=None)
+@settings(max_examples=40, deadline=None)
 @given(
     st.lists(line, min_size=10, max_size=30),
     st.lists(product, min_size=2, max_size=6),
@@ -85,10 +106,10 @@ def brute(lines, products, cats, infos, acts, spec):
     st.lists(info, min_size=2, max_size=8),
     st.lists(activity, min_size=2, max_size=8),
     st.sampled_from([None, ("FMCG",), ("FMCG", "HoReCa"), ()]),
-    st.booleans(), st.booleans(), st.booleans(),
+    st.booleans(), st.booleans(), st.booleans(), st.booleans(),
 )
-def test_report_equals_the_rules_computed_directly(spark, lines, products, cats, infos, acts, categories, d, r, c):
-    spec = ReportSpec(PERIOD, categories, d, r, c)
+def test_report_equals_the_rules_computed_directly(spark, lines, products, cats, infos, acts, categories, d, r, c, corrected):
+    spec = ReportSpec(PERIOD, categories, d, r, c, corrected=corrected)
     inputs = Inputs(
         spark,
         receipt_lines=spark.createDataFrame([(k, 1, dd, h, a, TS) for k, dd, h, a in lines], schemas.SCHEMAS[schemas.RECEIPT_LINES]),
