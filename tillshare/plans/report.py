@@ -103,7 +103,12 @@ class ReportSpec:
     def name(self) -> str:
         parts = [k for k in self.keys if k != "brand"]
         base = "report_" + ("_".join("date" if k == "receipt_date" else k for k in parts) or "brand")
-        return base + ("_category" if self.categories is not None else "") + ("_corrected" if self.corrected else "")
+        suffixes = [
+            "_category" if self.categories is not None else "",
+            "_corrected" if self.corrected else "",
+            "_normalised" if self.normal_regions else "",
+        ]
+        return base + "".join(suffixes)
 
 
 def category_registers(inputs: Inputs, spec: ReportSpec) -> DataFrame:
