@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillshare.functions.categories import split_categories
 from tillshare.functions.columns import is_valid_hash, region_normal_form
 from tillshare.functions.dates import Period, parse_day
-from tillshare.sources.jdbc import date_range_predicates
+from tillshare.sources.jdbc import date_range_predicates, digit_boundaries, key_range_predicates
 
 
 @pytest.mark.parametrize(
@@ -61,3 +61,15 @@ def test_hash_and_region_expressions(spark):
 def test_date_literals_follow_the_database_syntax():
     text_dates = date_range_predicates("d", dt.date(2019, 1, 1), dt.date(2019, 1, 4), 2, lambda d: f"'{d.isoformat()}'")
     assert text_dates == ["d < '2019-01-03'", "d >= '2019-01-03'", "d IS NULL"]
+
+
+def test_key_ranges_cover_every_key_once(spark):
+    clauses = key_range_predicates("k", digit_boundaries(16))
+    assert clauses[-1] == "k IS NULL"
+    # Made-up register numbers, including ones outside the digit ranges and a NULL.
+    keys = spark.createDataFrame([("0000000000000001",), ("0999",), ("1",), ("5",), ("9999",), ("abc",), ("",), (None,)], "k string")
+    keys.createOrReplaceTempView("keys")
+    counts = [spark.sql(f"SELECT COUNT(*) FROM keys WHERE {c}").first()[0] for c in clauses]
+    assert sum(counts) == keys.count()
+    for c in clauses[:-1]:
+        assert spark.sql(f"SELECT COUNT(*) FROM keys WHERE ({c}) AND k IS NULL").first()[0] == 0

@@ -50,6 +50,36 @@ def date_range_predicates(
     return clauses
 
 
+def key_range_predicates(column: str, boundaries: list[str]) -> list[str]:
+    """WHERE clauses splitting a text key into ranges at sorted ``boundaries``, plus NULLs.
+
+    Comparisons are plain string comparisons, so any database can evaluate them, and every
+    row falls in exactly one clause whatever its value.
+    """
+    if sorted(set(boundaries)) != list(boundaries):
+        raise ValueError("boundaries must be sorted and distinct")
+    quoted = ["'" + b.replace("'", "''") + "'" for b in boundaries]
+    clauses = []
+    lower = None
+    for upper in [*quoted, None]:
+        conds = []
+        if lower is not None:
+            conds.append(f"{column} >= {lower}")
+        if upper is not None:
+            conds.append(f"{column} < {upper}")
+        clauses.append(" AND ".join(conds) if conds else "1 = 1")
+        lower = upper
+    clauses.append(f"{column} IS NULL")
+    return clauses
+
+
+def digit_boundaries(parts: int) -> list[str]:
+    """About ``parts`` boundaries for keys made of decimal digits (register numbers)."""
+    width = 1 if parts <= 10 else 2 if parts <= 100 else 3
+    step = max(1, (10**width) // max(parts, 1))
+    return [str(i).zfill(width) for i in range(step, 10**width, step)]
+
+
 def scan_jdbc(
     spark: SparkSession,
     url: str,
@@ -82,16 +112,30 @@ def scan_jdbc_sales(
     return scan_jdbc(spark, url, table, properties, predicates=preds)
 
 
-def scan_jdbc_categories(spark: SparkSession, url: str, properties: Mapping[str, str] | None = None) -> DataFrame:
-    return scan_jdbc(spark, url, schemas.KKT_CATEGORIES, properties)
+def _scan_by_register(spark: SparkSession, url: str, table: str, properties, parts: int) -> DataFrame:
+    preds = key_range_predicates("kkt_number", digit_boundaries(parts)) if parts > 1 else None
+    return scan_jdbc(spark, url, table, properties, predicates=preds)
+
+
+def scan_jdbc_categories(
+    spark: SparkSession, url: str, properties: Mapping[str, str] | None = None, parts: int = 16
+) -> DataFrame:
+    """Register categories, read in about ``parts`` ranges of ``kkt_number`` plus NULLs."""
+    return _scan_by_register(spark, url, schemas.KKT_CATEGORIES, properties, parts)
 
 
-def scan_jdbc_registers(spark: SparkSession, url: str, properties: Mapping[str, str] | None = None) -> DataFrame:
-    return scan_jdbc(spark, url, schemas.KKT_INFO, properties)
+def scan_jdbc_registers(
+    spark: SparkSession, url: str, properties: Mapping[str, str] | None = None, parts: int = 16
+) -> DataFrame:
+    """The register dimension, read in about ``parts`` ranges of ``kkt_number`` plus NULLs."""
+    return _scan_by_register(spark, url, schemas.KKT_INFO, properties, parts)
 
 
-def scan_jdbc_activity(spark: SparkSession, url: str, properties: Mapping[str, str] | None = None) -> DataFrame:
-    return scan_jdbc(spark, url, schemas.KKT_ACTIVITY, properties)
+def scan_jdbc_activity(
+    spark: SparkSession, url: str, properties: Mapping[str, str] | None = None, parts: int = 16
+) -> DataFrame:
+    """Register activity intervals, read in about ``parts`` ranges of ``kkt_number`` plus NULLs."""
+    return _scan_by_register(spark, url, schemas.KKT_ACTIVITY, properties, parts)
 
 
 def _row_count(spark: SparkSession, url: str, table: str, properties: Mapping[str, str]) -> int:
