@@ -73,11 +73,32 @@ def key_range_predicates(column: str, boundaries: list[str]) -> list[str]:
     return clauses
 
 
+DIGITS = "0123456789"
+HEX_DIGITS = "0123456789abcdef"
+
+
+def prefix_boundaries(parts: int, alphabet: str = DIGITS) -> list[str]:
+    """About ``parts`` sorted boundaries for keys written in ``alphabet`` (register numbers
+    in decimal digits, product hashes in lower-case hex)."""
+    base = len(alphabet)
+    width = 1
+    while base**width < parts:
+        width += 1
+    step = max(1, base**width // max(parts, 1))
+
+    def spell(i: int) -> str:
+        out = ""
+        for _ in range(width):
+            i, d = divmod(i, base)
+            out = alphabet[d] + out
+        return out
+
+    return [spell(i) for i in range(step, base**width, step)]
+
+
 def digit_boundaries(parts: int) -> list[str]:
     """About ``parts`` boundaries for keys made of decimal digits (register numbers)."""
-    width = 1 if parts <= 10 else 2 if parts <= 100 else 3
-    step = max(1, (10**width) // max(parts, 1))
-    return [str(i).zfill(width) for i in range(step, 10**width, step)]
+    return prefix_boundaries(parts, DIGITS)
 
 
 def scan_jdbc(
@@ -222,7 +243,13 @@ def snapshot_database(
     """Copy the five database tables to Parquet, receipt lines split by sale day."""
     tables = {
         schemas.RECEIPT_LINES: scan_jdbc_sales(spark, url, first, last, parts, properties),
-        schemas.PRODUCT_BRANDS: scan_jdbc(spark, url, schemas.PRODUCT_BRANDS, properties),
+        schemas.PRODUCT_BRANDS: scan_jdbc(
+            spark,
+            url,
+            schemas.PRODUCT_BRANDS,
+            properties,
+            predicates=key_range_predicates("product_name_hash", prefix_boundaries(16, HEX_DIGITS)),
+        ),
         schemas.KKT_CATEGORIES: scan_jdbc_categories(spark, url, properties),
         schemas.KKT_INFO: scan_jdbc_registers(spark, url, properties),
         schemas.KKT_ACTIVITY: scan_jdbc_activity(spark, url, properties),
