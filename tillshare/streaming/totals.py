@@ -39,15 +39,20 @@ def daily_totals(branded: DataFrame) -> DataFrame:
     )
 
 
+AVAILABLE_NOW = {"availableNow": True}
+
+
 def start_daily_brand_totals(
-    spark: SparkSession, source: str, products: DataFrame, table: str, checkpoint: str
+    spark: SparkSession, source: str, products: DataFrame, table: str, checkpoint: str, trigger: dict | None = None
 ):
     """Start the query keeping ``table`` equal to the daily brand totals of all lines seen.
 
     No watermark: a line counts however late it arrives.  Each micro-batch emits the full
     current totals of the days and brands it touched (update mode), and they replace the
     table's rows of those keys, rewriting only the touched months; replaying a batch writes
-    the same values again.
+    the same values again.  ``trigger`` is passed to ``writeStream.trigger`` (for example
+    ``{"processingTime": "1 minute"}`` to run continuously); by default the query processes
+    the files available now and stops.
     """
     totals = daily_totals(branded_stream(receipt_line_stream(spark, source), products))
 
@@ -58,7 +63,7 @@ def start_daily_brand_totals(
         totals.writeStream.outputMode("update")
         .foreachBatch(write)
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
+        .trigger(**(trigger or AVAILABLE_NOW))
         .start()
     )
 
@@ -112,7 +117,13 @@ def _close_days(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
 
 
 def start_closing_totals(
-    spark: SparkSession, source: str, products: DataFrame, closed_table: str, late_table: str, checkpoints: str
+    spark: SparkSession,
+    source: str,
+    products: DataFrame,
+    closed_table: str,
+    late_table: str,
+    checkpoints: str,
+    trigger: dict | None = None,
 ):
     """Start the two queries of closing daily totals: late lines, and closed (day, brand) totals.
 
@@ -121,7 +132,8 @@ def start_closing_totals(
     group is emitted once, into ``closed_table``, when the arrival-time watermark passes
     the day's close.  Both sinks are Parquet file sinks, which commit each batch exactly
     once.  Lines must arrive in ``received_at`` order, give or take ``LATENESS_SLACK``:
-    Spark drops lines older than the watermark from the stateful aggregation.
+    Spark drops lines older than the watermark from the stateful aggregation.  ``trigger``
+    is as for :func:`start_daily_brand_totals`.
     """
     lines = receipt_line_stream(spark, source)
     late = lines.where(late_flag()).select(*schemas.LINE_COLUMNS)
@@ -129,7 +141,7 @@ def start_closing_totals(
         late.writeStream.format("parquet")
         .option("path", late_table)
         .option("checkpointLocation", f"{checkpoints}/late")
-        .trigger(availableNow=True)
+        .trigger(**(trigger or AVAILABLE_NOW))
         .start()
     )
     # The watermark is taken before late lines are split off, so every arrival advances it.
@@ -144,7 +156,7 @@ def start_closing_totals(
         .outputMode("append")
         .option("path", closed_table)
         .option("checkpointLocation", f"{checkpoints}/closed")
-        .trigger(availableNow=True)
+        .trigger(**(trigger or AVAILABLE_NOW))
         .start()
     )
     return q_late, q_closed
