@@ -127,3 +127,16 @@ def test_upsert_rewrites_only_the_partitions_it_touches(spark, scratch):
     assert len(changed) == 1 and len(before) > 1
     got = {r.k: r.v for r in read_upserted(spark, path, ["k", "v"]).collect()}
     assert got["k3"] == 300 and len(got) == 40
+
+
+def test_every_line_lies_within_its_derived_activity(spark, odd):
+    from tillshare.operators.registers import derive_register_activity
+
+    lines = read_table(spark, odd, schemas.RECEIPT_LINES).where(F.col("kkt_number").isNotNull())
+    activity = derive_register_activity(lines)
+    joined = lines.join(activity, "kkt_number", "left")
+    outside = joined.where(
+        F.col("receipt_date_min").isNull() | (F.col("receipt_date") < F.col("receipt_date_min")) | (F.col("receipt_date") > F.col("receipt_date_max"))
+    )
+    assert outside.count() == 0
+    assert activity.agg(F.sum("lines")).first()[0] == lines.count()
