@@ -140,3 +140,15 @@ def test_every_line_lies_within_its_derived_activity(spark, odd):
     )
     assert outside.count() == 0
     assert activity.agg(F.sum("lines")).first()[0] == lines.count()
+
+
+def test_category_laws(spark, odd):
+    from tillshare.operators.registers import category_in_list, current_register_category, latest_matching_category
+
+    cats = read_table(spark, odd, schemas.KKT_CATEGORIES)
+    once = current_register_category(cats)
+    twice = current_register_category(cats.unionAll(cats))
+    assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
+    latest = {r.kkt_number for r in latest_matching_category(cats, ["FMCG"]).collect()}
+    matching = {r.kkt_number for r in category_in_list(cats, ["FMCG"]).select("kkt_number").distinct().collect()}
+    assert latest == matching
