@@ -68,3 +68,9 @@ def test_clustered_snapshot_writes_few_files_per_day(spark, sf001, scratch):
     per_day = [len([f for f in os.listdir(d) if f.endswith(".parquet")]) for d in folders]
     assert per_day and max(per_day) <= 2
     assert read_snapshot_lines(spark, scratch).exceptAll(lines).count() == 0
+
+
+def test_small_product_list_is_broadcast_to_the_lines(spark, sf001):
+    text = plan(build_report(Inputs(spark, sf001), ReportSpec(AUGUST_2019, by_date=True)))
+    assert "BroadcastHashJoin" in text and "BroadcastExchange" in text
+    assert "SortMergeJoin" not in text
