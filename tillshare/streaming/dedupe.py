@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillshare import schemas
 from tillshare.operators.quality import dedupe_receipt_lines
 from tillshare.sources.upsert import read_keyed_table, touched_partitions
-from tillshare.streaming.source import receipt_line_stream, run_available
+from tillshare.streaming.source import AVAILABLE_NOW, receipt_line_stream, run_available
 
 MONTH = "receipt_month"
 
@@ -40,15 +40,18 @@ def first_arrival_writer(clean: str):
     return write
 
 
-def dedupe_stream(spark: SparkSession, source: str, root: str) -> DataFrame:
-    """Run the dedupe query over the files available now and return the clean table."""
-    clean = f"{root}/clean_lines"
-    q = (
+def start_dedupe(spark: SparkSession, source: str, root: str, trigger: dict | None = None):
+    """Start the dedupe query appending first arrivals to ``<root>/clean_lines``."""
+    return (
         receipt_line_stream(spark, source)
-        .writeStream.foreachBatch(first_arrival_writer(clean))
+        .writeStream.foreachBatch(first_arrival_writer(f"{root}/clean_lines"))
         .option("checkpointLocation", f"{root}/_checkpoints/dedupe")
-        .trigger(availableNow=True)
+        .trigger(**(trigger or AVAILABLE_NOW))
         .start()
     )
-    run_available(q)
-    return spark.read.parquet(clean).select(*schemas.LINE_COLUMNS)
+
+
+def dedupe_stream(spark: SparkSession, source: str, root: str) -> DataFrame:
+    """Run the dedupe query over the files available now and return the clean table."""
+    run_available(start_dedupe(spark, source, root))
+    return spark.read.parquet(f"{root}/clean_lines").select(*schemas.LINE_COLUMNS)

@@ -9,7 +9,7 @@ from tillshare.functions.dates import Period
 from tillshare.operators.metrics import with_share
 from tillshare.operators.sales import sales_in_period
 from tillshare.sources.upsert import add_into, read_keyed_table
-from tillshare.streaming.source import receipt_line_stream, run_available
+from tillshare.streaming.source import AVAILABLE_NOW, receipt_line_stream, run_available
 from tillshare.streaming.totals import MONTH, TOTAL_KEYS, branded_stream, daily_totals, month_of_day
 
 KEYS = ["receipt_date", "brand"]
@@ -55,6 +55,19 @@ def refresh_writer(products: DataFrame, period: Period, root: str):
     return write
 
 
+def start_refresh(
+    spark: SparkSession, source: str, products: DataFrame, period: Period, root: str, trigger: dict | None = None
+):
+    """Start the query keeping ``<root>/report`` current; see :func:`refresh_writer`."""
+    return (
+        receipt_line_stream(spark, source)
+        .writeStream.foreachBatch(refresh_writer(products, period, root))
+        .option("checkpointLocation", f"{root}/_checkpoints/refresh")
+        .trigger(**(trigger or AVAILABLE_NOW))
+        .start()
+    )
+
+
 def refresh_day_report(spark: SparkSession, source: str, products: DataFrame, period: Period, root: str) -> DataFrame:
     """Process the lines not yet seen and return the refreshed day-by-brand report.
 
@@ -63,13 +76,6 @@ def refresh_day_report(spark: SparkSession, source: str, products: DataFrame, pe
     brand) are added into a table once per batch (a replay adds nothing), and the rounded
     report with shares within the day is rewritten whenever totals change.
     """
-    q = (
-        receipt_line_stream(spark, source)
-        .writeStream.foreachBatch(refresh_writer(products, period, root))
-        .option("checkpointLocation", f"{root}/_checkpoints/refresh")
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_available(q)
+    run_available(start_refresh(spark, source, products, period, root))
     report = read_keyed_table(spark, f"{root}/report")
     return report if report is not None else spark.createDataFrame([], REPORT_SCHEMA)

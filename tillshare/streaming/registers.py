@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillshare.functions.columns import day_start_micros
 from tillshare.operators.registers import derive_register_activity
 from tillshare.sources.upsert import read_upserted, upsert
-from tillshare.streaming.source import receipt_line_stream, run_available
+from tillshare.streaming.source import AVAILABLE_NOW, receipt_line_stream, run_available
 
 ACTIVITY_COLUMNS = ["kkt_number", "receipt_date_min", "receipt_date_max", "lines"]
 DELAY_COLUMNS = ["receipt_date", "on_time", "late_1_3", "late_4_plus", "max_delay_days"]
@@ -21,24 +21,28 @@ def _upserting(table: str, keys: list[str]):
     return write
 
 
-def register_activity(spark: SparkSession, source: str, root: str) -> DataFrame:
-    """Keep each register's first and last sale day and line count; upsert changed registers.
+def start_register_activity(spark: SparkSession, source: str, root: str, trigger: dict | None = None):
+    """Start the query keeping each register's first and last sale day and line count.
 
     The aggregation is exact and order-independent, so the table equals the activity
     derived from all lines however they arrive.  Rows are hash-bucketed by register so an
-    upsert rewrites only the buckets of registers seen in the batch.
+    upsert rewrites only the buckets of registers seen in the batch.  ``trigger`` is passed
+    to ``writeStream.trigger``; by default the files available now are processed.
     """
-    table = f"{root}/register_activity"
     activity = derive_register_activity(receipt_line_stream(spark, source))
-    q = (
+    return (
         activity.writeStream.outputMode("update")
-        .foreachBatch(_upserting(table, ["kkt_number"]))
+        .foreachBatch(_upserting(f"{root}/register_activity", ["kkt_number"]))
         .option("checkpointLocation", f"{root}/_checkpoints/activity")
-        .trigger(availableNow=True)
+        .trigger(**(trigger or AVAILABLE_NOW))
         .start()
     )
-    run_available(q)
-    return read_upserted(spark, table, ACTIVITY_COLUMNS)
+
+
+def register_activity(spark: SparkSession, source: str, root: str) -> DataFrame:
+    """Run the activity query over the files available now and return its table."""
+    run_available(start_register_activity(spark, source, root))
+    return read_upserted(spark, f"{root}/register_activity", ACTIVITY_COLUMNS)
 
 
 def delay_days() -> F.Column:
@@ -59,16 +63,19 @@ def delivery_delays(lines: DataFrame) -> DataFrame:
     )
 
 
-def late_arrivals(spark: SparkSession, source: str, root: str) -> DataFrame:
-    """Run the delivery-delay monitor over the files available now and return its table."""
-    table = f"{root}/delivery_delays"
-    q = (
+def start_late_arrivals(spark: SparkSession, source: str, root: str, trigger: dict | None = None):
+    """Start the delivery-delay monitor, upserting per-day counts into ``<root>/delivery_delays``."""
+    return (
         delivery_delays(receipt_line_stream(spark, source))
         .writeStream.outputMode("update")
-        .foreachBatch(_upserting(table, ["receipt_date"]))
+        .foreachBatch(_upserting(f"{root}/delivery_delays", ["receipt_date"]))
         .option("checkpointLocation", f"{root}/_checkpoints/delays")
-        .trigger(availableNow=True)
+        .trigger(**(trigger or AVAILABLE_NOW))
         .start()
     )
-    run_available(q)
-    return read_upserted(spark, table, DELAY_COLUMNS)
+
+
+def late_arrivals(spark: SparkSession, source: str, root: str) -> DataFrame:
+    """Run the delivery-delay monitor over the files available now and return its table."""
+    run_available(start_late_arrivals(spark, source, root))
+    return read_upserted(spark, f"{root}/delivery_delays", DELAY_COLUMNS)

@@ -7,6 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillshare import schemas
 
+# Default trigger: process the files available now, then stop.
+AVAILABLE_NOW = {"availableNow": True}
+
 
 def receipt_line_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the receipt-line files under ``source`` (a folder or glob), oldest first."""

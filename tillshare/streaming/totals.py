@@ -14,7 +14,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from tillshare import schemas
 from tillshare.functions.columns import day_start_micros
 from tillshare.sources.upsert import read_upserted, upsert
-from tillshare.streaming.source import receipt_line_stream, run_available
+from tillshare.streaming.source import AVAILABLE_NOW, receipt_line_stream, run_available
 
 TOTAL_COLUMNS = ["receipt_date", "brand", "lines", "total_sum"]
 TOTAL_KEYS = ["receipt_date", "brand"]
@@ -39,9 +39,6 @@ def daily_totals(branded: DataFrame) -> DataFrame:
     )
 
 
-AVAILABLE_NOW = {"availableNow": True}
-
-
 def start_daily_brand_totals(
     spark: SparkSession, source: str, products: DataFrame, table: str, checkpoint: str, trigger: dict | None = None
 ):
