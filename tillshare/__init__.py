@@ -12,6 +12,7 @@ planned (and re-planned by adaptive execution) by Spark itself.
 """
 
 from tillshare.functions.dates import Period
-from tillshare.plans.report import ReportSpec, build_report
+from tillshare.plans.report import ReportSpec, build_report, generate_report
+from tillshare.sources.tables import Inputs
 
-__all__ = ["Period", "ReportSpec", "build_report"]
+__all__ = ["Inputs", "Period", "ReportSpec", "build_report", "generate_report"]
