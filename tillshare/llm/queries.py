@@ -7,8 +7,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillshare.llm.embeddings import embedding_duplicates
+from tillshare.llm.licenses import scan_licenses
 from tillshare.llm.mixing import mixed_spans, words_taken
 from tillshare.llm.packing import pack_documents
+from tillshare.llm.sharding import shard_documents
 from tillshare.llm.simhash import near_duplicates
 from tillshare.llm.toxicity import ToxicityModel, train_toxicity
 
@@ -57,3 +60,28 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = corpus_table(spark, data_dir, "documents")
     scored = documents.select("doc_id", held_out().alias("held_out"), toxicity_model(spark, data_dir).score(F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document names: by exact phrases, and by notices that may be reworded."""
+    found = scan_licenses(corpus_table(spark, data_dir, "documents"))
+    exact = F.filter("spans", lambda s: s["exact"])
+    begins = F.transform(exact, lambda s: s["begin"])
+
+    def labels(spans: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(spans, lambda s: s["label"]))), ",")
+
+    best = F.coalesce(F.array_max(F.transform("spans", lambda s: s["score"])), F.lit(0.0))
+    return found.select("doc_id", "n_words", F.size(exact).cast("long").alias("n_base"), F.array_min(begins).alias("first_word"), F.array_max(begins).alias("last_word"), labels(exact).alias("base_labels"), labels(F.col("spans")).alias("labels"), best.alias("score"))
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and near-duplicate group of every embedding: equal label and a cosine of 0.98 or more."""
+    return embedding_duplicates(corpus_table(spark, data_dir, "embeddings"), least=0.98)
+
+
+def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents in 40 shards of nearly equal bytes, with a checksum of each text."""
+    sharded = shard_documents(corpus_table(spark, data_dir, "documents"), shards=40)
+    checksum = F.crc32(F.coalesce(F.col("text"), F.lit("")).cast("binary")).alias("text_crc32")
+    return sharded.select("doc_id", "size", checksum, F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
