@@ -8,6 +8,7 @@ import numpy as np
 import pandas as pd
 import xxhash
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 SAMPLES = 64
 # Random draws that terms share; two terms get the same one for a sample once in so many pairs.
@@ -67,13 +68,13 @@ def signature(text: str | None) -> bytes:
     return (mixed >> np.uint64(48)).astype("<u2").tobytes()
 
 
-@F.pandas_udf("binary")
+@F.pandas_udf(T.BinaryType())
 def fingerprint(texts: pd.Series) -> pd.Series:
     """The signature of each text; NULL counts as empty."""
     return pd.Series([signature(t) for t in texts])
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(T.DoubleType())
 def likeness(left: pd.Series, right: pd.Series) -> pd.Series:
     """The share of samples, 0 to 1, on which two fingerprints agree; 0 if one is NULL."""
     return pd.Series([0.0 if a is None or b is None else float((np.frombuffer(a, "<u2") == np.frombuffer(b, "<u2")).mean()) for a, b in zip(left, right)], dtype="float64")

@@ -14,6 +14,8 @@ from tillshare.llm.packing import pack_documents
 from tillshare.llm.sharding import shard_documents
 from tillshare.llm.simhash import near_duplicates
 from tillshare.llm.toxicity import ToxicityModel, train_toxicity
+from tillshare.llm.warc import read_records, write_archives
+from tillshare.session import work_path
 
 
 def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -85,3 +87,9 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     sharded = shard_documents(corpus_table(spark, data_dir, "documents"), shards=40)
     checksum = F.crc32(F.coalesce(F.col("text"), F.lit("")).cast("binary")).alias("text_crc32")
     return sharded.select("doc_id", "size", checksum, F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page written to WARC archives in the shared folder and read back from them."""
+    index = write_archives(corpus_table(spark, data_dir, "pages"), work_path(spark, "warc"))
+    return read_records(index).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
