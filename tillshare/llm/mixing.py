@@ -103,7 +103,8 @@ def mixed_spans(documents: DataFrame, mix: Mix = Mix(), id_col: str = "doc_id",
     finish = F.col("start") + F.col("size")
     touched = F.sequence(F.floor(F.col("start") / F.col("length")), F.floor((finish - 1) / F.col("length")))
     parts = placed.withColumn("block", F.explode_outer(F.when(F.col("size") > 0, touched)))
-    parts = parts.join(block_slots(sources, mix), ["rank", "block"], "left")
+    # Slots come from a few source rows but grow with the documents: they must not be broadcast.
+    parts = parts.join(block_slots(sources, mix).hint("merge"), ["rank", "block"], "left")
     begin = F.greatest(F.col("start"), F.col("block") * F.col("length"))
     end = F.least(finish, F.col("block") * F.col("length") + F.col("words"))
     taken = F.when(F.col("words").isNotNull() & (end > begin), F.struct("shard", "pass", (begin - F.col("start")).alias("begin"), (end - F.col("start")).alias("end")))
