@@ -61,16 +61,18 @@ def word_values(codes: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return np.add.reduceat(total, starts)[: len(starts)] / np.sqrt(np.maximum(np.add.reduceat(norm, starts)[: len(starts)], 1e-9))
 
 
-def word_map(word: str) -> np.ndarray:
-    """A word in the space of subsequences, at unit length by the same norm as ``word_values``."""
-    codes = letter_codes(word).astype(np.int64)
-    mapped, norm = np.zeros(_LETTERS**3, np.float32), 0.0
+def word_map(word: str) -> dict[int, float]:
+    """A word's subsequences and their values, at unit length by the same norm as ``word_values``."""
+    codes = letter_codes(word).tolist()
+    mapped: dict[int, float] = {}
+    norm = 0.0
     for i in range(len(codes)):
         for a, b in _STEPS:
-            if i + b < len(codes) and codes[i + 1 : i + b].all():
-                mapped[(codes[i] * _LETTERS + codes[i + a]) * _LETTERS + codes[i + b]] += _DECAY**b
+            if i + b < len(codes) and all(codes[i + 1 : i + b]):
+                code = (codes[i] * _LETTERS + codes[i + a]) * _LETTERS + codes[i + b]
+                mapped[code] = mapped.get(code, 0.0) + _DECAY**b
                 norm += _DECAY ** (2 * b)
-    return mapped / max(norm, 1e-9) ** 0.5
+    return {code: value / norm**0.5 for code, value in mapped.items()}
 
 
 def _support_vector_machine(x: np.ndarray, y: np.ndarray, cost: np.ndarray) -> np.ndarray:
@@ -161,19 +163,26 @@ def train_toxicity(labelled: DataFrame, landmarks: int = 320, words: int = 8_000
     common = {r["word"]: r["good"] for r in harmless.orderBy(F.desc("good"), "word").limit(words // 2).collect()}
     rare = {r["word"]: r["good"] for r in harmless.orderBy(F.xxhash64("word")).limit(words // 2).collect()}
     points = (list(harmful)[: landmarks // 2] + list(common))[:landmarks]
-    maps = np.stack([word_map(p) for p in points])
+    mapped = [word_map(p) for p in points]
+    used = np.array(sorted({code for m in mapped for code in m}))
+    maps = np.array([[m.get(code, 0.0) for code in used.tolist()] for m in mapped], np.float32)
     values, vectors = np.linalg.eigh((maps @ maps.T).astype(float))
     kept = values > 1e-4
     root = vectors[:, kept] / np.sqrt(values[kept])
 
+    def spread(some: np.ndarray) -> np.ndarray:
+        weights = np.zeros(_LETTERS**3, np.float32)
+        weights[used] = some
+        return weights
+
     def fitted(good: dict[str, int]) -> tuple[np.ndarray, float]:
         codes = letter_codes(" ".join([*harmful, *good]))
-        near = np.column_stack([word_values(codes, m) for m in maps]) @ root
+        near = np.column_stack([word_values(codes, spread(m)) for m in maps]) @ root
         y = np.concatenate([np.ones(len(harmful)), -np.ones(len(good))])
         cost = np.sqrt(np.array([*harmful.values(), *good.values()], float))
         cost[y > 0] *= cost[y < 0].sum() / max(1.0, cost[y > 0].sum())
         w = _support_vector_machine(near, y, _COST * cost)
-        return (maps.T @ (root @ w[:-1])).astype(np.float32), float(w[-1])
+        return spread(maps.T @ (root @ w[:-1])), float(w[-1])
 
     good = common | rare
     weights, offset = fitted(good)
