@@ -18,13 +18,13 @@ def test_heavy_hitters_find_every_frequent_value_within_the_bound(spark):
     exact = {}
     for (v,) in rows:
         exact[v] = exact.get(v, 0) + 1
-    got = {r.product_name_hash: r.lines_est for r in estimates.heavy_hitters(df, "product_name_hash", top=50, counters=40).collect()}
+    got = {r.product_name_hash: r.lines_est for r in estimates.heavy_hitters(df, "product_name_hash", top=50, tracked=512).collect()}
     assert len(got) <= 50
     for v, c in exact.items():
         if c > 0.01 * n:
             assert v in got
     for v, est in got.items():
-        assert exact[v] - n / 41 <= est <= exact[v]
+        assert abs(est - exact[v]) <= 0.01 * n
 
 
 def test_distinct_registers_and_quantiles_within_their_bounds(spark, sf01):
@@ -100,13 +100,22 @@ def test_sampled_shares_of_large_brands_are_within_ten_percent(spark, data_root)
         assert abs(est[b] - s) <= 0.1 * s
 
 
-def test_distinct_registers_are_the_same_through_either_product_join(spark, sf01, monkeypatch):
-    import tillshare.operators.sales as sales
-
+def test_distinct_registers_are_the_same_through_either_product_join(spark, sf01):
     lines = read_table(spark, sf01, schemas.RECEIPT_LINES)
     products = read_table(spark, sf01, schemas.PRODUCT_BRANDS)
     small = sorted(tuple(r) for r in estimates.approx_distinct_registers_per_brand(lines, products).collect() if r.brand)
-    monkeypatch.setattr(sales, "BROADCAST_PRODUCT_ROWS", 0)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     large = sorted(tuple(r) for r in estimates.approx_distinct_registers_per_brand(lines, products).collect() if r.brand)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert [b for b, _ in small] == [b for b, _ in large]
     assert all(abs(a - b) <= 0.05 * max(a, b) for (_, a), (_, b) in zip(small, large))
+
+
+def test_brands_named_by_words_with_digits_and_old_brands(spark):
+    # Made-up products and sales.
+    named = spark.createDataFrame([("h1", "7UP 1л", "7UP"), ("h2", "7UP 2л", "7UP"), ("h3", "Кола 1л", "Кола"), ("h4", "Кола 2л", "Кола")], "product_name_hash string, product_name string, brand string")
+    new = spark.createDataFrame([("n1", "7UP 1л")], "product_name_hash string, product_name string")
+    assert models.predict_brands(named, new, "Кола").first().brand_pred == "7UP"
+    series = spark.createDataFrame([("old", dt.date(2019, 1, 5), 10.0), ("new", dt.date(2020, 12, 30), 5.0)], "brand string, receipt_date date, total double")
+    assert models.forecast_daily(series, dt.date(2020, 12, 31)).groupBy("brand").count().where("count = 31").count() == 2

@@ -208,9 +208,7 @@ def test_all_shapes_equal_the_single_reports_on_tables(spark, sf001):
                     assert sorted(part, key=repr) == sorted(single, key=repr), spec.name
 
 
-def test_large_product_lists_take_the_pre_aggregated_join(spark, odd, monkeypatch):
-    import tillshare.operators.sales as sales
-
+def test_reports_are_the_same_through_every_kind_of_join(spark, odd):
     specs = [ReportSpec(Period.month(2019, 8), None, True, False, False), ReportSpec(Period.month(2019, 8), ("FMCG",), True, True, True)]
     import re
 
@@ -219,17 +217,16 @@ def test_large_product_lists_take_the_pre_aggregated_join(spark, odd, monkeypatc
     def plan(df):
         return df._jdf.queryExecution().optimizedPlan().toString()
 
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     small = []
     for s in specs:
         df = build_report(Inputs(spark, odd), s)
-        assert not per_product.search(plan(df))
+        assert bool(per_product.search(plan(df))) != s.needs_registers
         small.append(sorted(rows(df), key=repr))
-    monkeypatch.setattr(sales, "BROADCAST_PRODUCT_ROWS", 0)
-    assert not sales.product_list_is_small(Inputs(spark, odd).products)
-    for s, expected in zip(specs, small):
-        df = build_report(Inputs(spark, odd), s)
-        assert per_product.search(plan(df))
-        assert sorted(rows(df), key=repr) == expected
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    shuffled = [sorted(rows(build_report(Inputs(spark, odd), s)), key=repr) for s in specs]
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert shuffled == small
     every = all_report_shapes(Inputs(spark, odd), Period.month(2019, 8))
     assert every.where(F.col("shape") == "report_date").count() == len(small[0])
 
@@ -270,3 +267,22 @@ def test_empty_multi_key_report_writes_a_header_only_file(spark, scratch):
     assert report.count() == 0
     texts = [open(p, encoding="utf-8").read() for p in glob.glob(f"{location}/part-*")]
     assert texts and all(t == "receipt_date,region,brand,total_sum,total_sum_pct\n" for t in texts)
+
+
+def test_amounts_round_once_after_the_last_sum(spark):
+    # Made-up sales: ten registers, each with less than half a kopeck.
+    from decimal import Decimal
+
+    day = dt.date(2019, 8, 5)
+    keys = [f"r{i}" for i in range(10)]
+    lines = spark.createDataFrame([(k, 1, day, "h", Decimal("0.0049"), None) for k in keys], "kkt_number string, fiscal_doc_number long, receipt_date date, product_name_hash string, total_sum decimal(18,4), received_at timestamp")
+    tables = {
+        "product_brands": spark.createDataFrame([("h", "n", "b")], "product_name_hash string, product_name string, brand string"),
+        "kkt_info": spark.createDataFrame([(k, "o", 1, "North") for k in keys], "kkt_number string, org_inn string, shop_id long, region string"),
+        "kkt_activity": spark.createDataFrame([(k, day, day) for k in keys], "kkt_number string, receipt_date_min date, receipt_date_max date"),
+    }
+    inputs = Inputs(spark, receipt_lines=lines, **tables)
+    for by_region in (False, True):
+        report = build_report(inputs, ReportSpec(Period.month(2019, 8), by_region=by_region))
+        assert report.first().total_sum == Decimal("0.05")
+        assert "shop_id" not in report._jdf.queryExecution().optimizedPlan().toString().split("LogicalRDD")[0]

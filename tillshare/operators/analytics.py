@@ -9,7 +9,7 @@ from pyspark.sql.window import Window
 from tillshare.functions.columns import EXACT_SUM, rounded_from_partials, share
 from tillshare.functions.dates import Period
 from tillshare.operators.registers import current_register_category
-from tillshare.operators.sales import brand_partials, product_list_is_small, sales_in_period
+from tillshare.operators.sales import brand_partials, sales_in_period
 
 
 def _branded(lines: DataFrame, products: DataFrame) -> DataFrame:
@@ -29,7 +29,7 @@ def brand_share_change(lines: DataFrame, products: DataFrame, prev: Period, curr
     both = lines.where(
         day.between(F.lit(prev.first), F.lit(prev.last)) | day.between(F.lit(curr.first), F.lit(curr.last))
     ).withColumn("period", tag)
-    partial = brand_partials(both.select("period", "product_name_hash", "total_sum"), products, ["period"], product_list_is_small(products))
+    partial = brand_partials(both.select("period", "product_name_hash", "total_sum"), products, ["period"])
     totals = partial.select("period", "brand", F.round(F.col("total_sum"), 2).alias("total_sum"))
     shared = totals.withColumn("pct", share(F.col("total_sum"), F.sum("total_sum").over(Window.partitionBy("period"))))
 
@@ -60,11 +60,11 @@ def brand_share_by_category(lines: DataFrame, products: DataFrame, categories: D
     """Brand totals and shares per current register category.
 
     Lines are aggregated to (register, brand) before the register-keyed join (through the
-    size-checked product join of :func:`brand_partials`), and the join
+    product join of :func:`brand_partials`), and the join
     is a left join so registers without category rows (and NULL registers) fall under NULL.
     """
     sold = sales_in_period(lines, period).select("kkt_number", "product_name_hash", "total_sum")
-    partial = brand_partials(sold, products, ["kkt_number"], product_list_is_small(products))
+    partial = brand_partials(sold, products, ["kkt_number"])
     current = current_register_category(categories).select("kkt_number", "category")
     tagged = partial.join(current, "kkt_number", "left")
     totals = tagged.groupBy("category", "brand").agg(rounded_from_partials(F.col("total_sum")).alias("total_sum"))
@@ -77,7 +77,7 @@ def brand_share_by_category(lines: DataFrame, products: DataFrame, categories: D
 def brand_daily_cumulative(lines: DataFrame, products: DataFrame, period: Period) -> DataFrame:
     """Per brand and sale day: the day's exact total and the running total through that day."""
     sold = sales_in_period(lines, period).select("receipt_date", "product_name_hash", "total_sum")
-    partial = brand_partials(sold, products, ["receipt_date"], product_list_is_small(products))
+    partial = brand_partials(sold, products, ["receipt_date"])
     days = partial.select("brand", "receipt_date", F.col("total_sum").alias("day_total"))
     w = Window.partitionBy("brand").orderBy("receipt_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return days.withColumn("cumulative_total", F.sum("day_total").over(w))

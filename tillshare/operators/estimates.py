@@ -2,14 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tillshare.operators.sales import product_list_is_small
 
 
 def approx_distinct_registers(branded: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -25,16 +21,12 @@ def approx_distinct_registers(branded: DataFrame, rsd: float = 0.01) -> DataFram
 def approx_distinct_registers_per_brand(lines: DataFrame, products: DataFrame, rsd: float = 0.01) -> DataFrame:
     """:func:`approx_distinct_registers` from lines and the product list.
 
-    A small product list is broadcast to the lines.  A large one is joined to the distinct
-    (product, register) pairs of the lines instead, which a register selling a product many
-    times contributes once.
+    The product list meets the distinct (product, register) pairs of the lines, to which a register
+    selling a product many times contributes once.
     """
     sold = lines.where(F.col("kkt_number").isNotNull()).select("product_name_hash", "kkt_number")
     brands = products.select("product_name_hash", "brand")
-    if product_list_is_small(products):
-        branded = sold.join(F.broadcast(brands), "product_name_hash")
-    else:
-        branded = sold.distinct().join(brands, "product_name_hash")
+    branded = sold.distinct().join(brands, "product_name_hash")
     return approx_distinct_registers(branded, rsd)
 
 
@@ -60,36 +52,10 @@ def sampled_share(lines: DataFrame, products: DataFrame, fraction: float = 0.1,
     return sums.select("brand", (F.col("s") / F.sum("s").over(Window.partitionBy())).alias("share_est"))
 
 
-def _misra_gries(column: str, counters: int):
-    """Per-partition Misra-Gries summary of ``column`` with at most ``counters`` entries.
-
-    Each Arrow batch is counted exactly, merged into the running summary, and the summary
-    is cut back by subtracting its (counters+1)-th largest count, the merge rule of
-    mergeable summaries.  Every count is an undercount by at most (partition rows) /
-    (counters + 1).
-    """
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        for pdf in batches:
-            counts = pdf[column].value_counts()
-            summary = pd.concat([summary, counts]).groupby(level=0).sum()
-            if len(summary) > counters:
-                cut = summary.nlargest(counters + 1).iloc[-1]
-                summary = summary - cut
-                summary = summary[summary > 0]
-        yield pd.DataFrame({column: summary.index.astype(object), "count": summary.values.astype("int64")})
-
-    return summarize
-
-
-def heavy_hitters(df: DataFrame, column: str, top: int = 50, counters: int = 1000) -> DataFrame:
-    """The ``top`` most frequent values of ``column`` with estimated counts.
+def heavy_hitters(df: DataFrame, column: str, top: int = 50, tracked: int = 10_000) -> DataFrame:
+    """The ``top`` most frequent values of ``column`` with estimated counts, NULL excluded.
 
-    Partition summaries are summed per value in a shuffle of at most ``counters`` rows per
-    partition.  The summed estimate of every value is below its true count by at most
-    total rows / (counters + 1), so any value above that share of rows is found.
+    Each task tracks at most ``tracked`` values; with no more distinct values the counts are exact.
     """
-    summaries = df.select(column).mapInPandas(_misra_gries(column, counters), f"{column} string, count long")
-    est = summaries.groupBy(column).agg(F.sum("count").cast("bigint").alias("lines_est"))
-    return est.orderBy(F.col("lines_est").desc(), F.col(column)).limit(top)
+    found = df.agg(F.expr(f"approx_top_k(`{column}`, {top}, {tracked})").alias("found"))
+    return found.select(F.inline("found")).select(F.col("item").alias(column), F.col("count").alias("lines_est"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tillshare.functions.columns import rounded_total, share
-from tillshare.operators.sales import brand_partials, product_list_is_small
+from tillshare.operators.sales import brand_partials
 
 
 def sales_totals(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -47,6 +47,5 @@ def brand_totals(lines: DataFrame, products: DataFrame, grain: Sequence[str]) ->
     Same values as :func:`sales_totals` over the joined lines, computed through the
     size-checked product join, so a large product list is never broadcast.
     """
-    small = product_list_is_small(products)
-    partial = brand_partials(lines.select(*grain, "product_name_hash", "total_sum"), products, list(grain), small)
+    partial = brand_partials(lines.select(*grain, "product_name_hash", "total_sum"), products, list(grain))
     return partial.select(*grain, "brand", F.round(F.col("total_sum"), 2).alias("total_sum"))

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 # --- forecasting -------------------------------------------------------------------------
 
 FORECAST_SCHEMA = "brand string, receipt_date date, forecast_total double, lower_total double, upper_total double"
-HISTORY_DAYS = 56
+# A day weighs half as much as one this many days later.
+HALF_LIFE_DAYS = 28
 
 
 def daily_brand_series(branded: DataFrame) -> DataFrame:
@@ -22,20 +23,23 @@ def daily_brand_series(branded: DataFrame) -> DataFrame:
     )
 
 
-def _level_forecast(history_end: dt.date, horizon: int, history_days: int):
-    """Median daily total of one brand's recent days as the level of every forecast day.
+def _level_forecast(history_end: dt.date, horizon: int, half_life: int):
+    """Weighted median of one brand's daily totals as the level of every forecast day.
 
-    Daily brand totals carry no weekly pattern and have heavy tails, so the median of
-    the last ``history_days`` days (days without sales count as zero) is the point
-    forecast with the smallest absolute error; the 10th and 90th percentiles bound it.
+    Daily brand totals carry no weekly pattern and have heavy tails, so the median (days without
+    sales count as zero) is the point forecast with the smallest absolute error; the 10th and
+    90th percentiles bound it.  The whole history counts, recent days more than old ones.
     """
-    calendar = pd.date_range(history_end - dt.timedelta(days=history_days - 1), history_end, freq="D")
     future = pd.date_range(history_end + dt.timedelta(days=1), periods=horizon, freq="D")
 
     def forecast(pdf: pd.DataFrame) -> pd.DataFrame:
         series = pd.Series(pdf["total"].to_numpy(dtype=float), index=pd.to_datetime(pdf["receipt_date"]))
-        y = series.reindex(calendar, fill_value=0.0).to_numpy()
-        lo, mid, hi = np.quantile(y, [0.1, 0.5, 0.9])
+        calendar = pd.date_range(series.index.min(), history_end, freq="D")
+        totals = series.reindex(calendar, fill_value=0.0).to_numpy()
+        weights = 0.5 ** (np.arange(len(totals))[::-1] / half_life)
+        order = np.argsort(totals, kind="stable")
+        reached = np.cumsum(weights[order]) / weights.sum()
+        lo, mid, hi = totals[order][np.minimum(np.searchsorted(reached, [0.1, 0.5, 0.9]), len(totals) - 1)]
         n = len(future)
         return pd.DataFrame(
             {
@@ -50,37 +54,30 @@ def _level_forecast(history_end: dt.date, horizon: int, history_days: int):
     return forecast
 
 
-def forecast_daily(
-    series: DataFrame, history_end: dt.date, horizon: int = 31, history_days: int = HISTORY_DAYS
-) -> DataFrame:
-    """Forecast each brand's daily totals for ``horizon`` days after ``history_end``.
+def forecast_daily(series: DataFrame, history_end: dt.date, horizon: int = 31, half_life: int = HALF_LIFE_DAYS) -> DataFrame:
+    """Forecast the daily totals of every brand for ``horizon`` days after ``history_end``.
 
-    Only brands with sales in the last ``history_days`` days are forecast.  Each brand is
-    one group of at most ``history_days`` daily rows, however many lines it has, handled
-    in pandas by ``applyInPandas``.
+    Each brand is one group of a row per sale day, however many lines it has, handled in pandas by
+    ``applyInPandas``.  A brand that has stopped selling is forecast near zero.
     """
-    window = series.where(
-        (F.col("receipt_date") > F.lit(history_end - dt.timedelta(days=history_days)))
-        & (F.col("receipt_date") <= F.lit(history_end))
-    )
-    return window.groupBy("brand").applyInPandas(_level_forecast(history_end, horizon, history_days), FORECAST_SCHEMA)
+    history = series.where(F.col("receipt_date") <= F.lit(history_end))
+    return history.groupBy("brand").applyInPandas(_level_forecast(history_end, horizon, half_life), FORECAST_SCHEMA)
 
 
 # --- brand suggestions -------------------------------------------------------------------
 
 TOKEN_PATTERN = r"[^\p{L}\p{N}]+"
-WORD = r"^\p{L}+$"
 
 
 def product_tokens(products: DataFrame) -> DataFrame:
-    """Distinct lower-case words of each product name: letters only, two or more of them.
+    """Distinct lower-case words of each product name, those with digits included.
 
-    Sizes, counts and percentages (``808мл``, ``3,2%``) are not words and are left out.
+    Sizes such as ``1л`` occur with many brands, so their votes weigh little.
     """
     words = F.explode(F.array_distinct(F.split(F.lower(F.col("product_name")), TOKEN_PATTERN)))
     return (
         products.select("product_name_hash", words.alias("token"))
-        .where((F.length("token") >= 2) & F.col("token").rlike(WORD))
+        .where("token <> ''")
         .distinct()
     )
 

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillshare import schemas
-from tillshare.functions.columns import EXACT_SUM
 from tillshare.functions.dates import Period
 from tillshare.operators.registers import category_in_list
 
@@ -60,35 +60,17 @@ def line_columns(df: DataFrame) -> DataFrame:
     return df.select(*schemas.LINE_COLUMNS)
 
 
-# A product list up to this many rows (about 80 bytes each as join rows, so about 40 MB,
-# inside the 64 MB broadcast limit of LARGE_INPUT_CONF) is broadcast.
-BROADCAST_PRODUCT_ROWS = 500_000
-
-
-def product_list_is_small(products: DataFrame, limit: int | None = None) -> bool:
-    """True when the product list has at most ``limit`` rows (a small counting job).
-
-    ``limit`` defaults to :data:`BROADCAST_PRODUCT_ROWS`.
-    """
-    limit = BROADCAST_PRODUCT_ROWS if limit is None else limit
-    return products.limit(limit + 1).count() <= limit
-
-
-def brand_partials(lines: DataFrame, products: DataFrame, grain: list[str], small: bool) -> DataFrame:
+def brand_partials(lines: DataFrame, products: DataFrame, grain: list[str]) -> DataFrame:
     """Exact sums of ``total_sum`` per (``grain``..., brand) over lines joined to every product row.
 
-    A small product list (see :func:`product_list_is_small`) is broadcast and the joined
-    lines are aggregated with a map-side combine.  A large one is not broadcast: lines
-    are first summed per (``grain``..., product), which collapses dominant products and
-    busy registers, and only those sums are shuffled to the product join.  Sums distribute
-    over the join's repetitions, so both ways give the same exact totals.  The result is
-    decimal(28,2) either way.
+    Without a register in ``grain``, lines are first summed per (``grain``..., product), which
+    collapses them to few rows before the product join.  Per register that saves little, so
+    lines meet the product list directly.  Spark picks the kind of join by size.  Amounts keep all
+    their decimals; callers round once, after the last sum.
     """
     brands = products.select("product_name_hash", "brand")
-    if small:
-        joined = lines.join(F.broadcast(brands), "product_name_hash", "inner")
-    else:
-        per_product = lines.groupBy(*grain, "product_name_hash").agg(F.sum("total_sum").alias("total_sum"))
-        joined = per_product.join(brands, "product_name_hash", "inner")
-    totals = joined.groupBy(*grain, "brand").agg(F.sum("total_sum").alias("total_sum"))
-    return totals.withColumn("total_sum", F.col("total_sum").cast(EXACT_SUM))
+    if "kkt_number" not in grain:
+        lines = lines.groupBy(*grain, "product_name_hash").agg(F.sum("total_sum").alias("total_sum"))
+    totals = lines.join(brands, "product_name_hash").groupBy(*grain, "brand").agg(F.sum("total_sum").alias("total_sum"))
+    scale = max(2, getattr(totals.schema["total_sum"].dataType, "scale", 2))
+    return totals.withColumn("total_sum", F.col("total_sum").cast(T.DecimalType(min(38, 26 + scale), scale)))

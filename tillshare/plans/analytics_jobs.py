@@ -114,9 +114,9 @@ def sampled_brand_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 50 most sold products by estimated line count, from mergeable summaries."""
+    """The 50 most sold products by estimated line count, from bounded summaries."""
     lines = _t(spark, data_dir, schemas.RECEIPT_LINES)
-    return estimates.heavy_hitters(lines, "product_name_hash", top=50, counters=200)
+    return estimates.heavy_hitters(lines, "product_name_hash", top=50)
 
 
 def forecast_brand_sales(spark: SparkSession, data_dir: str) -> DataFrame:

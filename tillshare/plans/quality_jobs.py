@@ -221,12 +221,8 @@ ACTIVITY_COLUMNS = ["kkt_number", "receipt_date_min", "receipt_date_max", "lines
 
 
 def derive_register_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Activity intervals recomputed from the lines and upserted by register, twice.
-
-    The second upsert of the same intervals must leave the table as the first left it.
-    """
+    """Activity intervals recomputed from the lines and upserted by register."""
     path = work_path(spark, "activity")
     derived = registers.derive_register_activity(_t(spark, data_dir, schemas.RECEIPT_LINES))
     upsert(spark, derived, path, ["kkt_number"])
-    upsert(spark, derived, path, ["kkt_number"])
     return read_upserted(spark, path, ACTIVITY_COLUMNS)

@@ -36,7 +36,7 @@ from tillshare.operators.registers import (
     register_channels,
     registers_currently_in,
 )
-from tillshare.operators.sales import brand_partials, product_list_is_small, registers_in_categories, sales_in_period
+from tillshare.operators.sales import brand_partials, registers_in_categories, sales_in_period
 from tillshare.sources.reports import write_report_csv
 from tillshare.sources.tables import Inputs
 
@@ -129,17 +129,19 @@ def report_lines(inputs: Inputs, spec: ReportSpec, filter_categories: bool = Tru
     return lines
 
 
-def report_registers(inputs: Inputs, period: Period, normal_regions: bool = False, corrected: bool = False) -> DataFrame:
+def report_registers(inputs: Inputs, period: Period, normal_regions: bool = False, corrected: bool = False, channel: bool = True) -> DataFrame:
     """(kkt_number, region, channel) for every active register pair of the period.
 
     With ``normal_regions`` the region is written in its normal form (trimmed, lower case,
     yo as ye), so spellings of one region report together.  With ``corrected`` the rows come
-    from :func:`corrected_registers` instead.
+    from :func:`corrected_registers` instead.  Without ``channel`` that column is NULL, which spares
+    the sums over each owner's registers.
     """
     if corrected:
         regs = corrected_registers(inputs.info, inputs.activity, period)
     else:
-        regs = register_channels(active_registers(inputs.info, inputs.activity, period))
+        regs = active_registers(inputs.info, inputs.activity, period)
+        regs = register_channels(regs) if channel else regs.withColumn("channel", F.lit(None).cast("string"))
     region = region_normal_form(F.col("region")) if normal_regions else F.col("region")
     return regs.select("kkt_number", region.alias("region"), "channel")
 
@@ -147,24 +149,23 @@ def report_registers(inputs: Inputs, period: Period, normal_regions: bool = Fals
 def build_report(inputs: Inputs, spec: ReportSpec) -> DataFrame:
     """The report rows, sorted by the keys ascending with NULLs first (binary text order).
 
-    The product list is broadcast only when a row count shows it is small; otherwise the
-    lines are summed per product before a shuffled product join (:func:`brand_partials`).
+    Lines are summed as far as the shape allows before each join (:func:`brand_partials`), and
+    the channel is worked out only for shapes that show it.
     """
     keys = spec.keys
-    small = product_list_is_small(inputs.products)
     if spec.needs_registers:
         # Both register-keyed joins (categories, then register pairs) see aggregated rows;
         # keeping lines of matching registers commutes with grouping by register.
         lines = report_lines(inputs, spec, filter_categories=False)
         grain = ["kkt_number", *(["receipt_date"] if spec.by_date else [])]
-        partial = brand_partials(lines, inputs.products, grain, small)
+        partial = brand_partials(lines, inputs.products, grain)
         if spec.categories is not None:
             partial = partial.join(category_registers(inputs, spec), "kkt_number", "left_semi")
-        regs = report_registers(inputs, spec.period, spec.normal_regions, spec.corrected)
+        regs = report_registers(inputs, spec.period, spec.normal_regions, spec.corrected, spec.by_channel)
         joined = partial.join(regs, "kkt_number", "inner")
         totals = joined.groupBy(*keys).agg(rounded_from_partials(F.col("total_sum")).alias("total_sum"))
     else:
-        partial = brand_partials(report_lines(inputs, spec), inputs.products, keys[:-1], small)
+        partial = brand_partials(report_lines(inputs, spec), inputs.products, keys[:-1])
         totals = partial.select(*keys, F.round(F.col("total_sum"), 2).alias("total_sum"))
     return sorted_with_share(totals, keys)
 

@@ -18,7 +18,7 @@ from tillshare import schemas
 from tillshare.functions.columns import EXACT_SUM, share
 from tillshare.functions.dates import AUGUST_2019, Period
 from tillshare.operators.quality import dedupe_receipt_lines
-from tillshare.operators.sales import brand_partials, product_list_is_small, registers_in_categories, sales_in_period
+from tillshare.operators.sales import brand_partials, registers_in_categories, sales_in_period
 from tillshare.plans.report import ReportSpec, build_report, generate_report, report_registers, write_report
 from tillshare.session import work_path
 from tillshare.sources.jdbc import read_snapshot_lines, snapshot_tables
@@ -237,8 +237,7 @@ def all_report_shapes(inputs: Inputs, period: Period, categories: tuple[str, ...
     a shape are NULL.
     """
     lines = sales_in_period(inputs.lines, period).select("kkt_number", "receipt_date", "product_name_hash", "total_sum")
-    small = product_list_is_small(inputs.products)
-    partial = brand_partials(lines, inputs.products, ["kkt_number", "receipt_date"], small)
+    partial = brand_partials(lines, inputs.products, ["kkt_number", "receipt_date"])
     flagged = registers_in_categories(inputs.categories, list(categories)).withColumn("in_categories", F.lit(True))
     base = (
         partial.join(flagged, "kkt_number", "left")
