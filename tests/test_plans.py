@@ -1,5 +1,6 @@
 """Physical-plan properties: pushdown, pruning, no Python on the report path."""
 
+import datetime as dt
 import glob
 
 from pyspark.sql import functions as F
@@ -59,14 +60,22 @@ def test_snapshot_report_reads_only_the_period_folders(spark, sf001, scratch):
     assert files_read == len(august) < len(every)
 
 
-def test_clustered_snapshot_writes_few_files_per_day(spark, sf001, scratch):
-    import os
-
+def test_clustered_snapshot_splits_only_a_large_day(spark, sf001, scratch):
     lines = read_table(spark, sf001, schemas.RECEIPT_LINES)
-    snapshot_tables(spark, {schemas.RECEIPT_LINES: lines.repartition(6)}, scratch, cluster=True, files_per_partition=2)
-    folders = glob.glob(f"{scratch}/receipt_lines/receipt_date=*")
-    per_day = [len([f for f in os.listdir(d) if f.endswith(".parquet")]) for d in folders]
-    assert per_day and max(per_day) <= 2
+    large = dt.date(2019, 8, 7)
+    copies = lines.withColumn("i", F.explode(F.sequence(F.lit(1), F.lit(6)))).withColumn("receipt_date", F.lit(large))
+    more = copies.withColumn("fiscal_doc_number", F.xxhash64("kkt_number", "fiscal_doc_number", "i")).drop("i")
+    lines = lines.unionAll(more).repartition(6)
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "64k")
+    try:
+        snapshot_tables(spark, {schemas.RECEIPT_LINES: lines}, scratch, cluster=True)
+    finally:
+        spark.conf.set(size, before)
+    files = {d: len(glob.glob(f"{d}/*.parquet")) for d in glob.glob(f"{scratch}/receipt_lines/receipt_date=*")}
+    split = files.pop(f"{scratch}/receipt_lines/receipt_date={large}")
+    assert split > 2 >= max(files.values())
     assert read_snapshot_lines(spark, scratch).exceptAll(lines).count() == 0
 
 

@@ -1,6 +1,8 @@
 import datetime as dt
+import pathlib
 from decimal import Decimal
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -8,9 +10,9 @@ from pyspark.sql import functions as F
 from tillshare import schemas
 from tillshare.operators.quality import dedupe_receipt_lines, quarantine_reason
 from tillshare.operators.registers import merge_activity_intervals
-from tillshare.plans.quality_jobs import clean_lines, quarantined_lines, split_quarantine
+from tillshare.plans.quality_jobs import split_quarantine
+from tillshare.sources.batches import BatchedTable, newest, read_if_written
 from tillshare.sources.tables import read_table
-from tillshare.sources.upsert import add_into, read_upserted, upsert
 
 UTC = dt.timezone.utc
 
@@ -35,9 +37,10 @@ def test_quarantine_rules_in_order(spark):
 
 def test_clean_plus_quarantined_equals_input(spark, odd, scratch):
     lines = read_table(spark, odd, schemas.RECEIPT_LINES)
-    checked, counts = split_quarantine(spark, lines, scratch)
-    clean = clean_lines(spark, checked)
-    bad = quarantined_lines(spark, checked).drop("reason")
+    split_quarantine(lines, scratch)
+    clean, quarantined, counts = (spark.read.parquet(f"{scratch}/{t}") for t in ("clean", "quarantined", "reason_counts"))
+    assert quarantine_reason(clean).where("reason IS NOT NULL").count() == 0
+    bad = quarantined.drop("reason")
     assert clean.unionAll(bad).exceptAll(lines).count() == 0
     assert lines.exceptAll(clean.unionAll(bad)).count() == 0
     assert sum(r["count"] for r in counts.collect()) == lines.count()
@@ -88,45 +91,62 @@ def test_merged_intervals_are_maximal_and_cover_the_same_days(spark, regs):
             assert b_lo > a_hi + dt.timedelta(days=1)
 
 
-def test_upsert_replaces_keys_and_repeats_change_nothing(spark, scratch):
-    path = f"{scratch}/t"
+def _rows(df):
+    return sorted((tuple(r) for r in df.collect()), key=repr)
+
+
+def test_newest_batch_wins_per_key_and_repeats_change_nothing(spark, scratch):
+    table = BatchedTable(scratch, ["k"], {"v": newest})
+    assert table.read(spark) is None
     first = spark.createDataFrame([("a", 1), ("b", 2), (None, 3)], "k string, v long")
-    upsert(spark, first, path, ["k"], buckets=4)
-    second = spark.createDataFrame([("b", 20), (None, 30), ("c", 4)], "k string, v long")
-    upsert(spark, second, path, ["k"], buckets=4)
-    upsert(spark, second, path, ["k"], buckets=4)
-    got = sorted((tuple(r) for r in read_upserted(spark, path, ["k", "v"]).collect()), key=repr)
-    assert got == sorted([("a", 1), ("b", 20), (None, 30), ("c", 4)], key=repr)
-
-
-def test_add_into_adds_once_per_tag(spark, scratch):
-    path = f"{scratch}/totals"
-    schema = "receipt_date date, brand string, lines long, total_sum decimal(28,2)"
-    d1, d2 = dt.date(2019, 8, 1), dt.date(2019, 9, 2)
-    part = F.trunc(F.col("receipt_date"), "month")
-    a = spark.createDataFrame([(d1, "x", 1, Decimal("1.00")), (d1, None, 1, None)], schema)
-    b = spark.createDataFrame([(d1, "x", 2, Decimal("2.50")), (d1, None, 1, Decimal("1.00")), (d2, "y", 1, None)], schema)
-    assert add_into(spark, a, path, ["receipt_date", "brand"], ["lines", "total_sum"], "m", "a", part)
-    assert add_into(spark, b, path, ["receipt_date", "brand"], ["lines", "total_sum"], "m", "b", part)
-    assert not add_into(spark, b, path, ["receipt_date", "brand"], ["lines", "total_sum"], "m", "b", part)
-    got = sorted((tuple(r) for r in read_upserted(spark, path, ["receipt_date", "brand", "lines", "total_sum"]).collect()), key=repr)
-    assert got == sorted([(d1, "x", 3, Decimal("3.50")), (d1, None, 2, Decimal("1.00")), (d2, "y", 1, None)], key=repr)
-
-
-def test_upsert_rewrites_only_the_partitions_it_touches(spark, scratch):
-    import glob
-    import os
-
-    path = f"{scratch}/t"
-    first = spark.createDataFrame([(f"k{i}", i) for i in range(40)], "k string, v long")
-    upsert(spark, first, path, ["k"], buckets=8)
-    before = {d: sorted(os.listdir(d)) for d in glob.glob(f"{path}/_bucket=*")}
-    upsert(spark, spark.createDataFrame([("k3", 300)], "k string, v long"), path, ["k"], buckets=8)
-    after = {d: sorted(os.listdir(d)) for d in glob.glob(f"{path}/_bucket=*")}
-    changed = [d for d in before if before[d] != after[d]]
-    assert len(changed) == 1 and len(before) > 1
-    got = {r.k: r.v for r in read_upserted(spark, path, ["k", "v"]).collect()}
-    assert got["k3"] == 300 and len(got) == 40
+    second = spark.createDataFrame([("b", None), (None, 30), ("c", 4)], "k string, v long")
+    for rows, batch in ((first, 0), (second, 1), (second, 1), (first, 0)):
+        table.write(rows, batch)
+    assert _rows(table.read(spark)) == sorted([("a", 1), ("b", None), (None, 30), ("c", 4)], key=repr)
+
+
+D1, D2 = dt.date(2019, 8, 1), dt.date(2019, 9, 2)
+TOTALS = "receipt_date date, brand string, lines long, total_sum decimal(28,2)"
+
+
+def _batches(spark):
+    return [
+        spark.createDataFrame([(D1, "x", 1, Decimal("1.00")), (D1, None, 1, None)], TOTALS),
+        spark.createDataFrame([(D1, "x", 2, Decimal("2.50")), (D2, "y", 1, None)], TOTALS),
+        spark.createDataFrame([], TOTALS),
+        spark.createDataFrame([(D2, "y", 5, Decimal("7.00"))], TOTALS),
+    ]
+
+
+SUMMED = sorted([(D1, "x", 3, Decimal("3.50")), (D1, None, 1, None), (D2, "y", 6, Decimal("7.00"))], key=repr)
+
+
+def test_each_batch_is_summed_once_in_any_order_of_repeats(spark, scratch):
+    for fold in (1, 2, 200):
+        table = BatchedTable(f"{scratch}/{fold}", ["receipt_date", "brand"], {"lines": F.sum, "total_sum": F.sum}, fold)
+        batches = _batches(spark)
+        for i in (0, 1, 0, 1, 2, 2, 3, 1, 0, 3):
+            table.write(batches[i], i)
+        assert _rows(table.read(spark)) == SUMMED
+        assert table.read(spark).schema["total_sum"].dataType == batches[0].schema["total_sum"].dataType
+
+
+def test_a_batch_that_stopped_is_made_whole_by_its_repetition(spark, scratch):
+    table = BatchedTable(scratch, ["receipt_date", "brand"], {"lines": F.sum, "total_sum": F.sum})
+    first, second, *_, last = _batches(spark)
+    table.write(first, 0)
+    table.write(last, 3)
+    # Half of the second batch was written before the stop; the first batch is untouched by it.
+    second.where("brand = 'y'").write.parquet(f"{scratch}/batches/batch=1")
+    table.write(second, 1)
+    assert _rows(table.read(spark)) == SUMMED
+
+
+def test_only_a_missing_table_counts_as_not_yet_written(spark, scratch):
+    assert read_if_written(spark, f"{scratch}/missing") is None
+    (pathlib.Path(scratch) / "part-0.parquet").write_text("made up: not a Parquet file")
+    with pytest.raises(Exception):
+        read_if_written(spark, scratch).count()
 
 
 def test_every_line_lies_within_its_derived_activity(spark, odd):

@@ -1,4 +1,5 @@
 import datetime as dt
+import itertools
 from decimal import Decimal
 
 import pytest
@@ -9,6 +10,7 @@ from tillshare.functions.dates import Period
 from tillshare.operators.metrics import with_share
 from tillshare.plans.report import ReportSpec, build_report
 from tillshare.plans.report_jobs import all_report_shapes
+from tillshare.schemas import conform
 from tillshare.sources.tables import Inputs
 
 WEEK = ("2019-08-05", "2019-08-11")
@@ -281,8 +283,8 @@ def test_amounts_round_once_after_the_last_sum(spark):
         "kkt_info": spark.createDataFrame([(k, "o", 1, "North") for k in keys], "kkt_number string, org_inn string, shop_id long, region string"),
         "kkt_activity": spark.createDataFrame([(k, day, day) for k in keys], "kkt_number string, receipt_date_min date, receipt_date_max date"),
     }
-    inputs = Inputs(spark, receipt_lines=lines, **tables)
-    for by_region in (False, True):
-        report = build_report(inputs, ReportSpec(Period.month(2019, 8), by_region=by_region))
+    as_doubles = conform(lines.withColumn("total_sum", lines["total_sum"].cast("double")), "receipt_lines")
+    for some, by_region in itertools.product((lines, as_doubles), (False, True)):
+        report = build_report(Inputs(spark, receipt_lines=some, **tables), ReportSpec(Period.month(2019, 8), by_region=by_region))
         assert report.first().total_sum == Decimal("0.05")
         assert "shop_id" not in report._jdf.queryExecution().optimizedPlan().toString().split("LogicalRDD")[0]

@@ -99,7 +99,7 @@ def test_incremental_refresh_equals_the_day_report(spark, scratch):
         out = refresh.refresh_day_report(spark, source, products, period, f"{scratch}/out")
     expected = build_report(Inputs(spark, receipt_lines=_all(spark), product_brands=products), ReportSpec(period, by_date=True))
     assert canon(out.collect()) == canon(expected.collect())
-    progress = spark.read.parquet(f"{scratch}/out/progress").orderBy("epoch").collect()
+    progress = spark.read.parquet(f"{scratch}/out/progress").orderBy("batch").collect()
     assert sum(r.lines for r in progress) == sum(len(b) for b in _lines())
     assert all(a.received_to <= b.received_from for a, b in zip(progress, progress[1:]))
 
@@ -132,7 +132,6 @@ def test_replayed_batches_change_nothing(spark, scratch):
 
 
 def test_interrupted_refresh_batch_is_completed_by_its_replay(spark, scratch):
-    from tillshare.sources.upsert import add_into
     from tillshare.streaming.refresh import refresh_writer
 
     products = _products(spark)
@@ -142,11 +141,35 @@ def test_interrupted_refresh_batch_is_completed_by_its_replay(spark, scratch):
     root = f"{scratch}/refresh"
     write = refresh_writer(products, period, root)
     write(first, 0)
-    # The first attempt at batch 1 added its totals and stopped before the report was rewritten.
-    delta = totals.daily_totals(totals.branded_stream(second, products))
-    assert add_into(spark, delta, f"{root}/totals", totals.TOTAL_KEYS, ["lines", "total_sum"], totals.MONTH, "epoch-1", totals.month_of_day())
+    # The first attempt at batch 1 stored its totals and stopped before the report was rewritten.
+    totals.totals_table(f"{root}/totals").write(totals.daily_totals(totals.branded_stream(second, products)), 1)
     write(second, 1)
     both = first.unionByName(second)
     expected = build_report(Inputs(spark, receipt_lines=both, product_brands=products), ReportSpec(period, by_date=True))
     assert canon(spark.read.parquet(f"{root}/report").collect()) == canon(expected.collect())
     assert spark.read.parquet(f"{root}/progress").count() == 2
+
+
+def test_on_time_lines_far_behind_the_newest_arrival_count(spark, scratch):
+    schema = schemas.SCHEMAS[schemas.RECEIPT_LINES]
+    at = lambda day, hour: dt.datetime(2019, 8, day, hour, tzinfo=UTC)
+    newer = [("k", 1, dt.date(2019, 8, 1), H + "001", Decimal("1.00"), at(2, 12))]
+    behind = [("k", 2, dt.date(2019, 8, 1), H + "001", Decimal("5.00"), at(2, 9))]
+    closing = [("k", 3, dt.date(2019, 8, 9), H + "001", Decimal("9.00"), at(9, 9))]
+    found = []
+    for i, rows in enumerate((newer, behind, closing)):
+        spark.createDataFrame(rows, schema).write.parquet(f"{scratch}/landing/{i}")
+        closed, late = totals.closing_brand_totals(spark, f"{scratch}/landing/*", _products(spark), f"{scratch}/out")
+        found.append([(r.receipt_date.day, r.lines, r.total_sum) for r in closed.collect()])
+    # The first day closes with the arrival on the ninth; the ninth itself is still open.
+    assert found == [[], [], [(1, 2, Decimal("6.00"))]] and late.count() == 0
+    assert totals.closed_totals(spark, f"{scratch}/out", ended=True).count() == 2
+
+
+def test_a_backlog_is_worked_off_in_several_batches(spark, scratch):
+    products = _products(spark)
+    source = list(_runs(spark, scratch))[-1]
+    out = totals.daily_brand_totals(spark, source, products, f"{scratch}/out", max_files=1)
+    expected = totals.daily_totals(totals.branded_stream(_all(spark), products))
+    assert canon(out.collect()) == canon(expected.select(*totals.TOTAL_COLUMNS).collect())
+    assert spark.read.parquet(f"{scratch}/out/daily_brand_totals/batches").select("batch").distinct().count() == 3

@@ -86,17 +86,17 @@ def brand_daily_cumulative(lines: DataFrame, products: DataFrame, period: Period
 def brand_register_penetration(lines: DataFrame, products: DataFrame, period: Period) -> DataFrame:
     """Per brand: registers that sold it in the period, and their share of all selling registers.
 
-    The denominator counts registers with at least one line of a listed product in the
-    period.  Lines are first reduced to distinct (brand, register) pairs, so the busiest
-    register contributes one row per brand.  The denominator is one number, counted by a
-    small job when the plan is built.
+    A selling register has at least one line of a listed product in the period.  Lines are first
+    reduced to distinct (brand, register) pairs, so the busiest register contributes one row per
+    brand; both counts then come from one aggregation, by brand and over all.
     """
     sold = _branded(sales_in_period(lines, period).select("kkt_number", "product_name_hash"), products)
     pairs = sold.where(F.col("kkt_number").isNotNull()).select("brand", "kkt_number").distinct()
-    per_brand = pairs.groupBy("brand").agg(F.count(F.lit(1)).alias("registers"))
-    selling = pairs.select("kkt_number").distinct().count()
-    share = F.col("registers") / F.lit(selling) if selling else F.lit(None).cast("double")
-    return per_brand.select("brand", "registers", share.alias("penetration"))
+    sets = [[F.col("brand")], []]
+    counts = pairs.groupingSets(sets, "brand").agg(F.countDistinct("kkt_number").alias("registers"), F.grouping("brand").alias("over_all"))
+    all_registers = F.max(F.when(F.col("over_all") == 1, F.col("registers"))).over(Window.partitionBy())
+    share = counts.withColumn("penetration", F.col("registers") / all_registers)
+    return share.where("over_all = 0").select("brand", "registers", "penetration")
 
 
 def day_total_restatements(lines: DataFrame, products: DataFrame, period: Period, close_after_days: int = 4) -> DataFrame:

@@ -15,8 +15,8 @@ from tillshare.functions.columns import WHITE_SPACE_CLASS
 from tillshare.functions.dates import AUGUST_2019
 from tillshare.operators import quality, receipts, registers
 from tillshare.session import work_path
+from tillshare.sources.batches import BatchedTable, newest
 from tillshare.sources.tables import read_table
-from tillshare.sources.upsert import read_upserted, upsert
 
 
 def _t(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -34,32 +34,23 @@ QUARANTINE_RECEIPT_LINES_SQL = """SELECT * FROM (
 ) WHERE reason IS NOT NULL"""
 
 
-def split_quarantine(spark: SparkSession, lines: DataFrame, root: str) -> tuple[str, DataFrame]:
-    """Write clean lines and quarantined lines (with reason) in one pass over the input.
+def split_quarantine(lines: DataFrame, root: str) -> None:
+    """Write clean lines, quarantined lines with their reason, and the rows per reason as three tables.
 
-    The lines are written once, partitioned by reason, under ``<root>/checked``; the clean
-    table is its NULL-reason partition and the quarantine table the others, so each is
-    read with partition pruning.  The row count per reason (NULL for clean rows) is written
-    to ``<root>/reason_counts``.  Returns the location and those counts.
+    They are ``<root>/clean``, ``<root>/quarantined`` and ``<root>/reason_counts``, where clean
+    lines count under a NULL reason.
     """
-    checked = f"{root}/checked"
-    quality.quarantine_reason(lines).write.mode("errorifexists").partitionBy("reason").parquet(checked)
-    spark.read.parquet(checked).groupBy("reason").count().write.mode("errorifexists").parquet(f"{root}/reason_counts")
-    return checked, spark.read.parquet(f"{root}/reason_counts")
-
-
-def clean_lines(spark: SparkSession, checked: str) -> DataFrame:
-    return spark.read.parquet(checked).where(F.col("reason").isNull()).select(*schemas.LINE_COLUMNS)
-
-
-def quarantined_lines(spark: SparkSession, checked: str) -> DataFrame:
-    return spark.read.parquet(checked).where(F.col("reason").isNotNull()).select(*schemas.LINE_COLUMNS, "reason")
+    checked = quality.quarantine_reason(lines)
+    checked.where("reason IS NULL").select(*schemas.LINE_COLUMNS).write.parquet(f"{root}/clean")
+    checked.where("reason IS NOT NULL").select(*schemas.LINE_COLUMNS, "reason").write.parquet(f"{root}/quarantined")
+    checked.groupBy("reason").count().write.parquet(f"{root}/reason_counts")
 
 
 def quarantine_receipt_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantined receipt lines with the first rule each fails; clean lines are kept apart."""
-    checked, _ = split_quarantine(spark, _t(spark, data_dir, schemas.RECEIPT_LINES), work_path(spark, "quarantine"))
-    return quarantined_lines(spark, checked)
+    """Quarantined receipt lines with the first rule each fails; clean lines are a table of their own."""
+    root = work_path(spark, "quarantine")
+    split_quarantine(_t(spark, data_dir, schemas.RECEIPT_LINES), root)
+    return spark.read.parquet(f"{root}/quarantined")
 
 
 DEDUPE_RECEIPT_LINES_SQL = """SELECT kkt_number, fiscal_doc_number, receipt_date, product_name_hash, total_sum,
@@ -217,12 +208,10 @@ DERIVE_REGISTER_ACTIVITY_SQL = """SELECT kkt_number, MIN(receipt_date) AS receip
        COUNT(*) AS lines
 FROM receipt_lines WHERE kkt_number IS NOT NULL GROUP BY kkt_number"""
 
-ACTIVITY_COLUMNS = ["kkt_number", "receipt_date_min", "receipt_date_max", "lines"]
-
-
 def derive_register_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Activity intervals recomputed from the lines and upserted by register."""
-    path = work_path(spark, "activity")
     derived = registers.derive_register_activity(_t(spark, data_dir, schemas.RECEIPT_LINES))
-    upsert(spark, derived, path, ["kkt_number"])
-    return read_upserted(spark, path, ACTIVITY_COLUMNS)
+    columns = [c for c in derived.columns if c != "kkt_number"]
+    table = BatchedTable(work_path(spark, "activity"), ["kkt_number"], dict.fromkeys(columns, newest))
+    table.write(derived, 0)
+    return table.read(spark)

@@ -21,6 +21,7 @@ from tillshare.operators.quality import dedupe_receipt_lines
 from tillshare.operators.sales import brand_partials, registers_in_categories, sales_in_period
 from tillshare.plans.report import ReportSpec, build_report, generate_report, report_registers, write_report
 from tillshare.session import work_path
+from tillshare.sources.files import scan_products_csv
 from tillshare.sources.jdbc import read_snapshot_lines, snapshot_tables
 from tillshare.sources.reports import read_report_csv, write_report_csv
 from tillshare.sources.tables import Inputs, read_table
@@ -169,6 +170,12 @@ def write_brand_report_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_report_csv(spark, location).select("brand", "total_sum", "total_sum_pct")
 
 
+def report_brand_of_listed_products(spark: SparkSession, data_dir: str, products_csv: str) -> DataFrame:
+    """Brand sales and share for August 2019 by the user's own product list, a CSV file."""
+    inputs = Inputs(spark, data_dir, product_brands=scan_products_csv(spark, products_csv))
+    return run_report(spark, data_dir, _aug(), inputs)
+
+
 def report_from_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshot the report's inputs (lines split by sale day) and report August 2019 from it.
 

@@ -10,20 +10,14 @@ from pyspark.sql import functions as F
 from tillshare import schemas
 from tillshare.session import work_path
 from tillshare.sources.tables import read_table
-from tillshare.sources.upsert import add_into, read_upserted
-from tillshare.streaming.totals import MONTH, TOTAL_COLUMNS, TOTAL_KEYS, branded_stream, daily_totals, month_of_day
+from tillshare.streaming.totals import TOTAL_COLUMNS, branded_stream, daily_totals, totals_table
 
 CUTOFF = dt.datetime(2020, 7, 1, tzinfo=dt.timezone.utc)
 
 
-def merge_daily_brand_totals(spark: SparkSession, lines: DataFrame, products: DataFrame, table: str, batch_id: str) -> bool:
-    """Merge one batch of lines into the daily brand totals table, once per ``batch_id``.
-
-    The batch's totals per (day, brand) are added to the table's rows; only the days the
-    batch touches are rewritten.  Merging a batch id already merged changes nothing.
-    """
-    delta = daily_totals(branded_stream(lines, products))
-    return add_into(spark, delta, table, TOTAL_KEYS, ["lines", "total_sum"], MONTH, batch_id, month_of_day())
+def merge_daily_brand_totals(lines: DataFrame, products: DataFrame, table: str, batch: int) -> None:
+    """Merge one numbered batch of lines into the daily brand totals; merging it again changes nothing."""
+    totals_table(table).write(daily_totals(branded_stream(lines, products)), batch)
 
 
 UPSERT_DAILY_BRAND_TOTALS_SQL = """SELECT s.receipt_date, p.brand, COUNT(*) AS lines, CAST(SUM(s.total_sum) AS DECIMAL(28,2)) AS total_sum
@@ -32,13 +26,11 @@ GROUP BY s.receipt_date, p.brand"""
 
 
 def upsert_daily_brand_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load lines received before 2020-07-01, then merge the rest (twice, to show idempotence)."""
+    """Daily brand totals loaded from lines received before 2020-07-01, with the later lines merged in."""
     lines = read_table(spark, data_dir, schemas.RECEIPT_LINES)
     products = read_table(spark, data_dir, schemas.PRODUCT_BRANDS)
-    cutoff = F.unix_micros(F.col("received_at")) < F.lit(int(CUTOFF.timestamp() * 1_000_000))
+    early = F.coalesce(F.unix_micros(F.col("received_at")) < F.lit(int(CUTOFF.timestamp() * 1_000_000)), F.lit(False))
     table = work_path(spark, "daily_brand_totals")
-    merge_daily_brand_totals(spark, lines.where(cutoff), products, table, "received-before-2020-07-01")
-    later = lines.where(~cutoff)
-    merge_daily_brand_totals(spark, later, products, table, "received-from-2020-07-01")
-    merge_daily_brand_totals(spark, later, products, table, "received-from-2020-07-01")
-    return read_upserted(spark, table, TOTAL_COLUMNS)
+    merge_daily_brand_totals(lines.where(early), products, table, 0)
+    merge_daily_brand_totals(lines.where(~early), products, table, 1)
+    return totals_table(table).read(spark).select(*TOTAL_COLUMNS)

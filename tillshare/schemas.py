@@ -74,7 +74,8 @@ def conform(df: DataFrame, table: str, keep_amount_type: bool = True) -> DataFra
     """Select the columns of ``table`` by name, casting those whose type differs.
 
     The amount keeps its source type when it is already a decimal (``keep_amount_type``),
-    so inputs with more than two decimals are never rounded before summing.  Numeric
+    so inputs with more than two decimals are never rounded before summing; amounts stored as
+    floating-point numbers become decimals with ten places for the same reason.  Numeric
     strings are cast with ``try_cast`` semantics so a malformed value becomes NULL instead
     of failing the job under ANSI mode.
     """
@@ -90,6 +91,8 @@ def conform(df: DataFrame, table: str, keep_amount_type: bool = True) -> DataFra
             keep_amount_type and field.name == "total_sum" and isinstance(have, T.DecimalType)
         ):
             cols.append(F.col(field.name))
+        elif keep_amount_type and field.name == "total_sum" and isinstance(have, T.FractionalType):
+            cols.append(F.col(field.name).try_cast(T.DecimalType(28, 10)).alias(field.name))
         else:
             cols.append(F.col(field.name).try_cast(field.dataType).alias(field.name))
     return df.select(*cols)

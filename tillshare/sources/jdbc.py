@@ -203,7 +203,6 @@ def snapshot_tables(
     path: str,
     partition_by: Mapping[str, str] | None = None,
     cluster: bool = False,
-    files_per_partition: int = 1,
 ) -> DataFrame:
     """Write each table to ``<path>/<name>`` as Parquet and return (table_name, rows).
 
@@ -211,9 +210,8 @@ def snapshot_tables(
     folder), so later reports read only the days of their period.  Each task writes a file
     for every day in its input: reads split by date range are already clustered by day,
     but input in arrival order holds every day in every task.  For such input ``cluster``
-    shuffles the lines by (day, salt) first, where the salt, a hash of the row modulo
-    ``files_per_partition``, spreads one large day over that many tasks and files.  Counts
-    are taken from the written files.
+    rebalances the lines by day first: Spark joins small days and splits a large one over several
+    tasks and files by size.  Counts are taken from the written files.
     """
     parts = {schemas.RECEIPT_LINES: "receipt_date", **dict(partition_by or {})}
     result = []
@@ -222,8 +220,7 @@ def snapshot_tables(
         if name in parts:
             key = parts[name]
             if cluster:
-                salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_partition))
-                df = df.repartition(F.col(key), salt)
+                df = df.hint("rebalance", key)
             df.write.mode("errorifexists").partitionBy(key).parquet(target)
         else:
             df.write.mode("errorifexists").parquet(target)

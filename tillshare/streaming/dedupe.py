@@ -4,17 +4,24 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillshare import schemas
 from tillshare.operators.quality import dedupe_receipt_lines
-from tillshare.sources.upsert import read_keyed_table, touched_partitions
-from tillshare.streaming.source import AVAILABLE_NOW, receipt_line_stream, run_available
+from tillshare.sources.batches import read_if_written
+from tillshare.streaming.source import receipt_line_stream, run_available, start_batches
 
 MONTH = "receipt_month"
 
 
+def _months_of(rows: DataFrame) -> Column:
+    """A filter on the months that ``rows`` have, as literals, so the scan skips all other folders."""
+    months = [r[0] for r in rows.select(MONTH).distinct().collect()]
+    listed = F.col(MONTH).isin([m for m in months if m is not None])
+    return listed | F.col(MONTH).isNull() if None in months else listed
+
+
 def first_arrival_writer(clean: str):
     """foreachBatch writer: append the batch's first arrivals not yet in the clean table.
 
@@ -28,10 +35,10 @@ def first_arrival_writer(clean: str):
     def write(batch: DataFrame, _epoch: int) -> None:
         spark = batch.sparkSession
         firsts = dedupe_receipt_lines(batch).withColumn(MONTH, F.trunc(F.col("receipt_date"), "month")).persist()
-        current = read_keyed_table(spark, clean)
+        current = read_if_written(spark, clean)
         out = firsts
         if current is not None:
-            seen = current.where(touched_partitions(firsts, MONTH)).select(*schemas.LINE_IDENTITY)
+            seen = current.where(_months_of(firsts)).select(*schemas.LINE_IDENTITY)
             cond = reduce(lambda a, b: a & b, [firsts[k].eqNullSafe(seen[k]) for k in schemas.LINE_IDENTITY])
             out = firsts.join(seen, cond, "left_anti")
         out.write.mode("append").partitionBy(MONTH).parquet(clean)
@@ -40,15 +47,10 @@ def first_arrival_writer(clean: str):
     return write
 
 
-def start_dedupe(spark: SparkSession, source: str, root: str, trigger: dict | None = None):
+def start_dedupe(spark: SparkSession, source: str, root: str, trigger: dict | None = None, max_files: int | None = None):
     """Start the dedupe query appending first arrivals to ``<root>/clean_lines``."""
-    return (
-        receipt_line_stream(spark, source)
-        .writeStream.foreachBatch(first_arrival_writer(f"{root}/clean_lines"))
-        .option("checkpointLocation", f"{root}/_checkpoints/dedupe")
-        .trigger(**(trigger or AVAILABLE_NOW))
-        .start()
-    )
+    lines = receipt_line_stream(spark, source, max_files)
+    return start_batches(lines, first_arrival_writer(f"{root}/clean_lines"), f"{root}/_checkpoints/dedupe", trigger)
 
 
 def dedupe_stream(spark: SparkSession, source: str, root: str) -> DataFrame:

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from tillshare.functions.dates import Period
 from tillshare.operators.metrics import with_share
 from tillshare.operators.sales import sales_in_period
-from tillshare.sources.upsert import add_into, read_keyed_table
-from tillshare.streaming.source import AVAILABLE_NOW, receipt_line_stream, run_available
-from tillshare.streaming.totals import MONTH, TOTAL_KEYS, branded_stream, daily_totals, month_of_day
+from tillshare.sources.batches import read_if_written, write_batch
+from tillshare.streaming.source import receipt_line_stream, run_available, start_batches
+from tillshare.streaming.totals import branded_stream, daily_totals, totals_table
 
 KEYS = ["receipt_date", "brand"]
 REPORT_SCHEMA = "receipt_date date, brand string, total_sum decimal(29,2), total_sum_pct decimal(32,2)"
@@ -19,53 +19,43 @@ REPORT_SCHEMA = "receipt_date date, brand string, total_sum decimal(29,2), total
 def refresh_writer(products: DataFrame, period: Period, root: str):
     """foreachBatch writer keeping ``<root>/report`` equal to the day report of all lines seen.
 
-    Per batch, in this order: add the batch's exact (day, brand) totals into
-    ``<root>/totals`` once per batch id; rewrite the report if the batch touched the period
-    (or its totals were added by an earlier, interrupted attempt); then record the batch id
-    and its ``received_at`` range in ``<root>/progress``.  A batch id already recorded is
-    skipped, and every step is safe to repeat, so a replayed batch changes nothing.
+    Per batch, in this order: store the batch's exact (day, brand) totals; rewrite the report
+    from the totals of all batches; then record the batch's ``received_at`` range in
+    ``<root>/progress``.  Every step gives the same result when it is repeated, so a replay
+    completes an interrupted batch and changes nothing after a whole one.
     """
-    totals, progress, report = f"{root}/totals", f"{root}/progress", f"{root}/report"
+    totals, progress, report = totals_table(f"{root}/totals"), f"{root}/progress", f"{root}/report"
 
     def write(batch: DataFrame, epoch: int) -> None:
-        session = batch.sparkSession
-        done = read_keyed_table(session, progress)
-        if done is not None and done.where(F.col("epoch") == epoch).limit(1).count() > 0:
-            return
         batch = batch.persist()
-        delta = daily_totals(branded_stream(sales_in_period(batch, period), products)).persist()
-        first_attempt = add_into(
-            session, delta, totals, TOTAL_KEYS, ["lines", "total_sum"], MONTH, f"epoch-{epoch}", month_of_day()
-        )
-        current = read_keyed_table(session, totals)
-        if current is not None and (not first_attempt or not delta.isEmpty()):
-            day_totals = current.select(*KEYS, F.round(F.col("total_sum"), 2).alias("total_sum"))
-            rows = with_share(day_totals, KEYS).select(*KEYS, "total_sum", "total_sum_pct").orderBy(*KEYS)
-            rows.checkpoint().write.mode("overwrite").parquet(report)
+        totals.write(daily_totals(branded_stream(sales_in_period(batch, period), products)), epoch)
+        current = totals.read(batch.sparkSession)
+        day_totals = current.select(*KEYS, F.round(F.col("total_sum"), 2).alias("total_sum"))
+        rows = with_share(day_totals, KEYS).select(*KEYS, "total_sum", "total_sum_pct").orderBy(*KEYS)
+        rows.write.mode("overwrite").parquet(report)
         seen = batch.agg(
-            F.lit(epoch).cast("long").alias("epoch"),
             F.min("received_at").alias("received_from"),
             F.max("received_at").alias("received_to"),
             F.count(F.lit(1)).alias("lines"),
         )
-        seen.write.mode("append").parquet(progress)
-        delta.unpersist()
+        write_batch(seen, progress, epoch)
         batch.unpersist()
 
     return write
 
 
 def start_refresh(
-    spark: SparkSession, source: str, products: DataFrame, period: Period, root: str, trigger: dict | None = None
+    spark: SparkSession,
+    source: str,
+    products: DataFrame,
+    period: Period,
+    root: str,
+    trigger: dict | None = None,
+    max_files: int | None = None,
 ):
     """Start the query keeping ``<root>/report`` current; see :func:`refresh_writer`."""
-    return (
-        receipt_line_stream(spark, source)
-        .writeStream.foreachBatch(refresh_writer(products, period, root))
-        .option("checkpointLocation", f"{root}/_checkpoints/refresh")
-        .trigger(**(trigger or AVAILABLE_NOW))
-        .start()
-    )
+    lines = receipt_line_stream(spark, source, max_files)
+    return start_batches(lines, refresh_writer(products, period, root), f"{root}/_checkpoints/refresh", trigger)
 
 
 def refresh_day_report(spark: SparkSession, source: str, products: DataFrame, period: Period, root: str) -> DataFrame:
@@ -73,9 +63,9 @@ def refresh_day_report(spark: SparkSession, source: str, products: DataFrame, pe
 
     The streaming checkpoint records which files were processed; the ``progress`` table
     records, per batch, the range of ``received_at`` it covered.  Exact totals per (day,
-    brand) are added into a table once per batch (a replay adds nothing), and the rounded
-    report with shares within the day is rewritten whenever totals change.
+    brand) are stored once per batch (a replay adds nothing), and the rounded report with
+    shares within the day is rewritten from them.
     """
     run_available(start_refresh(spark, source, products, period, root))
-    report = read_keyed_table(spark, f"{root}/report")
+    report = read_if_written(spark, f"{root}/report")
     return report if report is not None else spark.createDataFrame([], REPORT_SCHEMA)

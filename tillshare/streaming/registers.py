@@ -7,42 +7,38 @@ from pyspark.sql import functions as F
 
 from tillshare.functions.columns import day_start_micros
 from tillshare.operators.registers import derive_register_activity
-from tillshare.sources.upsert import read_upserted, upsert
-from tillshare.streaming.source import AVAILABLE_NOW, receipt_line_stream, run_available
+from tillshare.sources.batches import BatchedTable
+from tillshare.streaming.source import receipt_line_stream, run_available, start_batches
 
 ACTIVITY_COLUMNS = ["kkt_number", "receipt_date_min", "receipt_date_max", "lines"]
 DELAY_COLUMNS = ["receipt_date", "on_time", "late_1_3", "late_4_plus", "max_delay_days"]
 
 
-def _upserting(table: str, keys: list[str]):
-    def write(batch: DataFrame, _epoch: int) -> None:
-        upsert(batch.sparkSession, batch, table, keys)
+def activity_table(path: str) -> BatchedTable:
+    """The table of each register's first and last sale day and line count, over all batches."""
+    return BatchedTable(path, ["kkt_number"], {"receipt_date_min": F.min, "receipt_date_max": F.max, "lines": F.sum})
 
-    return write
 
-
-def start_register_activity(spark: SparkSession, source: str, root: str, trigger: dict | None = None):
+def start_register_activity(
+    spark: SparkSession, source: str, root: str, trigger: dict | None = None, max_files: int | None = None
+):
     """Start the query keeping each register's first and last sale day and line count.
 
-    The aggregation is exact and order-independent, so the table equals the activity
-    derived from all lines however they arrive.  Rows are hash-bucketed by register so an
-    upsert rewrites only the buckets of registers seen in the batch.  ``trigger`` is passed
-    to ``writeStream.trigger``; by default the files available now are processed.
+    The result is exact and independent of order, so the table equals the activity derived from all
+    lines however they arrive.  ``trigger`` is passed to ``writeStream.trigger``; by default the
+    files available now are processed.  ``max_files`` limits the files of one micro-batch.
     """
-    activity = derive_register_activity(receipt_line_stream(spark, source))
-    return (
-        activity.writeStream.outputMode("update")
-        .foreachBatch(_upserting(f"{root}/register_activity", ["kkt_number"]))
-        .option("checkpointLocation", f"{root}/_checkpoints/activity")
-        .trigger(**(trigger or AVAILABLE_NOW))
-        .start()
-    )
+
+    def write(batch: DataFrame, epoch: int) -> None:
+        activity_table(f"{root}/register_activity").write(derive_register_activity(batch), epoch)
+
+    return start_batches(receipt_line_stream(spark, source, max_files), write, f"{root}/_checkpoints/activity", trigger)
 
 
 def register_activity(spark: SparkSession, source: str, root: str) -> DataFrame:
     """Run the activity query over the files available now and return its table."""
     run_available(start_register_activity(spark, source, root))
-    return read_upserted(spark, f"{root}/register_activity", ACTIVITY_COLUMNS)
+    return activity_table(f"{root}/register_activity").read(spark).select(*ACTIVITY_COLUMNS)
 
 
 def delay_days() -> F.Column:
@@ -63,19 +59,24 @@ def delivery_delays(lines: DataFrame) -> DataFrame:
     )
 
 
-def start_late_arrivals(spark: SparkSession, source: str, root: str, trigger: dict | None = None):
-    """Start the delivery-delay monitor, upserting per-day counts into ``<root>/delivery_delays``."""
-    return (
-        delivery_delays(receipt_line_stream(spark, source))
-        .writeStream.outputMode("update")
-        .foreachBatch(_upserting(f"{root}/delivery_delays", ["receipt_date"]))
-        .option("checkpointLocation", f"{root}/_checkpoints/delays")
-        .trigger(**(trigger or AVAILABLE_NOW))
-        .start()
-    )
+def delays_table(path: str) -> BatchedTable:
+    """The table of delivery delays per sale day, over all batches."""
+    counts = {c: F.sum for c in ("on_time", "late_1_3", "late_4_plus")}
+    return BatchedTable(path, ["receipt_date"], {**counts, "max_delay_days": F.max})
+
+
+def start_late_arrivals(
+    spark: SparkSession, source: str, root: str, trigger: dict | None = None, max_files: int | None = None
+):
+    """Start the delivery-delay monitor, which adds each batch's counts to ``<root>/delivery_delays``."""
+
+    def write(batch: DataFrame, epoch: int) -> None:
+        delays_table(f"{root}/delivery_delays").write(delivery_delays(batch), epoch)
+
+    return start_batches(receipt_line_stream(spark, source, max_files), write, f"{root}/_checkpoints/delays", trigger)
 
 
 def late_arrivals(spark: SparkSession, source: str, root: str) -> DataFrame:
     """Run the delivery-delay monitor over the files available now and return its table."""
     run_available(start_late_arrivals(spark, source, root))
-    return read_upserted(spark, f"{root}/delivery_delays", DELAY_COLUMNS)
+    return delays_table(f"{root}/delivery_delays").read(spark).select(*DELAY_COLUMNS)

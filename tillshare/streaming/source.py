@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -19,6 +21,14 @@ def receipt_line_stream(spark: SparkSession, source: str, max_files_per_trigger:
     return reader.parquet(source)
 
 
+def start_batches(
+    rows: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Start handing micro-batches and their numbers to ``write``, resuming from ``checkpoint``."""
+    stream = rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    return stream.trigger(**(trigger or AVAILABLE_NOW)).start()
+
+
 def run_available(query: StreamingQuery) -> StreamingQuery:
     """Wait for a query started with an available-now trigger and surface its failure."""
     query.awaitTermination()

@@ -2,29 +2,21 @@
 
 from __future__ import annotations
 
-import datetime as dt
-from collections.abc import Iterator
-from decimal import Decimal
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tillshare import schemas
 from tillshare.functions.columns import day_start_micros
-from tillshare.sources.upsert import read_upserted, upsert
-from tillshare.streaming.source import AVAILABLE_NOW, receipt_line_stream, run_available
+from tillshare.sources.batches import BatchedTable, write_batch
+from tillshare.streaming.source import receipt_line_stream, run_available, start_batches
 
 TOTAL_COLUMNS = ["receipt_date", "brand", "lines", "total_sum"]
 TOTAL_KEYS = ["receipt_date", "brand"]
 
-# Totals tables hold one row per (day, brand); a month per folder keeps their files large.
-MONTH = "receipt_month"
-
 
-def month_of_day() -> F.Column:
-    return F.trunc(F.col("receipt_date"), "month")
+def totals_table(path: str) -> BatchedTable:
+    """The table of daily brand totals at ``path``, to which every batch adds its own sums."""
+    return BatchedTable(path, TOTAL_KEYS, {"lines": F.sum, "total_sum": F.sum})
 
 
 def branded_stream(lines: DataFrame, products: DataFrame) -> DataFrame:
@@ -40,128 +32,103 @@ def daily_totals(branded: DataFrame) -> DataFrame:
 
 
 def start_daily_brand_totals(
-    spark: SparkSession, source: str, products: DataFrame, table: str, checkpoint: str, trigger: dict | None = None
+    spark: SparkSession,
+    source: str,
+    products: DataFrame,
+    table: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    max_files: int | None = None,
 ):
     """Start the query keeping ``table`` equal to the daily brand totals of all lines seen.
 
-    No watermark: a line counts however late it arrives.  Each micro-batch emits the full
-    current totals of the days and brands it touched (update mode), and they replace the
-    table's rows of those keys, rewriting only the touched months; replaying a batch writes
-    the same values again.  ``trigger`` is passed to ``writeStream.trigger`` (for example
-    ``{"processingTime": "1 minute"}`` to run continuously); by default the query processes
-    the files available now and stops.
+    A line counts however late it arrives.  Each micro-batch is summed per day and brand and
+    stored under its own number, so a repeated batch adds nothing.  ``trigger`` is passed to
+    ``writeStream.trigger`` (for example ``{"processingTime": "1 minute"}`` to run continuously); by
+    default the query processes the files available now and stops.  ``max_files`` limits the files of
+    one micro-batch, so a backlog is worked off in several.
     """
-    totals = daily_totals(branded_stream(receipt_line_stream(spark, source), products))
 
-    def write(batch: DataFrame, _epoch: int) -> None:
-        upsert(batch.sparkSession, batch, table, TOTAL_KEYS, partition_column=MONTH, partition_expr=month_of_day())
+    def write(batch: DataFrame, epoch: int) -> None:
+        totals_table(table).write(daily_totals(branded_stream(batch, products)), epoch)
 
-    return (
-        totals.writeStream.outputMode("update")
-        .foreachBatch(write)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or AVAILABLE_NOW))
-        .start()
-    )
+    return start_batches(receipt_line_stream(spark, source, max_files), write, checkpoint, trigger)
 
 
-def daily_brand_totals(spark: SparkSession, source: str, products: DataFrame, root: str) -> DataFrame:
+def daily_brand_totals(spark: SparkSession, source: str, products: DataFrame, root: str, max_files: int | None = None) -> DataFrame:
     """Run the totals query over the files available now and return the table."""
     table = f"{root}/daily_brand_totals"
-    run_available(start_daily_brand_totals(spark, source, products, table, f"{root}/_checkpoints/totals"))
-    return read_upserted(spark, table, TOTAL_COLUMNS)
+    run_available(start_daily_brand_totals(spark, source, products, table, f"{root}/_checkpoints/totals", max_files=max_files))
+    return totals_table(table).read(spark).select(*TOTAL_COLUMNS)
 
 
 # --- totals that close each day ----------------------------------------------------------
 
 CLOSE_AFTER_DAYS = 4
-LATENESS_SLACK = "1 hour"
-
 
-def late_flag(days: int = CLOSE_AFTER_DAYS) -> F.Column:
-    """True when a line arrived at or after 00:00 UTC ``days`` days after its sale day."""
-    return F.unix_micros(F.col("received_at")) >= day_start_micros(F.date_add(F.col("receipt_date"), days))
 
+def close_micros(days: int = CLOSE_AFTER_DAYS) -> F.Column:
+    """When a line's sale day closes: 00:00 UTC ``days`` days after it."""
+    return day_start_micros(F.date_add(F.col("receipt_date"), days))
 
-_STATE_SCHEMA = "lines long, cents long, close_ms long"
-_CLOSED_SCHEMA = "receipt_date date, brand string, lines long, total_sum decimal(28,2)"
 
+def late_flag(days: int = CLOSE_AFTER_DAYS) -> F.Column:
+    """True when a line arrived at or after the close of its sale day."""
+    return F.unix_micros(F.col("received_at")) >= close_micros(days)
 
-def _close_days(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Accumulate a (day, brand) group and emit it once the watermark passes its close time.
 
-    Amounts arrive as whole cents and are summed per batch by pandas; the state keeps the
-    exact integer, NULL while no amount has been seen.
-    """
-    day, brand = key
-    if state.hasTimedOut:
-        lines, cents, _ = state.get
-        state.remove()
-        total = None if cents is None else Decimal(int(cents)).scaleb(-2)
-        yield pd.DataFrame({"receipt_date": [day], "brand": [brand], "lines": [lines], "total_sum": [total]})
-        return
-    lines, cents, close_ms = state.get if state.exists else (0, None, None)
-    for pdf in batches:
-        lines += len(pdf)
-        amounts = pdf["cents"].dropna()
-        if len(amounts):
-            cents = (cents or 0) + int(amounts.astype("int64").sum())
-    if close_ms is None:
-        start = dt.datetime.combine(day, dt.time(), tzinfo=dt.timezone.utc)
-        close_ms = int((start + dt.timedelta(days=CLOSE_AFTER_DAYS)).timestamp() * 1000)
-    state.update((lines, cents, close_ms))
-    state.setTimeoutTimestamp(close_ms)
+def _newest_arrival(path: str) -> BatchedTable:
+    return BatchedTable(path, [], {"received_at": F.max})
 
 
 def start_closing_totals(
     spark: SparkSession,
     source: str,
     products: DataFrame,
-    closed_table: str,
-    late_table: str,
-    checkpoints: str,
+    root: str,
     trigger: dict | None = None,
+    max_files: int | None = None,
 ):
-    """Start the two queries of closing daily totals: late lines, and closed (day, brand) totals.
-
-    A line is late when it arrives three full days after its sale day ended; late lines go
-    unchanged to ``late_table``.  On-time lines are summed per (day, brand) in state; a
-    group is emitted once, into ``closed_table``, when the arrival-time watermark passes
-    the day's close.  Both sinks are Parquet file sinks, which commit each batch exactly
-    once.  Lines must arrive in ``received_at`` order, give or take ``LATENESS_SLACK``:
-    Spark drops lines older than the watermark from the stateful aggregation.  ``trigger``
-    is as for :func:`start_daily_brand_totals`.
+    """Start the query behind :func:`closed_totals` and :func:`late_lines`.
+
+    A line is late when it arrives three full days after its sale day ended.  Late lines are kept
+    unchanged in a table of their own; on-time lines are added to the totals of their day and
+    brand, in whatever order the files are read.  ``trigger`` and ``max_files`` are as for
+    :func:`start_daily_brand_totals`.
     """
-    lines = receipt_line_stream(spark, source)
-    late = lines.where(late_flag()).select(*schemas.LINE_COLUMNS)
-    q_late = (
-        late.writeStream.format("parquet")
-        .option("path", late_table)
-        .option("checkpointLocation", f"{checkpoints}/late")
-        .trigger(**(trigger or AVAILABLE_NOW))
-        .start()
-    )
-    # The watermark is taken before late lines are split off, so every arrival advances it.
-    watermarked = lines.withWatermark("received_at", LATENESS_SLACK)
-    on_time = branded_stream(watermarked.where(~late_flag()), products)
-    cents = (F.col("total_sum") * F.lit(100)).cast("long").alias("cents")
-    closed = on_time.select("receipt_date", "brand", cents, "received_at").groupBy("receipt_date", "brand").applyInPandasWithState(
-        _close_days, _CLOSED_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
-    )
-    q_closed = (
-        closed.writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", closed_table)
-        .option("checkpointLocation", f"{checkpoints}/closed")
-        .trigger(**(trigger or AVAILABLE_NOW))
-        .start()
-    )
-    return q_late, q_closed
+
+    def write(batch: DataFrame, epoch: int) -> None:
+        batch = batch.persist()
+        write_batch(batch.where(late_flag()), f"{root}/late_lines", epoch)
+        on_time = batch.where(~F.coalesce(late_flag(), F.lit(False)))
+        totals_table(f"{root}/on_time_totals").write(daily_totals(branded_stream(on_time, products)), epoch)
+        _newest_arrival(f"{root}/newest_arrival").write(batch.select("received_at"), epoch)
+        batch.unpersist()
+
+    return start_batches(receipt_line_stream(spark, source, max_files), write, f"{root}/_checkpoints/closing", trigger)
+
+
+def closed_totals(spark: SparkSession, root: str, ended: bool = False) -> DataFrame:
+    """Totals of on-time lines for every day that has closed.
+
+    A day is closed once any line has arrived after its close.  An on-time line that is read
+    later still corrects its day.  When the stream has ``ended``, all days are closed.
+    """
+    totals = totals_table(f"{root}/on_time_totals").read(spark).select(*TOTAL_COLUMNS)
+    if ended:
+        return totals
+    newest = _newest_arrival(f"{root}/newest_arrival").read(spark).first()["received_at"]
+    return totals.where(close_micros() <= F.unix_micros(F.lit(newest).cast("timestamp")))
+
+
+def late_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The lines that arrived after their day had closed."""
+    return spark.read.parquet(f"{root}/late_lines").select(*schemas.LINE_COLUMNS)
 
 
-def closing_brand_totals(spark: SparkSession, source: str, products: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
-    """Run both closing-totals queries over the files available now; return closed and late rows."""
-    closed, late = f"{root}/closed_totals", f"{root}/late_lines"
-    for q in start_closing_totals(spark, source, products, closed, late, f"{root}/_checkpoints"):
-        run_available(q)
-    return spark.read.parquet(closed).select(*TOTAL_COLUMNS), spark.read.parquet(late).select(*schemas.LINE_COLUMNS)
+def closing_brand_totals(
+    spark: SparkSession, source: str, products: DataFrame, root: str, ended: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """Run the query over the files available now; return the closed totals and the late lines."""
+    run_available(start_closing_totals(spark, source, products, root))
+    return closed_totals(spark, root, ended), late_lines(spark, root)
