@@ -66,7 +66,7 @@ def test_clustered_snapshot_splits_only_a_large_day(spark, sf001, scratch):
     large = dt.date(2019, 9, 1)
     copies = lines.withColumn("i", F.explode(F.sequence(F.lit(1), F.lit(6)))).withColumn("receipt_date", F.lit(large))
     more = copies.withColumn("fiscal_doc_number", F.xxhash64("kkt_number", "fiscal_doc_number", "i")).drop("i")
-    lines = august.unionAll(more).repartition(6)
+    lines = august.unionAll(more).repartition(6).checkpoint()
     size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
     before = spark.conf.get(size)
     spark.conf.set(size, "64k")
