@@ -123,9 +123,10 @@ def test_mix_meets_targets_and_never_exceeds_repeats(documents):
     assert words_taken(mixed_spans(docs.limit(0), mix)).count() == 0
 
 
-def test_shards_have_nearly_equal_bytes(documents):
+@pytest.mark.parametrize("cell_bytes", [1 << 27, 500])
+def test_shards_have_nearly_equal_bytes(documents, cell_bytes):
     rows = [r for r in ROWS if r[0] != 83] * 3
-    found = shard_documents(documents(rows), 7).collect()
+    found = shard_documents(documents(rows), 7, cell_bytes=cell_bytes).collect()
     size = lambda t: len((t or "").encode()) + 16
     assert sorted((str(r.doc_id), str(r.text), r["size"]) for r in found) == sorted((str(d), str(t), size(t)) for d, t in rows)
     total = [0] * 7

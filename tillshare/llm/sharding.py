@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillshare.llm.ordering import checkpointed, interval_index
@@ -61,28 +61,30 @@ def shard_documents(documents: DataFrame, shards: int, id_col: str = "doc_id", t
     their text and then of their id, so equal texts lie side by side and share a shard unless it
     ends among them.  Shards end where the exact bytes up to there match an equal share, within
     ``tolerance`` of a shard or one document.  Only counts per probe reach the driver.  Whole
-    documents move once, in cells of about ``cell_bytes``, so that a shard of any size is
-    spread over many tasks.  NULL texts have no bytes; rows that repeat id and text stay together; an
-    empty table gives an empty result.
+    documents move once.  Inside a shard they are dealt by their ids into cells of about
+    ``cell_bytes``, numbered one after the other, so a shard of any size is spread over many tasks
+    and equal texts are spread over its cells.  NULL texts have no bytes; rows that repeat id and text
+    stay together; an empty table gives an empty result.
     """
     text_key = F.shiftrightunsigned(F.xxhash64(text_col), 1)
     id_key = F.shiftrightunsigned(F.xxhash64(F.col(id_col), F.lit(1)), 1)
     size = (F.coalesce(F.octet_length(text_col), F.lit(0)) + overhead).cast("long")
     keys = checkpointed(documents.select(text_key.alias("first"), id_key.alias("second"), size.alias("size")))
     total = keys.agg(F.sum("size")).first()[0] or 0
+    share = total / shards
     cells = max(1, -(-total // (shards * cell_bytes)))
-    share = total / (shards * cells)
-    bounds = _splitters(keys, [share * i for i in range(1, shards * cells)], tolerance * share) if total else []
+    bounds = _splitters(keys, [share * i for i in range(1, shards)], tolerance * share) if total else []
 
-    def cell(first: Column, second: Column) -> Column:
-        return interval_index(bounds, lambda b: (first > b[0]) | ((first == b[0]) & (second >= b[1])))
+    def placed(rows: DataFrame) -> DataFrame:
+        first, second = F.col("first"), F.col("second")
+        shard = interval_index(bounds, lambda b: (first > b[0]) | ((first == b[0]) & (second >= b[1])))
+        return rows.withColumn("shard", shard).withColumn("cell", F.pmod(second, F.lit(cells)))
 
-    filled = dict(keys.groupBy(cell(F.col("first"), F.col("second")).alias("cell")).count().collect())
-    before = [sum(filled.get(c, 0) for c in range(i - i % cells, i)) for i in range(shards * cells)]
-    placed = documents.select("*", size.alias("_size"), text_key.alias("_first"), id_key.alias("_second"))
-    placed = placed.withColumn("_cell", cell(F.col("_first"), F.col("_second")))
-    number = F.row_number().over(Window.partitionBy("_cell").orderBy("_first", "_second"))
-    slot = F.element_at(F.lit(before), F.col("_cell") + 1) + number - 1
-    placed = placed.withColumn("_slot", slot.cast("long"))
-    new = [F.col("_size").alias("size"), F.floor(F.col("_cell") / cells).cast("int").alias("shard"), F.col("_slot").alias("slot")]
-    return placed.select(*[F.col(f"`{c}`") for c in documents.columns if c not in ("size", "shard", "slot")], *new)
+    earlier = Window.partitionBy("shard").orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
+    counts = placed(keys).groupBy("shard", "cell").agg(F.count(F.lit(1)).alias("n"))
+    counts = counts.select("shard", "cell", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    kept = F.struct(*[F.col(f"`{c}`") for c in documents.columns if c not in ("size", "shard", "slot")]).alias("kept")
+    rows = placed(documents.select(kept, size.alias("size"), text_key.alias("first"), id_key.alias("second")))
+    inside = F.row_number().over(Window.partitionBy("shard", "cell").orderBy("first", "second")) - 1
+    numbered = rows.withColumn("inside", inside).join(counts, ["shard", "cell"])
+    return numbered.select("kept.*", "size", "shard", (F.col("before") + F.col("inside")).alias("slot"))
