@@ -62,16 +62,14 @@ def reply_ordered(messages: DataFrame, id_col: str = "message_id", text_col: str
     earlier = F.coalesce(F.when(F.col("exact") < F.col("id"), F.col("exact")), F.when(F.col("alike") < F.col("id"), F.col("alike")))
     links = checkpointed(linked.select("id", earlier.alias("parent")).where("parent IS NOT NULL"))
 
-    # Every round doubles the number of replies that ``above`` lies up the conversation.
-    climbing = checkpointed(links.select("id", F.col("parent").alias("above"), F.lit(1).alias("depth")))
-    while True:
-        higher = climbing.select(F.col("id").alias("above"), F.col("above").alias("_above"), F.col("depth").alias("_depth"))
-        climbed = climbing.join(higher, "above", "left")
-        climbed = checkpointed(climbed.select("id", F.coalesce("_above", "above").alias("above"), (F.col("depth") + F.coalesce("_depth", F.lit(0))).alias("depth"), F.col("_above").isNotNull().alias("_moved")))
-        moved = climbed.where("_moved").limit(1).count()
-        climbing = climbed.drop("_moved")
-        if not moved:
-            break
+    # Every round doubles the number of replies that ``above`` lies up the conversation.  Messages
+    # that have reached its first message rest; the others look up how far their ``above`` has come.
+    climbing = checkpointed(links.select("id", F.col("parent").alias("above"), F.lit(1).alias("depth"), F.lit(False).alias("first")))
+    while climbing.where("NOT first").limit(1).count():
+        higher = climbing.select(F.col("id").alias("above"), F.col("above").alias("_above"), F.col("depth").alias("_depth"), F.col("first").alias("_first"))
+        climbed = climbing.where("NOT first").join(higher, "above", "left")
+        climbed = climbed.select("id", F.coalesce("_above", "above").alias("above"), (F.col("depth") + F.coalesce("_depth", F.lit(0))).alias("depth"), F.coalesce("_first", F.lit(True)).alias("first"))
+        climbing = checkpointed(climbing.where("first").union(climbed))
     placed = hashes.select("id").join(climbing, "id", "left").join(links, "id", "left")
     placed = placed.select("id", F.coalesce("above", "id").alias("conversation"), "parent", F.coalesce("depth", F.lit(0)).alias("depth"))
     placed = with_running_total(placed, ["conversation"], ["depth", "id"], F.lit(1), "position").withColumnRenamed("id", "_id")
