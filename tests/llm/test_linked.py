@@ -22,7 +22,7 @@ def test_vectors_link_like_all_pairs(spark):
     centre = random.standard_normal((6, 16))
     rows = [(i, (centre[i % 6] + 0.05 * (i % 5) * random.standard_normal(16)).tolist(), i % 2) for i in range(120)]
     rows += [(200, rows[0][1], 0), (201, rows[0][1], 1), (202, None, 0), (203, [0.0] * 16, 0), (204, [float("nan")] * 16, 0), (205, rows[0][1], None), (206, [None] + rows[0][1][1:], 0)]
-    found = {r.vec_id: r for r in embedding_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"), block=32, window=8).collect()}
+    found = {r.vec_id: r for r in embedding_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"), block=32).collect()}
     usable = {i: (np.array(v) / np.linalg.norm(v), label) for i, v, label in rows if i not in (202, 203, 204, 205, 206)}
     near = {i: {j for j, (b, m) in usable.items() if i != j and label == m and a @ b >= 0.98} for i, (a, label) in usable.items()}
     component = {i: i for i, _, _ in rows}
@@ -34,6 +34,24 @@ def test_vectors_link_like_all_pairs(spark):
     assert all(r.kept == (r.component_id == i) for i, r in found.items())
 
 
+def test_loose_group_keeps_every_link(spark):
+    # One group around a common centre: most vectors are near, but only some pairs are near enough.
+    random = np.random.default_rng(4)
+    centre = random.standard_normal(64)
+    vectors = centre / np.linalg.norm(centre) + 0.19 * random.standard_normal((5_000, 64)) / 8
+    vectors[1::2] = vectors[::2] + 0.15 * random.standard_normal((2_500, 64)) / 8
+    unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    close = unit @ unit.T >= 0.98
+    np.fill_diagonal(close, False)
+    component = np.arange(5_000)
+    while (lower := np.array([min(c, component[near].min(initial=c)) for c, near in zip(component, close)])).tolist() != component.tolist():
+        component = lower
+    table = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, label int")
+    found = {r.vec_id: (r.n_links, r.component_id) for r in embedding_duplicates(table).collect()}
+    assert 500 < len(set(component.tolist())) < 1_000
+    assert found == {i: (int(near.sum()), int(component[i])) for i, near in enumerate(close)}
+
+
 def test_archives_return_every_page(spark, scratch):
     long = "<p>é</p>" * 50_000
     pages = [(3, "http://a/ b", "x" * 100), (1, None, "x" * 100), (2, "http://é", "short"), (4, "u", "short"), (5, "u", None), (6, "u", long), (7, "u", long), (None, "u", "x" * 100)]

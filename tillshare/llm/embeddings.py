@@ -1,4 +1,4 @@
-"""Near-duplicate vectors by passes over sorted random projections."""
+"""Near-duplicate vectors, found exactly by cells around pivots."""
 
 from __future__ import annotations
 
@@ -12,17 +12,12 @@ from pyspark.sql import functions as F
 
 from tillshare.llm.components import connected_components
 from tillshare.llm.groups import dealt_in_chunks, whole_groups
-from tillshare.llm.ordering import checkpointed, with_running_total
+from tillshare.llm.ordering import checkpointed
 
-# Hashes, one bit each, that make up the key of a pass.
-_BITS = 48
-
-
-def _codes(vectors: np.ndarray, passes: int) -> np.ndarray:
-    """Per vector and pass: on which side of _BITS random planes it lies, as one number."""
-    planes = np.random.Generator(np.random.PCG64(48)).standard_normal((passes, _BITS, vectors.shape[1]))
-    sides = np.einsum("pbd,nd->npb", planes, vectors) > 0
-    return sides @ (1 << np.arange(_BITS - 1, -1, -1, dtype=np.int64))
+# Pivots of all labels together: bounds what the driver holds, not what is found.
+_MOST_PIVOTS = 4096
+# Vectors compared with the pivots at once.
+_AT_ONCE = 1024
 
 
 def _unit(column: pa.ChunkedArray) -> np.ndarray:
@@ -32,14 +27,57 @@ def _unit(column: pa.ChunkedArray) -> np.ndarray:
     return rows / np.sqrt((rows * rows).sum(axis=1))[:, None]
 
 
-def embedding_duplicates(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", label_col: str = "label", least: float = 0.98, passes: int = 16, window: int = 32, block: int = 1024) -> DataFrame:
+def _pivots(nodes: DataFrame, reach: float, cell: int) -> dict[int, np.ndarray]:
+    """Per group about one unit vector in ``cell``, none within twice ``reach`` of another."""
+    key = F.xxhash64(F.lit(48), "node")
+    drawn = nodes.where(F.pmod(key, F.lit(cell)) == 0).orderBy(key).limit(_MOST_PIVOTS).select("group", "vector").collect()
+    found: dict[int, list[np.ndarray]] = {}
+    for group, vector in drawn:
+        unit = np.array(vector, float)
+        unit /= np.linalg.norm(unit)
+        others = found.setdefault(group, [])
+        if not others or (np.linalg.norm(np.array(others) - unit, axis=1) > 2 * reach).all():
+            others.append(unit)
+    return {group: np.array(units) for group, units in found.items()}
+
+
+def _cells(unit: np.ndarray, pivots: np.ndarray, reach: float) -> list[list[int]]:
+    """Per vector its home, the cell of the nearest pivot, and then all cells that begin within ``reach``.
+
+    The border between two cells is the plane halfway between their pivots, so whatever lies within
+    ``reach`` of a vector visits that vector's home.
+    """
+    found = []
+    for at in range(0, len(unit), _AT_ONCE):
+        near = unit[at : at + _AT_ONCE] @ pivots.T
+        home = near.argmax(axis=1)
+        apart = np.sqrt(np.maximum(0, 2 - 2 * pivots[home] @ pivots.T))
+        visited = near.max(axis=1)[:, None] - near <= reach * apart + 1e-6
+        visited[np.arange(len(home)), home] = False
+        found += [[h, *np.flatnonzero(v).tolist()] for h, v in zip(home.tolist(), visited)]
+    return found
+
+
+def _roots(close: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric matrix of links, the first row that it is connected to."""
+    root, left = np.arange(len(close)), close.any(axis=1)
+    for i in np.flatnonzero(left):
+        reached = np.array([i]) if left[i] else np.array([], int)
+        while len(reached):
+            root[reached], left[reached] = i, False
+            reached = np.flatnonzero(close[reached].any(axis=0) & left)
+    return root
+
+
+def embedding_duplicates(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", label_col: str = "label", least: float = 0.98, block: int = 1024) -> DataFrame:
     """One row per vector: id, n_links, component_id, kept.
 
-    Two vectors with equal labels link when their cosine, in double precision, is ``least`` or more.
-    Equal vectors are one node from the start.  Each pass sorts the nodes of a label by the
-    concatenated bits of random projections and compares each with the next ``window``; close pairs
-    of all passes are united into components.  Links are then counted exactly among all members of
-    each component, in chunks of ``block``, so a window never limits a vector's partners.
+    Two vectors with equal labels link when their cosine, in double precision, is ``least`` or more;
+    every such pair is found.  Equal vectors are one node from the start.  The nodes of a label are
+    split into cells around pivots drawn from them, about one in ``block``.  Each node also visits the
+    cells near enough to hold a partner, so it meets all its partners in its own cell, where its
+    links are counted.  Large cells are compared in chunks of ``block``.  Work grows with the square of a
+    label's size where its vectors lie too evenly for cells to part them.
 
     Vectors that are NULL, zero, or hold NULL or non-finite components, and rows without a label or an
     id, link with nothing.  Vectors of one label must have equal lengths to be compared; others never
@@ -52,53 +90,42 @@ def embedding_duplicates(vectors: DataFrame, id_col: str = "vec_id", vector_col:
     nodes = rows.where("vector IS NOT NULL").groupBy("label", "vector").agg(F.min("id").alias("node"), F.count(F.lit(1)).alias("copies"))
     nodes = checkpointed(nodes.select("*", group))
 
-    @F.pandas_udf("array<long>")
-    def codes(some: pd.Series) -> pd.Series:
-        result = pd.Series([None] * len(some), dtype=object)
-        lengths = some.map(len)
-        for n in lengths.unique():
-            of = np.flatnonzero(lengths == n)
-            for i, code in zip(of, _codes(np.stack(some.iloc[of]).astype(np.float64), passes)):
-                result.iat[i] = code
-        return result
-
-    sorted_ = nodes.select("group", "node", F.posexplode(codes("vector")).alias("pass", "code"))
-    sorted_ = with_running_total(sorted_, ["group", "pass"], ["code", "node"], F.lit(1), "place")
-    own = F.floor(F.col("place") / block)
-    blocks = F.when(F.col("place") % block >= block - window, F.array(own, own + 1)).otherwise(F.array(own))
-    sorted_ = sorted_.withColumn("block", F.explode(blocks)).join(nodes.select("node", "vector"), "node")
-    meeting = ["group", "pass", "block"]
-    sorted_ = sorted_.select(*meeting, "place", "node", "vector").repartition(*meeting).sortWithinPartitions(*meeting, "place")
-
-    def neighbours(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, meeting):
-            node = table["node"].to_numpy()
-            for begin, end in _runs(table, meeting):
-                unit, of = _unit(table["vector"].slice(begin, end - begin)), node[begin:end]
-                for step in range(1, min(window + 1, end - begin)):
-                    near = np.flatnonzero(np.einsum("nd,nd->n", unit[:-step], unit[step:]) >= least)
-                    yield pa.RecordBatch.from_arrays([pa.array(of[near]), pa.array(of[near + step])], names=["a", "b"])
-
-    components = connected_components(sorted_.mapInArrow(neighbours, "a long, b long"))
-    members = nodes.join(components, "node").select("component", "node", "vector", "copies")
-    meetings = dealt_in_chunks(members, "component", F.col("node"), block)
-
-    def counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys = ["component", "left", "right"]
+    reach = max(0.0, 2 - 2 * least) ** 0.5
+    pivots = _pivots(nodes, reach, block)
+
+    @F.pandas_udf("array<int>")
+    def cells(groups: pd.Series, some: pd.Series) -> pd.Series:
+        result = [[0]] * len(some)
+        for group, of in groups.groupby(groups).indices.items():
+            if group in pivots:
+                unit = np.stack(some.iloc[of]).astype(np.float64)
+                unit /= np.linalg.norm(unit, axis=1)[:, None]
+                for i, found in zip(of, _cells(unit, pivots[group], reach)):
+                    result[i] = found
+        return pd.Series(result, dtype=object)
+
+    members = nodes.select("group", "node", "vector", "copies", F.posexplode(cells("group", "vector")).alias("visit", "cell"))
+    members = checkpointed(members.select(F.xxhash64("group", "cell").alias("cell"), "node", "vector", "copies", (F.col("visit") == 0).alias("home")))
+    meetings = dealt_in_chunks(members, "cell", F.col("node"), block)
+
+    def compared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys = ["cell", "left", "right"]
         for table in whole_groups(batches, keys):
-            node, copies, side = (table[c].to_numpy() for c in ("node", "copies", "side"))
+            node, copies, side, home = (table[c].to_numpy() for c in ("node", "copies", "side", "home"))
             left, right = table["left"].to_numpy(), table["right"].to_numpy()
-            linked = np.zeros(len(node), np.int64)
             for begin, end in _runs(table, keys):
-                unit, weight = _unit(table["vector"].slice(begin, end - begin)), copies[begin:end]
+                unit, of = _unit(table["vector"].slice(begin, end - begin)), node[begin:end]
                 close = unit @ unit.T >= least
                 np.fill_diagonal(close, False)
                 if left[begin] != right[begin]:
                     close &= side[begin:end, None] != side[None, begin:end]
-                linked[begin:end] = close @ weight
-            yield pa.RecordBatch.from_arrays([pa.array(node), pa.array(linked)], names=["node", "links"])
+                linked = np.flatnonzero(close.any(axis=1))
+                links = np.where(home[begin:end], close @ copies[begin:end], 0)
+                yield pa.RecordBatch.from_arrays([pa.array(of[linked]), pa.array(of[_roots(close)[linked]]), pa.array(links[linked])], names=["a", "b", "links"])
 
-    links = meetings.mapInArrow(counts, "node long, links long").groupBy("node").agg(F.sum("links").alias("links"))
+    met = checkpointed(meetings.mapInArrow(compared, "a long, b long, links long"))
+    components = connected_components(met.select("a", "b"))
+    links = met.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
     found = nodes.join(components, "node", "left").join(links, "node", "left")
     found = found.select("label", "vector", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "node").alias("component"))
     joined = rows.join(found, ["label", "vector"], "left")
