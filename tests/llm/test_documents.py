@@ -171,3 +171,15 @@ def test_toxicity_learns_invented_insults(documents, spark):
     assert np.mean(right) >= 0.95 and score[100] >= 0.5 and max(score[101:]) < 0.5
     untaught = train_toxicity(documents(new).join(labels, "doc_id").limit(0))
     assert documents(new).select(untaught.score(F.col("text"))).first()[0] == 0.5
+
+
+def test_toxicity_sees_through_gaps_and_inserted_letters(documents, spark):
+    # The insults are invented words; labels say which texts hold one.
+    insults = ["grumbold", "snarfink", "blotwick"]
+    rows = [(i, text(40) + (f" {insults[i % 3]} " if i % 4 == 0 else " ") + text(5)) for i in range(300)]
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(300)], "doc_id long, toxic int")
+    model = train_toxicity(documents(rows).join(labels, "doc_id"))
+    hidden = ["g r u m b o l d", "sn a r f i nk", "grumxbold", "snaurfink", "blotwqick"]
+    new = [(i, f"{BASE[:100]} {word} {BASE[:100]}") for i, word in enumerate(["", *hidden])]
+    score = [r[0] for r in documents(new).select(model.score(F.col("text"))).collect()]
+    assert score[0] < 0.5 and min(score[1:]) >= 0.5

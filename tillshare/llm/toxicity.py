@@ -34,6 +34,27 @@ def letter_codes(text: str) -> np.ndarray:
     return codes[np.concatenate([[True], (codes[1:] != 0) | (codes[:-1] != 0)])]
 
 
+def with_gapped_words(codes: np.ndarray) -> np.ndarray:
+    """The codes, followed by what runs of three or more very short words spell together.
+
+    Runs of single letters are read by themselves, and once more where words of two letters join them.
+    """
+    ends = codes == 0
+    length = np.diff(np.flatnonzero(ends)) - 1
+    found = [codes]
+    for most in (1, 2):
+        short = np.concatenate([[False], length <= most, [False]])
+        inner = np.concatenate([[False], short[:-2] & short[1:-1] & short[2:], [False]])
+        run = inner[1:-1] | inner[:-2] | inner[2:]
+        first = run & ~np.concatenate([[False], run[:-1]])
+        number = np.cumsum(first)
+        run &= np.bincount(number, run & (length == most), number.max(initial=0) + 1)[number] > 0
+        if run.any():
+            word = np.cumsum(ends[:-1]) - 1
+            found += [codes[:-1][run[word] & (~ends[:-1] | first[word])][1:], codes[-1:]]
+    return np.concatenate(found)
+
+
 _ASCII = [0 if chr(i).isspace() else ord(chr(i).lower()) - 96 if chr(i).isalpha() else 255 for i in range(128)]
 
 
@@ -75,6 +96,18 @@ def word_map(word: str) -> dict[int, float]:
     return {code: value / norm**0.5 for code, value in mapped.items()}
 
 
+def with_inserted_letters(harmful: dict[str, int], most: int) -> dict[str, float]:
+    """The words and up to ``most`` variants with one letter put in, which share their word's count."""
+    places = [(word, i) for word in harmful if len(word) > 3 for i in range(1, len(word))][:most]
+    letters = np.array(list("abcdefghijklmnopqrstuvwxyz"))
+    each = min(len(letters), most // max(1, len(places)))
+    random, found = np.random.Generator(np.random.PCG64(48)), dict[str, float](harmful)
+    for word, i in places:
+        for letter in random.permutation(letters)[:each]:
+            found.setdefault(word[:i] + str(letter) + word[i:], harmful[word] / (each * (len(word) - 1)))
+    return found
+
+
 def _support_vector_machine(x: np.ndarray, y: np.ndarray, cost: np.ndarray) -> np.ndarray:
     """Weights, the last one for the constant, of a linear machine with squared hinge loss (Newton steps)."""
     x = np.column_stack([x, np.ones(len(x))])
@@ -114,7 +147,7 @@ class ToxicityModel:
         for i, text in enumerate(texts):
             best, counts = np.full(3, -2.0), np.zeros(2)
             for at in range(0, len(text), _CHARS_AT_ONCE):
-                values = word_values(letter_codes(text[at : at + _CHARS_AT_ONCE]), self.weights) + self.offset
+                values = word_values(with_gapped_words(letter_codes(text[at : at + _CHARS_AT_ONCE])), self.weights) + self.offset
                 best = np.sort(np.concatenate([best, np.partition(values, -3)[-3:] if len(values) > 3 else values]))[-3:]
                 counts += [(values > c).sum() for c in _COUNTED]
             found[i] = [*np.clip(best, -2, 2), *np.log1p(counts)]
@@ -137,7 +170,8 @@ def train_toxicity(labelled: DataFrame, landmarks: int = 320, words: int = 8_000
 
     At most ``most_documents`` labelled rows are used, chosen by a hash of their ids.  Every word of
     theirs is a labelled example: harmful if it occurs in toxic documents far more often than
-    chance allows, harmless if it is as common in the others.  The most telling harmful and most common
+    chance allows, harmless if it is as common in the others.  Harmful words are also learnt with a letter
+    put in.  The most telling harmful and most common
     harmless words are the landmarks of a Nyström map of the string kernel, on which the machine is
     trained; harmless words that it takes for harmful are then added to the examples and it is
     trained again.  Because the map is linear in subsequences, the machine becomes one weight per
@@ -159,6 +193,7 @@ def train_toxicity(labelled: DataFrame, landmarks: int = 320, words: int = 8_000
     purer = F.col("bad") / toxic > 4 * F.col("good") / clean
     telling = seen.where((F.col("lift") > 4) & (F.col("bad") > 2) & purer)
     harmful = {r["word"]: r["bad"] for r in telling.orderBy(F.desc("lift"), "word").limit(words).collect()}
+    examples = with_inserted_letters(harmful, words // 2)
     harmless = seen.where((F.col("lift") < 1) & (F.col("good") > 0))
     common = {r["word"]: r["good"] for r in harmless.orderBy(F.desc("good"), "word").limit(words // 2).collect()}
     rare = {r["word"]: r["good"] for r in harmless.orderBy(F.xxhash64("word")).limit(words // 2).collect()}
@@ -176,10 +211,10 @@ def train_toxicity(labelled: DataFrame, landmarks: int = 320, words: int = 8_000
         return weights
 
     def fitted(good: dict[str, int]) -> tuple[np.ndarray, float]:
-        codes = letter_codes(" ".join([*harmful, *good]))
+        codes = letter_codes(" ".join([*examples, *good]))
         near = np.column_stack([word_values(codes, spread(m)) for m in maps]) @ root
-        y = np.concatenate([np.ones(len(harmful)), -np.ones(len(good))])
-        cost = np.sqrt(np.array([*harmful.values(), *good.values()], float))
+        y = np.concatenate([np.ones(len(examples)), -np.ones(len(good))])
+        cost = np.sqrt(np.array([*examples.values(), *good.values()], float))
         cost[y > 0] *= cost[y < 0].sum() / max(1.0, cost[y > 0].sum())
         w = _support_vector_machine(near, y, _COST * cost)
         return spread(maps.T @ (root @ w[:-1])), float(w[-1])
