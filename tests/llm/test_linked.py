@@ -75,3 +75,11 @@ def test_conversations_from_quotes(spark):
         5: ("Hello there", 5, None, 0, 0), 6: ("No", 6, None, 0, 0), None: ("lost", None, None, None, None), 7: ("", 7, None, 0, 0),
     }
     assert split_levels("> > a\n> b\nc") == ("c", ["b", "a"])
+
+
+def test_trimmed_quotes_find_their_message(spark):
+    # Made-up messages: 3 and 4 quote parts of 1; 7 and 8 quote the same words, told apart by the deeper levels.
+    rows = [(1, "First point.\nIt has two lines. And more\n\nSecond paragraph here"), (2, "Other start"), (3, "> Second paragraph here\nYes"), (4, "> and more\nNo")]
+    rows += [(5, "> First point.\nAgreed, as I said."), (6, "> Other start\nAgreed, as I said."), (7, "> > Other start\n> Agreed,\n> as I said.\nGood"), (8, "> > > Other start\n> > Agreed, as I said.\n> Good\nBye")]
+    found = {r.message_id: (r.parent, r.conversation) for r in reply_ordered(spark.createDataFrame(rows, "message_id long, text string")).collect()}
+    assert found == {1: (None, 1), 2: (None, 2), 3: (1, 1), 4: (1, 1), 5: (1, 1), 6: (2, 2), 7: (6, 2), 8: (7, 2)}

@@ -5,12 +5,15 @@ from __future__ import annotations
 import re
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+import xxhash
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillshare.llm.ordering import checkpointed, with_running_total
 
+_PARAGRAPH = re.compile(r"\n\s*\n")
+_SENTENCE = re.compile(r"(?<=[.!?…。！？])\s+")
 _QUOTED = re.compile(r"((?:[ \t]*>)*)[ \t]?(.*)")
 
 
@@ -26,23 +29,55 @@ def split_levels(text: str | None) -> tuple[str, list[str]]:
     return own, quoted
 
 
-@F.pandas_udf(T.StructType().add("own", T.StringType()).add("quoted", T.ArrayType(T.StringType())))
-def _levels(texts: pd.Series) -> pd.DataFrame:
-    return pd.DataFrame([split_levels(t) for t in texts], columns=["own", "quoted"])
+def _plain(text: str) -> str:
+    """The text without regard to case, white space and line breaks."""
+    return " ".join(text.lower().split())
+
+
+def _sentences(text: str) -> set[str]:
+    return {s for part in _PARAGRAPH.split(text) for s in _SENTENCE.split(_plain(part))} - {""}
+
+
+def passages(text: str) -> set[str]:
+    """What a reply may quote of a text: all of it, its paragraphs, its lines and its sentences."""
+    return ({_plain(p) for p in [text, *_PARAGRAPH.split(text), *text.splitlines()]} | _sentences(text)) - {""}
+
 
+def _keys(text: str, answered: list[str]) -> list[tuple[int, int, int]]:
+    """(hash, depth, length) of each passage alone and together with what it answers, ever deeper.
 
-def _passage(text: Column) -> Column:
-    """Hash of a passage without regard to case, white space and line breaks; 0 for none."""
-    plain = F.trim(F.lower(F.regexp_replace(F.coalesce(text, F.lit("")), r"\s+", " ")))
-    return F.when(plain == "", F.lit(0).cast("long")).otherwise(F.xxhash64(plain))
+    A level is known by its longest sentence, which trimmed quotes tend to keep.  A text that answers
+    nothing has that as its context.
+    """
+    contexts = [""]
+    for level in answered:
+        if not (sentences := _sentences(level)):
+            break
+        contexts.append(f"{contexts[-1]}\n{max(sentences, key=lambda s: (len(s), s))}")
+    if len(contexts) == 1:
+        contexts.append("\n")
+    return [(xxhash.xxh64_intdigest(f"{p}\n{c}".encode("utf-8", "replace")) - (1 << 63), d, len(p)) for p in passages(text) for d, c in enumerate(contexts)]
+
+
+_KEYS = T.ArrayType(T.StructType().add("key", T.LongType()).add("depth", T.IntegerType()).add("length", T.IntegerType()))
+
+
+@F.pandas_udf(T.StructType().add("own", T.StringType()).add("said", T.ArrayType(T.LongType())).add("quoted", _KEYS))
+def _levels(texts: pd.Series) -> pd.DataFrame:
+    split = [split_levels(t) for t in texts]
+    named = lambda keys: [dict(zip(("key", "depth", "length"), k)) for k in keys]
+    rows = [(own, [k[0] for k in _keys(own, quoted)], named(_keys(quoted[0], quoted[1:])) if quoted else []) for own, quoted in split]
+    return pd.DataFrame(rows, columns=["own", "said", "quoted"])
 
 
 def reply_ordered(messages: DataFrame, id_col: str = "message_id", text_col: str = "text") -> DataFrame:
     """All columns of ``messages`` with quotes removed from the text, and conversation, parent, depth and position.
 
-    A quoted passage is joined, by the hash of its normalised words and of the passage that it answers
-    in turn, to the earliest message (smallest id) that says the same in answer to the same; failing
-    that, to the earliest one that says the same.  Only earlier messages count.  The conversation
+    A reply may quote a message whole or in part.  Each quoted passage is joined, by the hash of its
+    normalised words, to the earliest message (smallest id) that says it, and also to the earliest
+    that says it in answer to what the deeper quotes hold.  Of these messages the reply answers the one with
+    the longest passage in common, then the one that agrees with the most levels, then the one with the
+    most text in common, then the earliest.  Only earlier messages count.  The conversation
     is the id of the first message, ``depth`` the number of replies from there, and ``position`` counts
     its messages from 0 by depth and then by id, so no reply comes before what it answers.
 
@@ -52,15 +87,13 @@ def reply_ordered(messages: DataFrame, id_col: str = "message_id", text_col: str
     id share one place.
     """
     parsed = messages.withColumn("_levels", _levels(text_col))
-    quoted = [_passage(F.get("_levels.quoted", F.lit(i))).alias(name) for i, name in enumerate(["answered", "context"])]
-    hashes = parsed.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), _passage(F.col("_levels.own")).alias("own"), *quoted)
+    hashes = parsed.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), "_levels.said", "_levels.quoted")
     hashes = checkpointed(hashes.dropDuplicates(["id"]))
-    said = hashes.where("own <> 0")
-    exact = said.groupBy(F.col("own").alias("answered"), F.col("answered").alias("context")).agg(F.min("id").alias("exact"))
-    alike = said.groupBy(F.col("own").alias("answered")).agg(F.min("id").alias("alike"))
-    linked = hashes.where("answered <> 0").join(exact, ["answered", "context"], "left").join(alike, "answered", "left")
-    earlier = F.coalesce(F.when(F.col("exact") < F.col("id"), F.col("exact")), F.when(F.col("alike") < F.col("id"), F.col("alike")))
-    links = checkpointed(linked.select("id", earlier.alias("parent")).where("parent IS NOT NULL"))
+    said = hashes.select("id", F.explode("said").alias("key")).groupBy("key").agg(F.min("id").alias("parent"))
+    matched = hashes.select("id", F.inline("quoted")).join(said, "key").where("parent < id")
+    matched = matched.groupBy("id", "parent").agg(F.max("length").alias("longest"), F.max("depth").alias("depth"), F.sum("length").alias("all"))
+    best = F.max_by("parent", F.struct("longest", "depth", "all", -F.col("parent")))
+    links = checkpointed(matched.groupBy("id").agg(best.alias("parent")))
 
     # Every round doubles the number of replies that ``above`` lies up the conversation.  Messages
     # that have reached its first message rest; the others look up how far their ``above`` has come.
