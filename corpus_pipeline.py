@@ -23,11 +23,13 @@ def without_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The document with the smallest id of every group of near-duplicates.
 
-    Documents without an id cannot be told apart and stay.
+    Documents are told apart by id and text, so different texts that share an id all stay.  Documents
+    without an id stay too.
     """
-    groups = near_duplicates(docs, shingle=4, max_bits=4)
-    others = groups.where("component <> doc_id").select("doc_id")
-    single = docs.where("doc_id IS NOT NULL").join(others, "doc_id", "left_anti").dropDuplicates(["doc_id"])
+    named = docs.where("doc_id IS NOT NULL").withColumn("_row", F.xxhash64("doc_id", "text"))
+    groups = near_duplicates(named, id_col="_row", shingle=4, max_bits=4).select("_row", "component")
+    first = named.select("doc_id", "_row").join(groups.distinct(), "_row").groupBy("component").agg(F.min(F.struct("doc_id", "_row"))["_row"].alias("_row"))
+    single = named.join(first, "_row", "left_semi").dropDuplicates(["_row"])
     return single.select(docs.columns).union(docs.where("doc_id IS NULL"))
 
 

@@ -11,6 +11,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from corpus_pipeline import without_near_duplicates
 from tillshare.llm.fingerprints import signature
 from tillshare.llm.licenses import scan_licenses
 from tillshare.llm.mixing import Mix, mixed_documents, mixed_spans, words_taken
@@ -183,3 +184,10 @@ def test_toxicity_sees_through_gaps_and_inserted_letters(documents, spark):
     new = [(i, f"{BASE[:100]} {word} {BASE[:100]}") for i, word in enumerate(["", *hidden])]
     score = [r[0] for r in documents(new).select(model.score(F.col("text"))).collect()]
     assert score[0] < 0.5 and min(score[1:]) >= 0.5
+
+
+def test_different_texts_that_share_an_id_stay(documents, spark):
+    first, second, third = (" ".join(RANDOM.choice(WORDS) for _ in range(200)) for _ in range(3))
+    rows = [(1, first), (2, second), (2, first), (2, third), (3, second), (3, second), (None, first)]
+    kept = without_near_duplicates(spark, documents(rows), "").collect()
+    assert sorted((str(r.doc_id), r.text) for r in kept) == sorted([("1", first), ("2", second), ("2", third), ("None", first)])
