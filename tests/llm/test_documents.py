@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from corpus_pipeline import without_near_duplicates
 from tillshare.llm.fingerprints import signature
-from tillshare.llm.licenses import scan_licenses
+from tillshare.llm.licenses import NOTICES, scan_licenses
 from tillshare.llm.mixing import Mix, mixed_documents, mixed_spans, words_taken
 from tillshare.llm.packing import Capacity, best_fit, pack_documents
 from tillshare.llm.sharding import shard_documents
@@ -149,6 +149,19 @@ def test_license_spans(documents):
     assert found[6][1:] == ([], {"mit"})
 
 
+def test_notices_may_have_one_word_put_in_or_replaced(documents):
+    rows, labels = [(0, "released under the gnu license")], [None]
+    for notice, label in NOTICES.items():
+        words = notice.split()
+        for i, word in enumerate(words):
+            names = word.isupper() or word in label.split("-")
+            for edited in [words[:i] + ["permissive"] + words[i:]] + ([] if names else [words[:i] + ["other"] + words[i + 1 :]]):
+                rows.append((len(rows), "some text " + " ".join(edited) + " and more"))
+                labels.append(label)
+    found = {r.doc_id: [s.label for s in r.spans if not s.exact] for r in scan_licenses(documents(rows)).collect()}
+    assert found == {i: [label] if label else [] for i, label in enumerate(labels)}
+
+
 def test_signatures_estimate_generalised_jaccard():
     words = [RANDOM.choice(WORDS) for _ in range(2_000)]
     agree = []

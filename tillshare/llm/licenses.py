@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-GRAM = 3
 
 # Phrases that name a licence wherever their words follow one another.
 PHRASES = {
@@ -15,62 +14,77 @@ PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
-# Opening words of common notices, which documents often reword a little.
+# Opening words of common notices, which documents often reword a little.  Words in capitals tell the
+# licence from others and may not be missing.
 NOTICES = {
-    "released under the mit license": "mit",
+    "released under the MIT license": "mit",
     "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files": "mit",
-    "licensed under the apache license version 2 0": "apache-2",
+    "licensed under the APACHE license version 2 0": "apache-2",
     "you may not use this file except in compliance with the license": "apache-2",
-    "this work is licensed under the gnu general public license version 3": "gpl-3",
-    "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license": "gpl",
+    "this work is licensed under the GNU GENERAL public license version 3": "gpl-3",
+    "this program is free software you can redistribute it and or modify it under the terms of the GNU GENERAL public license": "gpl",
     "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met": "bsd",
-    "this source code form is subject to the terms of the mozilla public license v 2 0": "mpl-2",
-    "licensed under cc by nc 4 0": "cc-by-nc",
-    "licensed under a creative commons attribution noncommercial 4 0 international license": "cc-by-nc",
-    "licensed under a creative commons attribution sharealike 4 0 international license": "cc-by-sa",
+    "this source code form is subject to the terms of the MOZILLA public license v 2 0": "mpl-2",
+    "licensed under CC BY NC 4 0": "cc-by-nc",
+    "licensed under a CREATIVE COMMONS attribution NONCOMMERCIAL 4 0 international license": "cc-by-nc",
+    "licensed under a CREATIVE COMMONS attribution SHAREALIKE 4 0 international license": "cc-by-sa",
 }
 
 
-def _templates(documents: DataFrame, phrases: dict[str, str], notices: dict[str, str]) -> DataFrame:
-    """(gram, place, template, exact, label, grams): every run of GRAM words of every template."""
+def _templates(phrases: dict[str, str], notices: dict[str, str]) -> list[tuple]:
+    """(pair, place, gap, bits, template, exact, label, length, names): words of every template next to each other or one apart.
+
+    ``bits`` has a bit for each word of the pair, ``names`` for each word that must be found: those in capitals and numbers that are part of the label.
+    """
     rows = []
     for number, (text, label, exact) in enumerate([(t, v, True) for t, v in phrases.items()] + [(t, v, False) for t, v in notices.items()]):
         words = text.split()
-        grams = len(words) - GRAM + 1
-        rows += [(" ".join(words[i : i + GRAM]), i, number, exact, label, grams) for i in range(grams)]
-    return documents.sparkSession.createDataFrame(rows, "gram string, place int, template int, exact boolean, label string, grams int")
+        names = sum(1 << i for i, w in enumerate(words) if w.isupper() or w.isdigit() and w in label.split("-"))
+        rows += [(f"{words[i]} {words[i + gap]}".lower(), i, gap, 1 << i | 1 << i + gap, number, exact, label, len(words), names) for gap in (1, 2) for i in range(len(words) - gap)]
+    return rows
 
 
 def scan_licenses(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", phrases: dict[str, str] = PHRASES, notices: dict[str, str] = NOTICES, slack: int = 3, coverage: float = 0.7) -> DataFrame:
     """One row per document: id, n_words, and ``spans``, an array of (begin, end, label, exact, score).
 
-    Words are runs of ASCII digits, letters in lower case and anything beyond ASCII.  Every run of
-    three words of every text is hashed and joined with the templates' runs; a hit at word p of the
-    text and q of the template votes for diagonal p - q.  A phrase is found where one diagonal has
-    all of its runs.  For a notice, diagonals at most ``slack`` apart merge, which bridges words put in
-    or left out, and a merged span counts if it holds at least ``coverage`` of the notice's runs
-    within one and a half times its length; that share is the score.  Phrases and notices have three
-    words or more.  NULL and empty texts have no words and no spans; repeated rows are scanned each for
-    itself.  The templates are a fixed, small table and are broadcast.
+    Words are runs of ASCII digits, letters in lower case and anything beyond ASCII.  Words of the text
+    next to each other or one apart are joined with the templates' pairs; a hit at word p of the text
+    and q of the template votes for diagonal p - q.  A phrase is found where one diagonal has all of
+    its neighbouring pairs.  For a notice, the hits of a diagonal and of those up to ``slack`` beyond it
+    count together, which bridges words put in or left out.  It is found if they hold at least
+    ``coverage`` of its words, all that name the licence among them, within one and a half times its
+    length; that share is the score.  So every notice of four words or more may have one other word put in or
+    replaced.  Templates have 2 to 62 words.  NULL and empty texts have no words and no spans; repeated
+    rows are scanned each for itself.  The templates are a fixed, small table and are broadcast.
     """
     # The Kelvin sign is the one other letter whose lower case is a single ASCII letter.
     plain = F.lower(F.replace(F.coalesce(F.col(text_col), F.lit("")), F.lit("K"), F.lit("ĸ")))
     read = documents.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), F.regexp_extract_all(plain, F.lit(WORD), F.lit(0)).alias("words"))
     n_words = F.size("words")
-    grams = F.transform(F.sequence(F.lit(0), n_words - GRAM), lambda i: F.concat_ws(" ", *[F.get("words", i + k) for k in range(GRAM)]))
-    grams = read.select("row", "id", n_words.cast("long").alias("n_words"), F.posexplode_outer(F.when(n_words >= GRAM, grams)).alias("at", "text_gram"))
-    templates = _templates(documents, phrases, notices)
-    same = (F.xxhash64("text_gram") == F.xxhash64("gram")) & (F.col("text_gram") == F.col("gram"))
-    hits = grams.join(F.broadcast(templates), same, "left")
-    document, template = ["row", "id", "n_words"], ["template", "exact", "label", "grams"]
+    used = [w for t in [*phrases, *notices] for w in t.lower().split()]
+    known = F.filter(F.sequence(F.lit(0), n_words - 2), lambda i: F.get("words", i).isin(sorted(set(used))))
+    pair = lambda i, ahead: F.struct(i.alias("at"), F.lit(ahead).alias("ahead"), F.concat_ws(" ", F.get("words", i), F.get("words", i + ahead)).alias("text_pair"))
+    pairs = F.flatten(F.transform(known, lambda i: F.array(pair(i, 1), pair(i, 2))))
+    templates = _templates(phrases, notices)
+    pairs = F.filter(pairs, lambda p: p["text_pair"].isin(sorted({t[0] for t in templates})))
+    document, template = ["row", "id", "n_words"], ["template", "exact", "label", "length", "names"]
+    pairs = read.select("row", "id", n_words.cast("long").alias("n_words"), F.explode_outer(F.when(n_words >= 2, pairs)).alias("pair")).select(*document, "pair.*")
+    templates = documents.sparkSession.createDataFrame(templates, "pair string, place int, gap int, bits long, template int, exact boolean, label string, length int, names long")
+    hits = pairs.join(F.broadcast(templates), F.col("text_pair") == F.col("pair"), "left")
     diagonal = (F.col("at") - F.col("place")).alias("diagonal")
-    votes = hits.groupBy(*document, *template, diagonal).agg(F.count("place").alias("votes"), F.min("at").alias("begin"), (F.max("at") + GRAM).alias("end"))
-    along = Window.partitionBy(*document, "template").orderBy("diagonal")
-    apart = F.col("exact") | (F.col("diagonal") - F.lag("diagonal").over(along) > slack)
-    votes = votes.withColumn("apart", F.coalesce(apart, F.lit(True)).cast("int")).withColumn("span", F.sum("apart").over(along))
-    spans = votes.groupBy(*document, *template, "span").agg(F.sum("votes").alias("votes"), F.min("begin").alias("begin"), F.max("end").alias("end"))
-    score = F.least(F.lit(1.0), F.col("votes") / F.col("grams"))
-    whole = F.when(F.col("exact"), F.col("votes") == F.col("grams"))
-    found = whole.otherwise((score >= coverage) & (F.col("end") - F.col("begin") <= 1.5 * (F.col("grams") + GRAM - 1)))
-    span = F.struct(F.col("begin").cast("long").alias("begin"), F.col("end").cast("long").alias("end"), "label", "exact", score.alias("score"))
-    return spans.groupBy(*document).agg(F.array_sort(F.collect_list(F.when(found, span))).alias("spans")).drop("row").withColumnRenamed("id", id_col)
+    next_to = F.count_if((F.col("ahead") == 1) & (F.col("gap") == 1)).alias("next_to")
+    votes = hits.groupBy(*document, *template, diagonal).agg(next_to, F.bit_or("bits").alias("bits"), F.min("at").alias("begin"), F.max(F.col("at") + F.col("ahead") + 1).alias("end"))
+    along = Window.partitionBy(*document, "template").orderBy("diagonal").rangeBetween(0, slack)
+    seen = F.bit_or("bits").over(along)
+    begin, end = F.min("begin").over(along), F.max("end").over(along)
+    score = F.bit_count(seen) / F.col("length")
+    reworded = (score >= coverage) & (seen.bitwiseAND(F.col("names")) == F.col("names")) & (end - begin <= 1.5 * F.col("length"))
+    whole = F.struct(F.col("diagonal").cast("long").alias("begin"), (F.col("diagonal") + F.col("length")).cast("long").alias("end"), "label", "exact", F.lit(1.0).alias("score"))
+    near = F.struct(begin.cast("long").alias("begin"), end.cast("long").alias("end"), "label", "exact", score.alias("score"))
+    span = F.when(F.col("exact"), F.when(F.col("next_to") == F.col("length") - 1, whole)).otherwise(F.when(reworded, near))
+    spans = votes.select(*document, "template", "diagonal", span.alias("span"))
+    # One notice may be found from several diagonals: the best of them stands for it.
+    around = Window.partitionBy(*document, "template").orderBy("diagonal").rangeBetween(-slack, slack)
+    rank = F.when(F.col("span").isNotNull(), F.struct("span.score", -F.col("diagonal")))
+    spans = spans.withColumn("best", F.col("span.exact") | (rank == F.max(rank).over(around)))
+    return spans.groupBy(*document).agg(F.array_sort(F.collect_list(F.when(F.col("best"), F.col("span")))).alias("spans")).drop("row").withColumnRenamed("id", id_col)
