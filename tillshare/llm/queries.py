@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +15,9 @@ from tillshare.llm.packing import pack_documents
 from tillshare.llm.sharding import shard_documents
 from tillshare.llm.simhash import near_duplicates
 from tillshare.llm.toxicity import ToxicityModel, train_toxicity
+from tillshare.llm.vector_codes import encode_vectors, train_codebooks, with_label_error
 from tillshare.llm.warc import read_records, write_archives
+from tillshare.llm.window_packing import pack_as_they_come
 from tillshare.session import work_path
 
 
@@ -93,3 +96,18 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page written to WARC archives in the shared folder and read back from them."""
     index = write_archives(corpus_table(spark, data_dir, "pages"), work_path(spark, "warc"))
     return read_records(index).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def packed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences that need no padding to 2048 tokens, with a checksum of its ids."""
+    packed = pack_as_they_come(corpus_table(spark, data_dir, "documents"), word_tokenizer(), size=2048)
+    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding as eight codebook entries, its error and its label's, and a checksum of the codebooks."""
+    vectors = corpus_table(spark, data_dir, "embeddings")
+    books = train_codebooks(vectors, parts=8, entries=16, rounds=6, scale=4096)
+    numbers = ",".join(map(str, books.entries.ravel().tolist())) if books else ""
+    coded = with_label_error(encode_vectors(vectors, books))
+    return coded.select("vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(hashlib.sha256(numbers.encode()).hexdigest()).alias("codebooks_sha256"))
