@@ -19,7 +19,7 @@ from tillshare.llm.packing import Capacity, best_fit, pack_documents
 from tillshare.llm.sharding import shard_documents
 from tillshare.llm.simhash import block_masks, near_duplicates, text_fingerprint
 from tillshare.llm.tokens import WordEncoder
-from tillshare.llm.toxicity import train_toxicity
+from tillshare.llm.toxicity import drawn_by_hash, stretches, train_toxicity
 
 # Invented words; some documents are exact or near copies, others empty, NULL or very long.
 RANDOM = random.Random(5)
@@ -98,6 +98,11 @@ def test_best_fit_respects_every_capacity(rule):
         assert of.sum() <= 100 and len(of) <= 3 and (len(of) == 1 or (of**2).sum() <= 6_000)
 
 
+def test_sequences_hold_as_many_documents_as_tokens(documents):
+    packed = pack_documents(documents([(i, None) for i in range(4_096)]).coalesce(1).repartition(1), tokenizer())
+    assert packed.count() == 4_096 and packed.groupBy("sequence_id").count().count() <= 8
+
+
 def test_word_encoder_equals_the_tokenizer():
     whole, encoder = Tokenizer.from_file(tokenizer()), WordEncoder(tokenizer())
     texts = ["a<|endoftext|>b", "İ ΣΑΣ ſt µm ½ ² ª", "x\x1cy\x85z\xa0w", "it's DON'T 'S a.b ..,", "é 漢字 ا 😀", "12,3.4 $5"]
@@ -199,6 +204,20 @@ def test_toxicity_sees_through_gaps_and_inserted_letters(documents, spark):
     assert score[0] < 0.5 and min(score[1:]) >= 0.5
 
 
+def test_long_texts_are_cut_at_white_space():
+    for text in ("ab cde\nf " * 50, "x" * 300, "", "y" * 90 + " z" * 40):
+        found = list(stretches(text, 100))
+        assert max(map(len, found)) <= 100
+        assert "x" in text or "".join(found) == text and all(not s or s[0].isspace() for s in found[1:])
+    assert [len(s) for s in stretches("x" * 300, 100)] == [100] * 6 + [84]
+
+
+def test_labelled_rows_are_drawn_by_hash(spark):
+    rows = spark.range(50_000)
+    assert drawn_by_hash(rows, 50_000, "id").count() == 50_000
+    assert abs(drawn_by_hash(rows, 10_000, "id").count() - 10_000) < 500
+
+
 def test_different_texts_that_share_an_id_stay(documents, spark):
     first, second, third = (" ".join(RANDOM.choice(WORDS) for _ in range(200)) for _ in range(3))
     rows = [(1, first), (2, second), (2, first), (2, third), (3, second), (3, second), (None, first)]

@@ -31,7 +31,7 @@ class Capacity:
     """
 
     tokens: int = 4096
-    documents: int = 1024
+    documents: int = 4096
     attention: int = 4096 * 4096
     rule: str = "residual"
     weights: tuple[float, float, float] = (1.0, 0.01, 0.01)

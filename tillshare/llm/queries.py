@@ -14,7 +14,7 @@ from tillshare.llm.mixing import mixed_spans, words_taken
 from tillshare.llm.packing import pack_documents
 from tillshare.llm.sharding import shard_documents
 from tillshare.llm.simhash import near_duplicates
-from tillshare.llm.toxicity import ToxicityModel, train_toxicity
+from tillshare.llm.toxicity import ToxicityModel, drawn_by_hash, train_toxicity
 from tillshare.llm.vector_codes import encode_vectors, train_codebooks, with_label_error
 from tillshare.llm.warc import read_records, write_archives
 from tillshare.llm.window_packing import pack_as_they_come
@@ -54,10 +54,13 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
-    """A model learnt from the labelled documents that are not held out."""
-    labels = corpus_table(spark, data_dir, "labels").where(~held_out()).select("doc_id", "toxic")
+    """A model learnt from about 20,000 of the labelled documents that are not held out.
+
+    The labels are drawn first, so they are few enough to broadcast and no other text is read into the join.
+    """
+    labels = corpus_table(spark, data_dir, "labels").where(~held_out() & F.col("toxic").isNotNull()).select("doc_id", "toxic")
     documents = corpus_table(spark, data_dir, "documents").select("doc_id", "text")
-    return train_toxicity(documents.join(labels, "doc_id"))
+    return train_toxicity(documents.join(F.broadcast(drawn_by_hash(labels, 20_000, "doc_id")), "doc_id"), most_documents=20_000)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

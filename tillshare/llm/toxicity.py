@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,12 +18,24 @@ _DECAY = 0.6
 _LETTERS = 64
 # Characters compared at once: bounds the memory that long texts take.
 _CHARS_AT_ONCE = 1 << 19
+# Characters read again after a cut where a text has no white space to cut at.
+_OVERLAP = 64
 # A text is judged by its three highest word scores and by how many words lie above these.
 _COUNTED = (0.8, 0.4)
 _SHAPES = 5
 _COST = 0.1
 
 
+def stretches(text: str, most: int = _CHARS_AT_ONCE) -> Iterator[str]:
+    """The text in stretches of at most ``most`` characters, cut at white space where there is any."""
+    at = 0
+    while len(text) - at > most:
+        space = max(text.rfind(c, at + 1, at + most) for c in " \n\t")
+        yield text[at : space if space > 0 else at + most]
+        at = space if space > 0 else at + most - _OVERLAP
+    yield text[at:]
+
+
 def letter_codes(text: str) -> np.ndarray:
     """Codes 1 to 63 for letters in lower case, 0 once between words; other characters are dropped.
 
@@ -146,8 +159,8 @@ class ToxicityModel:
         found = np.full((len(texts), _SHAPES), 0.0)
         for i, text in enumerate(texts):
             best, counts = np.full(3, -2.0), np.zeros(2)
-            for at in range(0, len(text), _CHARS_AT_ONCE):
-                values = word_values(with_gapped_words(letter_codes(text[at : at + _CHARS_AT_ONCE])), self.weights) + self.offset
+            for stretch in stretches(text):
+                values = word_values(with_gapped_words(letter_codes(stretch)), self.weights) + self.offset
                 best = np.sort(np.concatenate([best, np.partition(values, -3)[-3:] if len(values) > 3 else values]))[-3:]
                 counts += [(values > c).sum() for c in _COUNTED]
             found[i] = [*np.clip(best, -2, 2), *np.log1p(counts)]
@@ -165,10 +178,19 @@ class ToxicityModel:
         return scores(text)
 
 
+def drawn_by_hash(rows: DataFrame, most: int, *keys: str) -> DataFrame:
+    """All rows if there are at most ``most``; else about that many, those whose keys have the lowest hashes.
+
+    The draw is a filter, so no task sees more than its own rows, and rows with equal keys stay together.
+    """
+    count = rows.count()
+    return rows if count <= most else rows.where(F.pmod(F.xxhash64(*keys), F.lit(1 << 40)) < int((1 << 40) * most / count))
+
+
 def train_toxicity(labelled: DataFrame, landmarks: int = 320, words: int = 8_000, most_documents: int = 20_000, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> ToxicityModel:
     """Learn from documents labelled 0 or 1; rows with a NULL label are left out.
 
-    At most ``most_documents`` labelled rows are used, chosen by a hash of their ids.  Every word of
+    At most about ``most_documents`` labelled rows are used, drawn by a hash of their ids.  Every word of
     theirs is a labelled example: harmful if it occurs in toxic documents far more often than
     chance allows, harmless if it is as common in the others.  Harmful words are also learnt with a letter
     put in.  The most telling harmful and most common
@@ -177,8 +199,8 @@ def train_toxicity(labelled: DataFrame, landmarks: int = 320, words: int = 8_000
     trained again.  Because the map is linear in subsequences, the machine becomes one weight per
     subsequence.  Without both labels, every text scores the share of toxic documents.
     """
-    rows = labelled.where(F.col(label_col).isin(0, 1)).select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("toxic"), F.xxhash64(id_col).alias("key"))
-    rows = checkpointed(rows.orderBy("key", "toxic", F.xxhash64("text")).limit(most_documents))
+    rows = drawn_by_hash(labelled.where(F.col(label_col).isin(0, 1)), most_documents, id_col)
+    rows = checkpointed(rows.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("toxic")))
     n = dict(rows.groupBy("toxic").count().collect())
     toxic, clean = n.get(1, 0), n.get(0, 0)
     if not toxic or not clean:
