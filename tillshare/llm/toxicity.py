@@ -207,7 +207,7 @@ def train_toxicity(labelled: DataFrame, landmarks: int = 320, words: int = 8_000
         rate = (toxic + 1) / (toxic + clean + 2)
         return ToxicityModel(np.zeros(_LETTERS**3, np.float32), 0.0, np.array([0.0] * _SHAPES + [np.log(rate / (1 - rate))]))
     plain = F.regexp_replace(F.lower(F.coalesce("text", F.lit(""))), r"[^\p{L}\s]", "")
-    seen = rows.select("toxic", F.explode(F.array_distinct(F.split(plain, r"\s+"))).alias("word")).where("length(word) BETWEEN 2 AND 40")
+    seen = rows.select("toxic", F.explode(F.array_distinct(F.split(plain, r"\s+"))).alias("word")).where("word <> ''")
     seen = seen.groupBy("word").agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good"))
     rate = (F.col("bad") + F.col("good")) / (toxic + clean)
     lift = (F.col("bad") / toxic - F.col("good") / clean) / F.sqrt(rate * (1 - rate + 1e-9) * (1 / toxic + 1 / clean))
