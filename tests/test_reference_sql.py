@@ -3,7 +3,7 @@
 import pytest
 
 from tests.conftest import canon, duck
-from tillshare.plans import analytics_jobs, operator_jobs, quality_jobs, report_jobs, sql, table_jobs
+from tillshare.plans import analytics_jobs, operator_jobs, quality_jobs, reconciliation, report_jobs, sql, table_jobs
 
 CASES = [
     (report_jobs.generate_week_report, sql.GENERATED_REPORT_SQL),
@@ -62,6 +62,11 @@ CASES = [
     (analytics_jobs.brand_daily_cumulative, analytics_jobs.BRAND_DAILY_CUMULATIVE_SQL),
     (analytics_jobs.brand_register_penetration, analytics_jobs.BRAND_REGISTER_PENETRATION_SQL),
     (analytics_jobs.day_total_restatements, analytics_jobs.DAY_TOTAL_RESTATEMENTS_SQL),
+    (quality_jobs.missing_receipts, quality_jobs.MISSING_RECEIPTS_SQL),
+    (analytics_jobs.brands_bought_together, analytics_jobs.BRANDS_BOUGHT_TOGETHER_SQL),
+    (analytics_jobs.nowcast_brand_sales, analytics_jobs.NOWCAST_BRAND_SALES_SQL),
+    (analytics_jobs.brand_change_drivers, analytics_jobs.BRAND_CHANGE_DRIVERS_SQL),
+    (reconciliation.report_reconciliation, reconciliation.REPORT_RECONCILIATION_SQL),
     (table_jobs.upsert_daily_brand_totals, table_jobs.UPSERT_DAILY_BRAND_TOTALS_SQL),
 ]
 

@@ -9,7 +9,8 @@ from pyspark.sql.window import Window
 from tillshare.functions.columns import EXACT_SUM, rounded_from_partials, share
 from tillshare.functions.dates import Period
 from tillshare.operators.registers import current_register_category
-from tillshare.operators.sales import brand_partials, sales_in_period
+from tillshare.operators.sales import brand_partials, sales_in_period, sales_with_brands
+from tillshare.session import checkpointed
 
 
 def _branded(lines: DataFrame, products: DataFrame) -> DataFrame:
@@ -115,3 +116,34 @@ def day_total_restatements(lines: DataFrame, products: DataFrame, period: Period
     )
     change = F.coalesce(F.col("total_final"), F.lit(0)) - F.coalesce(F.col("total_at_close"), F.lit(0))
     return totals.withColumn("change", change.cast(EXACT_SUM))
+
+
+def brand_change_drivers(lines: DataFrame, products: DataFrame, before: Period, after: Period) -> DataFrame:
+    """Per brand, its sales in two periods and the parts of the change that different registers made.
+
+    ``from_network``: registers that sold anything in only one of the periods.  ``from_listing``: registers
+    present in both that carried the brand in only one.  ``from_same``: registers that carried it in
+    both.  The parts add up to the change.  NULL is one register and one brand; amounts that are NULL count as
+    0, but their lines still show that a brand was carried.
+
+    Lines are summed per register and product first, so neither the busiest register nor a dominant
+    product is ever gathered, and the register's own presence comes from the same sums.
+    """
+    day = F.col("receipt_date")
+    in_after = (day >= F.lit(after.first)) & (day <= F.lit(after.last))
+    both = lines.where(((day >= F.lit(before.first)) & (day <= F.lit(before.last))) | in_after)
+    amount = F.coalesce("total_sum", F.lit(0))
+    measures = {"sum_before": F.sum(F.when(~in_after, amount)), "sum_after": F.sum(F.when(in_after, amount))}
+    sums = checkpointed(both.groupBy("kkt_number", "product_name_hash").agg(*(m.alias(n) for n, m in measures.items())))
+
+    def seen(rows: DataFrame, *keys: str) -> DataFrame:
+        return rows.groupBy(*keys).agg(F.sum("sum_before").alias("sum_before"), F.sum("sum_after").alias("sum_after"))
+
+    in_both = F.col("sum_before").isNotNull() & F.col("sum_after").isNotNull()
+    stayed = seen(sums, "kkt_number").select(F.col("kkt_number").alias("_register"), in_both.alias("_stayed"))
+    carried = seen(sales_with_brands(sums, products), "kkt_number", "brand")
+    carried = carried.join(stayed, F.col("kkt_number").eqNullSafe(F.col("_register")))
+    driver = F.when(~F.col("_stayed"), "network").when(~in_both, "listing").otherwise("same")
+    before_sum, after_sum = F.coalesce("sum_before", F.lit(0)), F.coalesce("sum_after", F.lit(0))
+    parts = [F.coalesce(F.sum(F.when(driver == d, after_sum - before_sum)), F.lit(0)).cast(EXACT_SUM).alias(f"from_{d}") for d in ("network", "listing", "same")]
+    return carried.groupBy("brand").agg(F.sum(before_sum).cast(EXACT_SUM).alias("sum_before"), F.sum(after_sum).cast(EXACT_SUM).alias("sum_after"), *parts)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillshare import schemas
 from tillshare.functions.dates import AUGUST_2019, JULY_2019, Period
-from tillshare.operators import analytics, estimates, models
+from tillshare.operators import analytics, baskets, estimates, latency, models
 from tillshare.operators.sales import sales_with_brands
 from tillshare.plans.report import ReportSpec, build_report
 from tillshare.session import work_path
@@ -229,3 +229,71 @@ def day_total_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much lines received after each August 2019 day closed changed its brand totals."""
     lines, products = _lines_products(spark, data_dir)
     return analytics.day_total_restatements(lines, products, AUGUST_2019)
+
+
+BRANDS_BOUGHT_TOGETHER_SQL = """WITH sold AS (
+  SELECT DISTINCT s.kkt_number, s.fiscal_doc_number, p.brand
+  FROM receipt_lines s JOIN product_brands p ON s.product_name_hash = p.product_name_hash
+  WHERE s.kkt_number IS NOT NULL AND p.brand IS NOT NULL
+), single AS (SELECT brand, COUNT(*) AS receipts FROM sold GROUP BY brand),
+met AS (
+  SELECT a.brand AS brand_a, b.brand AS brand_b, COUNT(*) AS receipts_both
+  FROM sold a JOIN sold b ON a.kkt_number = b.kkt_number AND a.fiscal_doc_number = b.fiscal_doc_number AND a.brand < b.brand
+  GROUP BY a.brand, b.brand
+)
+SELECT m.brand_a, m.brand_b, m.receipts_both, a.receipts AS receipts_a, b.receipts AS receipts_b,
+       m.receipts_both * (SELECT COUNT(*) FROM (SELECT DISTINCT kkt_number, fiscal_doc_number FROM sold))::DOUBLE
+         / (a.receipts::DOUBLE * b.receipts) AS lift
+FROM met m JOIN single a ON a.brand = m.brand_a JOIN single b ON b.brand = m.brand_b"""
+
+
+def brands_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of brands bought on the same receipt, and how much more often than by chance."""
+    return baskets.brands_bought_together(baskets.brand_baskets(*_lines_products(spark, data_dir)))
+
+
+JUNE_2020 = Period.month(2020, 6)
+FIRST_QUARTER_2020 = Period.of("2020-01-01", "2020-03-31")
+
+NOWCAST_BRAND_SALES_SQL = """WITH known AS (
+  SELECT *, CAST(floor((epoch_us(received_at) - epoch_us(CAST(receipt_date AS TIMESTAMP))) / 86400000000.0) AS BIGINT) AS delay
+  FROM receipt_lines WHERE epoch_us(received_at) < epoch_us(TIMESTAMP '2020-07-01')
+), learnt AS (SELECT delay FROM known WHERE receipt_date BETWEEN DATE '2020-01-01' AND DATE '2020-03-31'),
+factors AS (
+  SELECT age, coalesce((SELECT count(*) FROM learnt)::DOUBLE / nullif((SELECT count(*) FROM learnt WHERE delay < age), 0), 1) AS factor
+  FROM range(1, 31) ages(age)
+), totals AS (
+  SELECT p.brand, CAST(sum(s.total_sum) AS DECIMAL(28,2)) AS known_sum, sum(s.total_sum::DOUBLE * f.factor) AS expected_sum
+  FROM known s JOIN product_brands p ON s.product_name_hash = p.product_name_hash
+  JOIN factors f ON f.age = DATE '2020-07-01' - s.receipt_date
+  WHERE s.receipt_date BETWEEN DATE '2020-06-01' AND DATE '2020-06-30' GROUP BY p.brand
+)
+SELECT *, expected_sum / nullif(sum(expected_sum) OVER (), 0) AS expected_share FROM totals"""
+
+
+def nowcast_brand_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Brand sales of June 2020 as known on 1 July, raised by what usually still arrives late."""
+    lines, products = _lines_products(spark, data_dir)
+    return latency.nowcast_brands(lines, products, JUNE_2020, FIRST_QUARTER_2020)
+
+
+BRAND_CHANGE_DRIVERS_SQL = """WITH l AS (
+  SELECT *, year(receipt_date) = 2020 AS later, coalesce(kkt_number, '') || (kkt_number IS NULL) AS register
+  FROM receipt_lines WHERE year(receipt_date) IN (2019, 2020)
+), present AS (SELECT register, count(DISTINCT later) = 2 AS stayed FROM l GROUP BY register),
+carried AS (
+  SELECT p.brand, l.register, count(DISTINCT l.later) = 2 AS kept,
+         coalesce(sum(total_sum) FILTER (WHERE NOT later), 0) AS s19, coalesce(sum(total_sum) FILTER (WHERE later), 0) AS s20
+  FROM l JOIN product_brands p ON l.product_name_hash = p.product_name_hash GROUP BY p.brand, l.register
+)
+SELECT brand, CAST(sum(s19) AS DECIMAL(28,2)) AS sum_2019, CAST(sum(s20) AS DECIMAL(28,2)) AS sum_2020,
+       CAST(coalesce(sum(s20 - s19) FILTER (WHERE NOT stayed), 0) AS DECIMAL(28,2)) AS from_network,
+       CAST(coalesce(sum(s20 - s19) FILTER (WHERE stayed AND NOT kept), 0) AS DECIMAL(28,2)) AS from_listing,
+       CAST(coalesce(sum(s20 - s19) FILTER (WHERE kept), 0) AS DECIMAL(28,2)) AS from_same
+FROM carried JOIN present USING (register) GROUP BY brand"""
+
+
+def brand_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each brand's change in sales from 2019 to 2020, split by what happened at the registers."""
+    lines, products = _lines_products(spark, data_dir)
+    return analytics.brand_change_drivers(lines, products, YEAR_2019, Period.of("2020-01-01", "2020-12-31")).withColumnsRenamed({"sum_before": "sum_2019", "sum_after": "sum_2020"})

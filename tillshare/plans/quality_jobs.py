@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillshare import schemas
 from tillshare.functions.columns import WHITE_SPACE_CLASS
 from tillshare.functions.dates import AUGUST_2019
-from tillshare.operators import quality, receipts, registers
+from tillshare.operators import baskets, quality, receipts, registers
 from tillshare.session import work_path
 from tillshare.sources.batches import BatchedTable, newest
 from tillshare.sources.tables import read_table
@@ -215,3 +215,20 @@ def derive_register_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     table = BatchedTable(work_path(spark, "activity"), ["kkt_number"], dict.fromkeys(columns, newest))
     table.write(derived, 0)
     return table.read(spark)
+
+
+MISSING_RECEIPTS_SQL = """WITH receipts AS (
+  SELECT kkt_number, fiscal_doc_number, MIN(receipt_date) AS day
+  FROM receipt_lines WHERE kkt_number IS NOT NULL GROUP BY kkt_number, fiscal_doc_number
+), neighbours AS (
+  SELECT *, LEAD(fiscal_doc_number) OVER w AS next_number, LEAD(day) OVER w AS next_day
+  FROM receipts WINDOW w AS (PARTITION BY kkt_number ORDER BY fiscal_doc_number)
+)
+SELECT kkt_number, fiscal_doc_number + 1 AS first_missing, next_number - 1 AS last_missing,
+       day AS date_before, next_day AS date_after
+FROM neighbours WHERE next_number > fiscal_doc_number + 1"""
+
+
+def missing_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Receipts that registers issued but never delivered, as gaps in their receipt numbers."""
+    return baskets.missing_receipts(_t(spark, data_dir, schemas.RECEIPT_LINES))
