@@ -137,7 +137,7 @@ def test_a_batch_that_stopped_is_made_whole_by_its_repetition(spark, scratch):
     table.write(first, 0)
     table.write(last, 3)
     # Half of the second batch was written before the stop; the first batch is untouched by it.
-    second.where("brand = 'y'").write.parquet(f"{scratch}/batches/batch=1")
+    second.where("brand = 'y'").write.parquet(f"{scratch}/batches/stretch=0/batch=1")
     table.write(second, 1)
     assert _rows(table.read(spark)) == SUMMED
 

@@ -1,14 +1,18 @@
 """Streaming jobs over lines landed in several runs; each run restarts from its checkpoint."""
 
 import datetime as dt
+import re
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from tests.conftest import canon
 from tillshare import schemas
 from tillshare.functions.dates import Period
 from tillshare.operators.quality import dedupe_receipt_lines
 from tillshare.operators.registers import derive_register_activity
 from tillshare.plans.report import ReportSpec, build_report
+from tillshare.sources.batches import BatchedTable
 from tillshare.sources.tables import Inputs
 from tillshare.streaming import dedupe, refresh, registers, totals
 
@@ -173,3 +177,28 @@ def test_a_backlog_is_worked_off_in_several_batches(spark, scratch):
     expected = totals.daily_totals(totals.branded_stream(_all(spark), products))
     assert canon(out.collect()) == canon(expected.select(*totals.TOTAL_COLUMNS).collect())
     assert spark.read.parquet(f"{scratch}/out/daily_brand_totals/batches").select("batch").distinct().count() == 3
+
+
+def test_ends_emit_open_days_and_a_resumed_stream_completes_them(spark, scratch):
+    products, root, found = _products(spark), f"{scratch}/out", []
+    for source in _runs(spark, scratch):
+        totals.closing_brand_totals(spark, source, products, root)
+        totals.emit_open_totals(spark, root)
+        totals.emit_open_totals(spark, root)
+        found.append({(r.receipt_date.day, r.brand): (r.lines, r.closed, r.lines_first_end) for r in totals.totals_since_first_end(spark, root).collect()})
+    # The second run closes the first day; the NULL brand of the second day comes after the first end.
+    assert found[0] == {(1, "alpha"): (2, False, 2), (1, "beta"): (2, False, 2), (2, "beta"): (2, False, 2)}
+    assert found[1] == {(1, "alpha"): (3, True, 2), (1, "beta"): (2, True, 2), (2, "beta"): (2, False, 2), (2, None): (1, False, None)}
+    late_day = {(20, "alpha"): (1, True, None), (20, "beta"): (2, True, None)}
+    assert found[2] == {**{k: (n, True, first) for k, (n, _, first) in found[1].items()}, **late_day}
+
+
+def test_batched_tables_read_one_stretch(spark, scratch):
+    table = BatchedTable(scratch, ["k"], {"n": F.sum}, fold=3)
+    for batch in range(12):
+        for _ in range(1 + batch % 2):
+            table.write(spark.createDataFrame([(batch % 4, 1), (None, 10)], "k int, n long"), batch)
+        assert table.last_batch(spark) == batch
+    opened = {re.sub(r"/[^/]*$", "", f).split(scratch)[1] for f in table.read(spark).inputFiles()}
+    assert opened == {"/states/3", *(f"/batches/stretch=3/batch={b}" for b in (9, 10, 11))}
+    assert sorted(map(tuple, table.read(spark).collect()), key=str) == [(0, 3), (1, 3), (2, 3), (3, 3), (None, 120)]

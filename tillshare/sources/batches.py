@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -50,9 +51,9 @@ class BatchedTable:
     as ``F.sum`` for counts and amounts or :func:`newest` for values to be replaced.  Numbers start
     at 0 and grow; each belongs to one batch for good.  One writer at a time may add batches.
 
-    So that a long-running stream never reads all of its past, the merged rows are stored again
-    whenever another ``fold`` batches begin, before the first of these is written.  A read then takes
-    that state and at most ``fold`` batches.
+    So that a long-running stream never reads all of its past, ``fold`` batches make a stretch with a
+    folder of its own.  When a stretch begins, the merged rows so far are stored as its state.  Reads and
+    writes then open that state, the stretch's batches and a list with one short row a stretch.
     """
 
     path: str
@@ -65,23 +66,37 @@ class BatchedTable:
         values = [merge(c).cast(stored[c]).alias(c) for c, merge in self.merges.items()]
         return rows.groupBy(*self.keys).agg(*values)
 
-    def _newest_stretch(self, batches: DataFrame | None) -> int | None:
-        last = None if batches is None else batches.agg(F.max(BATCH)).first()[0]
-        return None if last is None else last // self.fold
+    def _newest_stretch(self, spark: SparkSession) -> int | None:
+        begun = read_if_written(spark, f"{self.path}/stretches")
+        return None if begun is None else begun.agg(F.max("number")).first()[0]
+
+    def _begin(self, spark: SparkSession, stretch: int) -> None:
+        """Store the state that a stretch starts from, then list it; until then, it has not begun."""
+        before = self.read(spark)
+        if before is not None:
+            before.write.mode("overwrite").parquet(f"{self.path}/states/{stretch}")
+        spark.range(stretch, stretch + 1, numPartitions=1).toDF("number").write.mode("overwrite").parquet(f"{self.path}/stretches/stretch={stretch}")
 
     def write(self, rows: DataFrame, batch: int) -> None:
         """Store one batch, which must have the table's columns; repeating a batch changes nothing."""
-        stretch = self._newest_stretch(read_if_written(rows.sparkSession, f"{self.path}/batches"))
-        if stretch is not None and batch // self.fold > stretch:
-            self.read(rows.sparkSession).write.mode("overwrite").parquet(f"{self.path}/states/{batch // self.fold}")
-        write_batch(self._merged(rows.withColumn(BATCH, F.lit(batch))), f"{self.path}/batches", batch)
+        stretch, newest = batch // self.fold, self._newest_stretch(rows.sparkSession)
+        if newest is None or stretch > newest:
+            self._begin(rows.sparkSession, stretch)
+        write_batch(self._merged(rows.withColumn(BATCH, F.lit(batch))), f"{self.path}/batches/stretch={stretch}", batch)
 
     def read(self, spark: SparkSession) -> DataFrame | None:
         """The merged rows, or None before the first batch."""
-        batches = read_if_written(spark, f"{self.path}/batches")
-        if batches is None:
+        stretch = self._newest_stretch(spark)
+        if stretch is None:
             return None
-        stretch = self._newest_stretch(batches) or 0
         state = read_if_written(spark, f"{self.path}/states/{stretch}")
-        rows = batches.where(F.col(BATCH) >= stretch * self.fold)
-        return self._merged(rows if state is None else rows.unionByName(state.withColumn(BATCH, F.lit(-1))))
+        batches = read_if_written(spark, f"{self.path}/batches/stretch={stretch}")
+        parts = [p for p in (batches, None if state is None else state.withColumn(BATCH, F.lit(-1))) if p is not None]
+        return self._merged(reduce(DataFrame.unionByName, parts)) if parts else None
+
+    def last_batch(self, spark: SparkSession) -> int | None:
+        """The number of the newest batch, or None before the first."""
+        stretch = self._newest_stretch(spark)
+        batches = None if stretch is None else read_if_written(spark, f"{self.path}/batches/stretch={stretch}")
+        last = None if batches is None else batches.agg(F.max(BATCH)).first()[0]
+        return last if last is not None or not stretch else stretch * self.fold - 1

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillshare import schemas
 from tillshare.functions.columns import day_start_micros
-from tillshare.sources.batches import BatchedTable, write_batch
+from tillshare.sources.batches import BATCH, BatchedTable, write_batch
 from tillshare.streaming.source import receipt_line_stream, run_available, start_batches
 
 TOTAL_COLUMNS = ["receipt_date", "brand", "lines", "total_sum"]
@@ -108,17 +108,44 @@ def start_closing_totals(
     return start_batches(receipt_line_stream(spark, source, max_files), write, f"{root}/_checkpoints/closing", trigger)
 
 
+def _with_closed(spark: SparkSession, root: str) -> DataFrame:
+    """Totals of on-time lines, with ``closed``: whether any line has arrived after the day's close."""
+    newest = _newest_arrival(f"{root}/newest_arrival").read(spark).first()["received_at"]
+    totals = totals_table(f"{root}/on_time_totals").read(spark).select(*TOTAL_COLUMNS)
+    return totals.withColumn("closed", close_micros() <= F.unix_micros(F.lit(newest).cast("timestamp")))
+
+
 def closed_totals(spark: SparkSession, root: str, ended: bool = False) -> DataFrame:
     """Totals of on-time lines for every day that has closed.
 
     A day is closed once any line has arrived after its close.  An on-time line that is read
     later still corrects its day.  When the stream has ``ended``, all days are closed.
     """
-    totals = totals_table(f"{root}/on_time_totals").read(spark).select(*TOTAL_COLUMNS)
-    if ended:
-        return totals
-    newest = _newest_arrival(f"{root}/newest_arrival").read(spark).first()["received_at"]
-    return totals.where(close_micros() <= F.unix_micros(F.lit(newest).cast("timestamp")))
+    totals = _with_closed(spark, root)
+    return (totals if ended else totals.where("closed")).select(*TOTAL_COLUMNS)
+
+
+def emit_open_totals(spark: SparkSession, root: str) -> None:
+    """When the stream ends, store the totals so far of the days that are still open.
+
+    Every end adds rows to ``<root>/open_totals`` under the number of the last batch before it, so ending
+    again without new lines changes nothing.  When the stream resumes, these days go on being counted.
+    """
+    last = totals_table(f"{root}/on_time_totals").last_batch(spark)
+    if last is not None:
+        write_batch(_with_closed(spark, root).where("NOT closed").select(*TOTAL_COLUMNS), f"{root}/open_totals", last)
+
+
+def totals_since_first_end(spark: SparkSession, root: str) -> DataFrame:
+    """Totals of on-time lines, whether their day has closed, and the lines that the first end emitted.
+
+    ``lines_first_end`` is NULL for days that had closed by then, and for brands that had no line yet.
+    """
+    ends = spark.read.parquet(f"{root}/open_totals")
+    first = ends.where(F.col(BATCH) == ends.agg(F.min(BATCH)).first()[0])
+    first = first.select(F.col("receipt_date").alias("_day"), F.col("brand").alias("_brand"), F.col("lines").alias("lines_first_end"))
+    same = F.col("receipt_date").eqNullSafe(F.col("_day")) & F.col("brand").eqNullSafe(F.col("_brand"))
+    return _with_closed(spark, root).join(first, same, "left").drop("_day", "_brand")
 
 
 def late_lines(spark: SparkSession, root: str) -> DataFrame:
