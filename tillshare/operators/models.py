@@ -6,9 +6,14 @@ import datetime as dt
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillshare.functions.columns import EXACT_SUM
+from tillshare.functions.dates import Period
+from tillshare.operators.sales import brand_partials
+from tillshare.session import checkpointed
+
 # --- forecasting -------------------------------------------------------------------------
 
 FORECAST_SCHEMA = "brand string, receipt_date date, forecast_total double, lower_total double, upper_total double"
@@ -64,6 +69,36 @@ def forecast_daily(series: DataFrame, history_end: dt.date, horizon: int = 31, h
     return history.groupBy("brand").applyInPandas(_level_forecast(history_end, horizon, half_life), FORECAST_SCHEMA)
 
 
+def forecast_accuracy(lines: DataFrame, products: DataFrame, held_out: Period) -> DataFrame:
+    """Per brand sold before a held-out period: its sales in it, their forecast, and both errors.
+
+    The forecast sees only days before the period.  Errors are mean absolute differences per day;
+    the naive forecast repeats the week before the period.  Lines join every product row of the same hash,
+    after they have been summed per day and product; NULL brands are one brand.
+    """
+    days, last_known = held_out.days(), held_out.first - dt.timedelta(days=1)
+    until = lines.where(F.col("receipt_date") <= F.lit(held_out.last))
+    daily = checkpointed(brand_partials(until, products, ["receipt_date"]))
+    history = daily.select("brand", "receipt_date", F.coalesce(F.col("total_sum").cast("double"), F.lit(0.0)).alias("total"))
+    forecast = forecast_daily(history, last_known, days)
+
+    known = daily.select(F.col("brand").alias("_brand"), F.col("receipt_date").alias("_day"), "total_sum")
+
+    def with_sales(rows: DataFrame, day: Column, name: str) -> DataFrame:
+        found = rows.join(known, F.col("brand").eqNullSafe(F.col("_brand")) & (day == F.col("_day")), "left")
+        return found.withColumn(name, F.coalesce("total_sum", F.lit(0))).drop("_brand", "_day", "total_sum")
+
+    ahead = F.date_diff("receipt_date", F.lit(held_out.first))
+    rows = with_sales(forecast, F.col("receipt_date"), "sales")
+    rows = with_sales(rows, F.date_add(F.lit(held_out.first), F.pmod(ahead, F.lit(7)) - 7), "week_before")
+    return rows.groupBy("brand").agg(
+        F.sum("sales").cast(EXACT_SUM).alias("actual_sum"),
+        F.sum("forecast_total").alias("forecast_sum"),
+        F.avg(F.abs(F.col("forecast_total") - F.col("sales").cast("double"))).alias("forecast_error"),
+        F.avg(F.abs(F.col("week_before") - F.col("sales")).cast("double")).alias("naive_error"),
+    )
+
+
 # --- brand suggestions -------------------------------------------------------------------
 
 TOKEN_PATTERN = r"[^\p{L}\p{N}]+"

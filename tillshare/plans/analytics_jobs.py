@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillshare import schemas
+from tillshare.functions.columns import WHITE_SPACE_CLASS
 from tillshare.functions.dates import AUGUST_2019, JULY_2019, Period
-from tillshare.operators import analytics, baskets, estimates, latency, models
+from tillshare.operators import analytics, baskets, estimates, latency, models, names, reach, shifts
 from tillshare.operators.sales import sales_with_brands
 from tillshare.plans.report import ReportSpec, build_report
 from tillshare.session import work_path
@@ -297,3 +298,36 @@ def brand_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each brand's change in sales from 2019 to 2020, split by what happened at the registers."""
     lines, products = _lines_products(spark, data_dir)
     return analytics.brand_change_drivers(lines, products, YEAR_2019, Period.of("2020-01-01", "2020-12-31")).withColumnsRenamed({"sum_before": "sum_2019", "sum_after": "sum_2020"})
+
+
+def brand_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error of the daily brand forecast for December 2020, against repeating the week before."""
+    return models.forecast_accuracy(*_lines_products(spark, data_dir), Period.month(2020, 12))
+
+
+def rolling_register_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registers that sold each brand in the 28 days up to each day, from summaries stored per day."""
+    root = work_path(spark, "reach")
+    reach.add_to_reach(*_lines_products(spark, data_dir), root, 0)
+    return reach.rolling_reach(spark, root, days=28)
+
+
+def register_turnover_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a register's usual daily turnover changed for good."""
+    return shifts.turnover_shifts(_t(spark, data_dir, schemas.RECEIPT_LINES))
+
+
+SIMILAR_PRODUCT_NAMES_SQL = f"""WITH names AS (SELECT DISTINCT product_name AS name FROM product_brands),
+words AS (
+  SELECT name, list_distinct(list_filter(regexp_split_to_array(lower(name), '{WHITE_SPACE_CLASS}+'), lambda w: w <> '')) AS words
+  FROM names
+), pairs AS (
+  SELECT a.name AS name_a, b.name AS name_b, len(list_intersect(a.words, b.words)) AS shared, len(a.words) + len(b.words) AS total
+  FROM words a JOIN words b ON a.name < b.name WHERE len(a.words) > 0 AND len(b.words) > 0
+)
+SELECT name_a, name_b, shared::DOUBLE / (total - shared) AS similarity FROM pairs WHERE 5 * shared >= 3 * (total - shared)"""
+
+
+def similar_product_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listed products whose names share at least three fifths of their words."""
+    return names.similar_names(_t(spark, data_dir, schemas.PRODUCT_BRANDS), shared=3, of=5)

@@ -176,6 +176,18 @@ def report_brand_of_listed_products(spark: SparkSession, data_dir: str, products
     return run_report(spark, data_dir, _aug(), inputs)
 
 
+def report_of_listed_products(spark: SparkSession, data_dir: str, products_csv: str) -> DataFrame:
+    """The whole report for August 2019 by day, region and channel on the user's own product list, a CSV file.
+
+    A field without text is NULL, whether quoted or not, so such a brand counts under the NULL brand.
+    """
+    listed = scan_products_csv(spark, products_csv)
+    listed = listed.select(*[F.nullif(c, F.lit("")).alias(c) for c in listed.columns])
+    inputs = Inputs(spark, data_dir, product_brands=listed)
+    output = work_path(spark, "reports", "listed_products")
+    return generate_report(inputs, output, "2019-08-01", "2019-08-31", receipt_date=True, region=True, channel=True)[0]
+
+
 def report_from_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshot the report's inputs (lines split by sale day) and report August 2019 from it.
 
