@@ -28,15 +28,18 @@ def best_shifts(series: np.ndarray, shortest: int = 28, penalty: float = 3.0) ->
     centred = series - series.mean()
     sums, squares = np.concatenate([[0], np.cumsum(centred)]), np.concatenate([[0], np.cumsum(centred**2)])
     tolerance = 1e-9 * max(cost, squares[-1])
-    best, cuts = np.full(n + 1, np.inf), [()] * (n + 1)
+    # What the days before a stretch cost, if one begins at each day; a stretch cannot begin before ``shortest``.
+    before, cuts = np.full(n + 1, np.inf), [()] * (n + 1)
+    before[0] = 0
+    lengths = 1.0 / np.arange(n, 0, -1)
     for end in range(shortest, n + 1):
-        starts = np.concatenate([[0], np.arange(shortest, end - shortest + 1)])
-        length = end - starts
-        spread = squares[end] - squares[starts] - (sums[end] - sums[starts]) ** 2 / length
-        total = spread + np.where(starts > 0, best[starts] + cost, 0)
-        best[end] = total.min()
-        near = starts[total <= best[end] + tolerance]
-        cuts[end] = min(((*cuts[s], int(s)) if s else () for s in near), key=lambda c: (len(c), c))
+        starts = end - shortest + 1
+        rises = sums[end] - sums[:starts]
+        total = before[:starts] - squares[:starts] - rises * rises * lengths[n - end : n - end + starts]
+        least = total.min()
+        near = np.flatnonzero(total <= least + tolerance).tolist()
+        cuts[end] = min(((*cuts[s], s) if s else () for s in near), key=lambda c: (len(c), c))
+        before[end] = least + squares[end] + cost
     return list(cuts[n])
 
 
