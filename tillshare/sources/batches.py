@@ -84,13 +84,18 @@ class BatchedTable:
             self._begin(rows.sparkSession, stretch)
         write_batch(self._merged(rows.withColumn(BATCH, F.lit(batch))), f"{self.path}/batches/stretch={stretch}", batch)
 
-    def read(self, spark: SparkSession) -> DataFrame | None:
-        """The merged rows, or None before the first batch."""
+    def read(self, spark: SparkSession, before: int | None = None) -> DataFrame | None:
+        """The merged rows, or None before the first batch.
+
+        ``before`` leaves out an earlier attempt at the batch of that number, which must be the newest or the next.
+        """
         stretch = self._newest_stretch(spark)
         if stretch is None:
             return None
         state = read_if_written(spark, f"{self.path}/states/{stretch}")
         batches = read_if_written(spark, f"{self.path}/batches/stretch={stretch}")
+        if batches is not None and before is not None:
+            batches = batches.where(F.col(BATCH) < before)
         parts = [p for p in (batches, None if state is None else state.withColumn(BATCH, F.lit(-1))) if p is not None]
         return self._merged(reduce(DataFrame.unionByName, parts)) if parts else None
 
