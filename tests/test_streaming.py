@@ -127,7 +127,7 @@ def test_replayed_batches_change_nothing(spark, scratch):
     assert spark.read.parquet(f"{refresh_root}/progress").count() == len(batches)
 
     clean = f"{scratch}/clean"
-    append = first_arrival_writer(clean)
+    append = first_arrival_writer(clean, f"{scratch}/seen")
     for epoch, batch in enumerate(batches):
         append(batch, epoch)
         append(batch, epoch)

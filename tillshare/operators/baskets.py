@@ -9,7 +9,7 @@ from tillshare.operators.sales import sales_with_brands
 from tillshare.session import checkpointed
 
 # Receipt numbers handled together: bounds the receipts of one register that a task orders.
-NUMBERS_AT_ONCE = 1_000_000
+NUMBERS_AT_ONCE = 10_000
 
 
 def brand_baskets(lines: DataFrame, products: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillshare.session import checkpointed
 
 # Message numbers handled together: bounds the equal texts that a task orders.
-NUMBERS_AT_ONCE = 1_000_000
+NUMBERS_AT_ONCE = 10_000
 
 
 def _at_depth(text: Column, depth: int) -> Column:

@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillshare import schemas
 from tillshare.operators.quality import dedupe_receipt_lines
-from tillshare.sources.batches import read_if_written
+from tillshare.session import checkpointed
+from tillshare.sources.batches import BATCH, read_if_written, write_batch
 from tillshare.streaming.source import receipt_line_stream, run_available, start_batches
 
 MONTH = "receipt_month"
+_MARKS = ["mark", "second_mark"]
 
 
 def _months_of(rows: DataFrame) -> Column:
@@ -22,35 +22,40 @@ def _months_of(rows: DataFrame) -> Column:
     return listed | F.col(MONTH).isNull() if None in months else listed
 
 
-def first_arrival_writer(clean: str):
-    """foreachBatch writer: append the batch's first arrivals not yet in the clean table.
+def take_unseen(lines: DataFrame, index: str, batch: int) -> DataFrame:
+    """First arrivals among ``lines`` of identities that no earlier batch had, which are then marked as seen.
 
-    Within a batch the earliest copy of each identity is kept; copies of identities the
-    clean table already holds are dropped by a null-safe anti join.  The clean table is
-    split by sale month, and a copy always has its original's sale day, so the anti join
-    reads only the months present in the batch.  A replayed batch finds its rows already
-    written and appends nothing.
+    ``index`` holds 16 bytes per line seen, split by batch and sale month: two hashes of its identity, which
+    together are as good as the identity itself.  A copy always has its original's sale day, so only
+    the months present in the batch are read.  Repeating a batch looks at earlier batches only and
+    returns the same rows.
     """
+    firsts = dedupe_receipt_lines(lines).withColumn(MONTH, F.trunc("receipt_date", "month"))
+    # A NULL leaves a hash as it was, so a marker says where the NULLs are.
+    nulls = F.concat(*[F.when(F.col(c).isNull(), "1").otherwise("0") for c in schemas.LINE_IDENTITY])
+    marks = [F.xxhash64(F.lit(seed), nulls, *schemas.LINE_IDENTITY).alias(name) for seed, name in enumerate(_MARKS)]
+    firsts = checkpointed(firsts.select("*", *marks))
+    seen = read_if_written(lines.sparkSession, index)
+    if seen is not None:
+        seen = seen.where((F.col(BATCH) < batch) & _months_of(firsts)).select(*_MARKS)
+        firsts = checkpointed(firsts.join(seen, _MARKS, "left_anti"))
+    write_batch(firsts.select(*_MARKS, MONTH), index, batch, [MONTH])
+    return firsts.drop(*_MARKS)
+
+
+def first_arrival_writer(clean: str, index: str):
+    """foreachBatch writer: add the first arrivals of each batch to the clean table, split by batch and sale month."""
 
-    def write(batch: DataFrame, _epoch: int) -> None:
-        spark = batch.sparkSession
-        firsts = dedupe_receipt_lines(batch).withColumn(MONTH, F.trunc(F.col("receipt_date"), "month")).persist()
-        current = read_if_written(spark, clean)
-        out = firsts
-        if current is not None:
-            seen = current.where(_months_of(firsts)).select(*schemas.LINE_IDENTITY)
-            cond = reduce(lambda a, b: a & b, [firsts[k].eqNullSafe(seen[k]) for k in schemas.LINE_IDENTITY])
-            out = firsts.join(seen, cond, "left_anti")
-        out.write.mode("append").partitionBy(MONTH).parquet(clean)
-        firsts.unpersist()
+    def write(batch: DataFrame, epoch: int) -> None:
+        write_batch(take_unseen(batch, index, epoch), clean, epoch, [MONTH])
 
     return write
 
 
 def start_dedupe(spark: SparkSession, source: str, root: str, trigger: dict | None = None, max_files: int | None = None):
-    """Start the dedupe query appending first arrivals to ``<root>/clean_lines``."""
+    """Start the dedupe query adding first arrivals to ``<root>/clean_lines``."""
     lines = receipt_line_stream(spark, source, max_files)
-    return start_batches(lines, first_arrival_writer(f"{root}/clean_lines"), f"{root}/_checkpoints/dedupe", trigger)
+    return start_batches(lines, first_arrival_writer(f"{root}/clean_lines", f"{root}/seen_lines"), f"{root}/_checkpoints/dedupe", trigger)
 
 
 def dedupe_stream(spark: SparkSession, source: str, root: str) -> DataFrame:
