@@ -129,6 +129,17 @@ def test_mix_meets_targets_and_never_exceeds_repeats(documents):
     assert words_taken(mixed_spans(docs.limit(0), mix)).count() == 0
 
 
+def test_mix_keeps_columns_of_any_name(documents):
+    names = {"size": "_key", "source": "source"}
+    docs = documents([(1, "a b c"), (2, "d e"), (3, "f")]).withColumnsRenamed(names)
+    for name in ("_whole", "_id", "_parts", "key", "row", "id", "whole"):
+        docs = docs.withColumn(name, F.concat(F.lit(name), "doc_id"))
+    mixed = mixed_documents(docs, Mix(share=1.0, weights=(1.0,)))
+    own = {r.doc_id: r.asDict() for r in docs.collect()}
+    assert mixed.columns == docs.columns and mixed.count() > 0
+    assert all({**r.asDict(), "text": 0} == {**own[r.doc_id], "text": 0} for r in mixed.collect())
+
+
 @pytest.mark.parametrize("cell_bytes", [1 << 27, 500])
 def test_shards_have_nearly_equal_bytes(documents, cell_bytes):
     rows = [r for r in ROWS if r[0] != 83] * 3

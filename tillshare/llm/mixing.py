@@ -70,7 +70,9 @@ def block_slots(sources: DataFrame, mix: Mix) -> DataFrame:
     """
     slots = sources.where("target > 0").withColumn("filled", F.col("target") * F.col("blocks") / F.col("source_size"))
     slots = slots.withColumn("last", F.ceil(F.round("filled", 6)) - 1)
-    slots = slots.withColumn("first", F.explode(F.sequence(F.lit(0).cast("long"), "last", F.lit(_SLOTS_PER_ROW).cast("long")))).repartition("rank", "first")
+    slots = slots.withColumn("first", F.explode(F.sequence(F.lit(0).cast("long"), "last", F.lit(_SLOTS_PER_ROW).cast("long"))))
+    # With a given number, the few rows stay apart, each with the slots that it stands for.
+    slots = slots.repartition(max(1, slots.count()), "rank", "first")
     slots = slots.withColumn("slot", F.explode(F.sequence("first", F.least("last", F.col("first") + _SLOTS_PER_ROW - 1))))
     slots = slots.withColumn("pass", F.floor(F.col("slot") / F.col("blocks")))
     seed = F.lit(mix.seed)
@@ -122,14 +124,18 @@ def mixed_documents(documents: DataFrame, mix: Mix = Mix(), id_col: str = "doc_i
 
     A document that a pass takes whole keeps its text; of others the text is the words taken, in
     order, with single spaces.  Documents of which nothing is taken are absent.  Of rows that repeat
-    id and text, the other columns are those of any one.
+    id and text, the other columns are those of any one.  Columns may have any names.  An empty table gives
+    an empty mix.
     """
     spans = mixed_spans(documents, mix, id_col, text_col, source_col).where("end IS NOT NULL")
-    begins = F.array_sort(F.collect_list(F.struct("begin", "end"))).alias("_parts")
-    passes = spans.groupBy("id", "key", "copy", "pass", "size").agg(begins, F.sum(F.col("end") - F.col("begin")).alias("_taken"))
-    passes = passes.select(F.col("id").alias("_id"), F.col("key").alias("_key"), "_parts", (F.col("_taken") == F.col("size")).alias("_whole"))
-    texts = documents.withColumn("_key", F.xxhash64(id_col, text_col)).dropDuplicates(["_key"])
-    words = F.regexp_extract_all(F.col(text_col), F.lit(WORD), F.lit(0))
-    part = F.flatten(F.transform("_parts", lambda p: F.slice(words, (p["begin"] + 1).cast("int"), (p["end"] - p["begin"]).cast("int"))))
-    text = F.when(F.col("_whole"), F.col(text_col)).otherwise(F.array_join(part, " "))
-    return texts.join(passes, "_key").select(*[text.alias(c) if c == text_col else F.col(f"`{c}`") for c in documents.columns])
+    begins = F.array_sort(F.collect_list(F.struct("begin", "end"))).alias("parts")
+    passes = spans.groupBy("id", "key", "copy", "pass", "size").agg(begins, F.sum(F.col("end") - F.col("begin")).alias("words"))
+    passes = passes.select("id", "key", "parts", (F.col("words") == F.col("size")).alias("whole"))
+    row = F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("row")
+    texts = documents.select(F.col(id_col).alias("of"), F.xxhash64(id_col, text_col).alias("of_key"), row).dropDuplicates(["of", "of_key"])
+    found = texts.join(passes, (F.col("key") == F.col("of_key")) & F.col("id").eqNullSafe(F.col("of")))
+    own = F.col("row")[text_col]
+    words = F.regexp_extract_all(own, F.lit(WORD), F.lit(0))
+    part = F.flatten(F.transform("parts", lambda p: F.slice(words, (p["begin"] + 1).cast("int"), (p["end"] - p["begin"]).cast("int"))))
+    text = F.when(F.col("whole"), own).otherwise(F.array_join(part, " "))
+    return found.select(*[(text if c == text_col else F.col("row")[c]).alias(c) for c in documents.columns])
