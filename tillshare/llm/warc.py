@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 _ARCHIVE_BYTES = 1 << 30
 # Ranges this close are read together, up to so many bytes at once.
 _GAP, _READ = 1 << 16, 8 << 20
+# Compressed bytes that a task reads; small inputs use smaller tasks, of at least the second number.
+_TASK_BYTES, _LEAST_TASK_BYTES = 64 << 20, 1 << 20
 
 
 def _open(path: str) -> tuple[FileSystem, str]:
@@ -100,7 +102,10 @@ def read_records(selected: DataFrame) -> DataFrame:
     Rows are sorted by archive and offset, and ranges that touch or nearly do are read at once.
     ``payload_bytes`` is the length of the full payload; a revisit's own payload is empty.
     """
-    ranges = selected.select("path", "offset", "length", "page_id").repartitionByRange("path", "offset").sortWithinPartitions("path", "offset")
+    # The index is small beside what it points to, so the number of tasks follows from the bytes to be read.
+    total = selected.agg(F.sum("length")).first()[0] or 0
+    tasks = 1 + max(total // _TASK_BYTES, min(total // _LEAST_TASK_BYTES, 200))
+    ranges = selected.select("path", "offset", "length", "page_id").repartitionByRange(tasks, "path", "offset").sortWithinPartitions("path", "offset")
 
     def joined(batches: Iterable[pa.RecordBatch]) -> Iterator[list[tuple]]:
         some: list[tuple] = []
