@@ -83,3 +83,12 @@ def test_trimmed_quotes_find_their_message(spark):
     rows += [(5, "> First point.\nAgreed, as I said."), (6, "> Other start\nAgreed, as I said."), (7, "> > Other start\n> Agreed,\n> as I said.\nGood"), (8, "> > > Other start\n> > Agreed, as I said.\n> Good\nBye")]
     found = {r.message_id: (r.parent, r.conversation) for r in reply_ordered(spark.createDataFrame(rows, "message_id long, text string")).collect()}
     assert found == {1: (None, 1), 2: (None, 2), 3: (1, 1), 4: (1, 1), 5: (1, 1), 6: (2, 2), 7: (6, 2), 8: (7, 2)}
+
+
+def test_conversations_keep_columns_of_any_name(spark):
+    # Made-up messages; the extra columns have names that an operator might use for its own.
+    rows = [(1, "Hello there", "a", "b", 5, 7), (2, "> Hello there\nHi", "c", "d", 6, 8)]
+    found = reply_ordered(spark.createDataFrame(rows, "message_id long, text string, _id string, row string, id int, parent int"))
+    assert found.columns == ["message_id", "text", "_id", "row", "id", "conversation", "parent", "depth", "position"]
+    assert sorted(map(tuple, found.collect())) == [(1, "Hello there", "a", "b", 5, 1, None, 0, 0), (2, "Hi", "c", "d", 6, 1, 1, 1, 1)]
+    assert found.count() == 2 and reply_ordered(spark.createDataFrame([], "message_id long, text string")).count() == 0

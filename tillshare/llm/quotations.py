@@ -84,11 +84,15 @@ def reply_ordered(messages: DataFrame, id_col: str = "message_id", text_col: str
     Messages whose quote matches nothing, and those without quotes, begin conversations.  Equal
     messages have one original, so copies of a conversation join the first; no pairs of copies are
     formed.  Rows without an id keep their text and have NULL in the new columns; rows that repeat an
-    id share one place.
+    id share one place.  Other columns may have any names; those named like a new column are replaced by it.
+    Without messages the result is empty.
     """
-    parsed = messages.withColumn("_levels", _levels(text_col))
-    hashes = parsed.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), "_levels.said", "_levels.quoted")
-    hashes = checkpointed(hashes.dropDuplicates(["id"]))
+    new = ["conversation", "parent", "depth", "position"]
+    others = [c for c in messages.columns if c not in (text_col, *new)]
+    row = F.struct(F.lit(0).alias("-"), *[F.col(f"`{c}`") for c in others]).alias("row")
+    parsed = messages.select(F.col(id_col).cast("long").alias("of"), row, _levels(text_col).alias("levels"))
+    parsed = checkpointed(parsed.select("of", "row", "levels.*"))
+    hashes = checkpointed(parsed.where("of IS NOT NULL").select(F.col("of").alias("id"), "said", "quoted").dropDuplicates(["id"]))
     said = hashes.select("id", F.explode("said").alias("key")).groupBy("key").agg(F.min("id").alias("parent"))
     matched = hashes.select("id", F.inline("quoted")).join(said, "key").where("parent < id")
     matched = matched.groupBy("id", "parent").agg(F.max("length").alias("longest"), F.max("depth").alias("depth"), F.sum("length").alias("all"))
@@ -105,7 +109,7 @@ def reply_ordered(messages: DataFrame, id_col: str = "message_id", text_col: str
         climbing = checkpointed(climbing.where("first").union(climbed))
     placed = hashes.select("id").join(climbing, "id", "left").join(links, "id", "left")
     placed = placed.select("id", F.coalesce("above", "id").alias("conversation"), "parent", F.coalesce("depth", F.lit(0)).alias("depth"))
-    placed = with_running_total(placed, ["conversation"], ["depth", "id"], F.lit(1), "position").withColumnRenamed("id", "_id")
-    new = ["conversation", "parent", "depth", "position"]
-    kept = [F.col("_levels.own").alias(c) if c == text_col else F.col(f"`{c}`") for c in messages.columns if c not in new]
-    return parsed.select(*kept, F.col(id_col).cast("long").alias("_id")).join(placed, "_id", "left").drop("_id")
+    placed = with_running_total(placed, ["conversation"], ["depth", "id"], F.lit(1), "position")
+    found = parsed.join(placed, F.col("of") == F.col("id"), "left")
+    kept = [F.col("own").alias(c) if c == text_col else F.col("row")[c].alias(c) for c in messages.columns if c not in new]
+    return found.select(*kept, *new)
