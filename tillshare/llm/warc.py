@@ -99,13 +99,15 @@ def _parsed(record: bytes) -> tuple[str, str, int | None, int, bytes]:
 def read_records(selected: DataFrame) -> DataFrame:
     """The records of selected index rows: page_id, record_type, payload_digest, refers_to, payload_bytes, payload.
 
-    Rows are sorted by archive and offset, and ranges that touch or nearly do are read at once.
+    Each stretch of an archive goes to one task.  There, rows are sorted by archive and offset, and ranges that
+    touch or nearly do are read at once.
     ``payload_bytes`` is the length of the full payload; a revisit's own payload is empty.
     """
     # The index is small beside what it points to, so the number of tasks follows from the bytes to be read.
     total = selected.agg(F.sum("length")).first()[0] or 0
     tasks = 1 + max(total // _TASK_BYTES, min(total // _LEAST_TASK_BYTES, 200))
-    ranges = selected.select("path", "offset", "length", "page_id").repartitionByRange(tasks, "path", "offset").sortWithinPartitions("path", "offset")
+    stretch = F.expr(f"offset DIV {_TASK_BYTES}")
+    ranges = selected.select("path", "offset", "length", "page_id").repartition(tasks, "path", stretch).sortWithinPartitions("path", "offset")
 
     def joined(batches: Iterable[pa.RecordBatch]) -> Iterator[list[tuple]]:
         some: list[tuple] = []
