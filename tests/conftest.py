@@ -57,7 +57,7 @@ def scratch():
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for t in schemas.TABLE_NAMES:
+    for t in (*schemas.TABLE_NAMES, "messages"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{data_dir}/{t}.parquet'")
     return con
 

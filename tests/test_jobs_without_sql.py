@@ -12,6 +12,9 @@ CASES = [
     (analytics_jobs.approx_distinct_registers_per_brand, ["brand", "registers"]),
     (analytics_jobs.approx_line_amount_quantiles, ["brand", "lines", "p50", "p90"]),
     (analytics_jobs.sampled_brand_share, ["brand", "share_est"]),
+    (analytics_jobs.brand_forecast_accuracy, ["brand", "actual_sum", "forecast_sum", "forecast_error", "naive_error"]),
+    (analytics_jobs.rolling_register_reach, ["brand", "day", "registers"]),
+    (analytics_jobs.register_turnover_shifts, ["kkt_number", "shift_date", "mean_before", "mean_after"]),
     (analytics_jobs.approx_top_products, ["product_name_hash", "lines_est"]),
 ]
 

@@ -3,7 +3,7 @@
 import pytest
 
 from tests.conftest import canon, duck
-from tillshare.plans import analytics_jobs, operator_jobs, quality_jobs, reconciliation, report_jobs, sql, table_jobs
+from tillshare.plans import analytics_jobs, ingest_jobs, mailbox_jobs, operator_jobs, quality_jobs, reconciliation, report_jobs, sql, table_jobs
 
 CASES = [
     (report_jobs.generate_week_report, sql.GENERATED_REPORT_SQL),
@@ -66,6 +66,9 @@ CASES = [
     (analytics_jobs.brands_bought_together, analytics_jobs.BRANDS_BOUGHT_TOGETHER_SQL),
     (analytics_jobs.nowcast_brand_sales, analytics_jobs.NOWCAST_BRAND_SALES_SQL),
     (analytics_jobs.brand_change_drivers, analytics_jobs.BRAND_CHANGE_DRIVERS_SQL),
+    (analytics_jobs.similar_product_names, analytics_jobs.SIMILAR_PRODUCT_NAMES_SQL),
+    (ingest_jobs.ingest_deliveries, ingest_jobs.INGEST_DELIVERIES_SQL),
+    (mailbox_jobs.quoted_conversations, mailbox_jobs.QUOTED_CONVERSATIONS_SQL),
     (reconciliation.report_reconciliation, reconciliation.REPORT_RECONCILIATION_SQL),
     (table_jobs.upsert_daily_brand_totals, table_jobs.UPSERT_DAILY_BRAND_TOTALS_SQL),
 ]
