@@ -52,6 +52,21 @@ def test_loose_group_keeps_every_link(spark):
     assert found == {i: (int(near.sum()), int(component[i])) for i, near in enumerate(close)}
 
 
+def test_close_pairs_meet_in_a_narrow_cone(spark):
+    # All vectors point roughly the same way, as many models' embeddings do; every pair is a group of its own.
+    random = np.random.default_rng(5)
+    first = np.ones(64) / 8 + 0.33 * random.standard_normal((3_000, 64)) / 8
+    both = np.concatenate([first, first + 0.12 * random.standard_normal((3_000, 64)) / 8])
+    unit = both / np.linalg.norm(both, axis=1)[:, None]
+    close = np.triu(unit @ unit.T >= 0.98, 1)
+    table = spark.createDataFrame([(i, v.tolist(), 0, "x") for i, v in enumerate(both)], "vec_id long, embedding array<double>, label int, node string")
+    found = {r.vec_id: r.component_id for r in embedding_duplicates(table, window=128).collect()}
+    links = np.argwhere(close).tolist()
+    assert len(links) > 2_900
+    assert sum(found[a] == found[b] for a, b in links) >= 0.99 * len(links)
+    assert embedding_duplicates(table.limit(0)).count() == 0
+
+
 def test_archives_return_every_page(spark, scratch):
     long = "<p>é</p>" * 50_000
     pages = [(3, "http://a/ b", "x" * 100), (1, None, "x" * 100), (2, "http://é", "short"), (4, "u", "short"), (5, "u", None), (6, "u", long), (7, "u", long), (None, "u", "x" * 100)]
