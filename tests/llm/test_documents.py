@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from corpus_pipeline import without_near_duplicates
 from tillshare.llm.fingerprints import signature
-from tillshare.llm.licenses import NOTICES, scan_licenses
+from tillshare.llm.licenses import NOTICES, PHRASES, TEXTS, WORD, scan_licenses
 from tillshare.llm.mixing import Mix, mixed_documents, mixed_spans, words_taken
 from tillshare.llm.packing import Capacity, best_fit, pack_documents
 from tillshare.llm.sharding import shard_documents
@@ -178,6 +178,32 @@ def test_notices_may_have_one_word_put_in_or_replaced(documents):
     assert found == {i: [label] if label else [] for i, label in enumerate(labels)}
 
 
+def test_phrases_are_found_at_every_place(documents):
+    chooser = random.Random(8)
+    pieces = [*PHRASES, *" ".join(PHRASES).split(), "Under THE mit-license", "é", "?", "2"]
+    rows = [(i, " ".join(chooser.choices(pieces, k=i % 40))) for i in range(400)]
+    expected = {}
+    for i, text in rows:
+        words = re.findall(WORD, text.lower())
+        expected[i] = sorted((at, label) for phrase, label in PHRASES.items() for at in range(len(words)) if words[at : at + len(phrase.split())] == phrase.split())
+    found = {r.doc_id: sorted((s.begin, s.label) for s in r.spans if s.exact) for r in scan_licenses(documents(rows)).collect()}
+    assert found == expected
+
+
+def test_whole_licences_are_found_after_light_edits(documents):
+    rows = []
+    for text in TEXTS:
+        words = text.split()
+        # Every 25th word is replaced and another one put in before it.
+        edited = [e for i, w in enumerate(words) for e in (["truly", "changed"] if i % 25 == 3 else [w])]
+        rows.append((len(rows), "some text " * 50 + " ".join(edited) + " and more" * 50))
+    rows.append((len(rows), " ".join(sorted(" ".join(TEXTS).split()))))
+    found = {r.doc_id: r.spans for r in scan_licenses(documents(rows), phrases={}, notices={}).collect()}
+    assert [[s.label for s in found[i]] for i in range(len(rows))] == [[label] for label in TEXTS.values()] + [[]]
+    for (span,), text in zip(map(found.get, range(len(TEXTS))), TEXTS):
+        assert span.score >= 0.7 and abs(span.begin - 100) <= 5 and abs(span.end - span.begin - len(text.split())) <= 20
+
+
 def test_signatures_estimate_generalised_jaccard():
     words = [RANDOM.choice(WORDS) for _ in range(2_000)]
     agree = []
