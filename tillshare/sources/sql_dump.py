@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillshare.session import checkpointed
+from tillshare.session import checkpointed, work_path
 
 # Types of databases under names that Spark does not know.
 _TYPES = {"TEXT": "STRING", "INTEGER": "BIGINT", "REAL": "DOUBLE", "DATETIME": "TIMESTAMP"}
@@ -125,7 +125,11 @@ def restore_sql_dump(spark: SparkSession, dump: str, target: str) -> dict[str, D
     unread = F.raise_error(F.concat(F.lit("cannot read the statement "), F.substring(statement, 1, 200))).cast("string")
     inserted = F.when(statement.rlike(_INSERT), F.transform(_values(F.regexp_extract(statement, _INSERT, 2)), _plain))
     read = read_statements(spark, dump).where(~statement.rlike(_IGNORED))
-    read = checkpointed(read.select(F.coalesce(table, unread).alias("table"), inserted.alias("row"), F.when(statement.rlike(_CREATE), F.regexp_extract(statement, _CREATE, 2)).alias("created")))
+    read = read.select(inserted.alias("row"), F.when(statement.rlike(_CREATE), F.regexp_extract(statement, _CREATE, 2)).alias("created"), F.coalesce(table, unread).alias("table"))
+    # One folder for each table, so restoring one reads no rows of the others.
+    parsed = work_path(spark, "sql-dump")
+    read.write.partitionBy("table").parquet(parsed)
+    read = spark.read.schema(read.schema).parquet(parsed)
     created = {name: _columns(definition) for name, definition in read.where("created IS NOT NULL").select("table", "created").collect()}
     missing = read.where(~F.col("table").isin(list(created))).select("table").first()
     if missing:
