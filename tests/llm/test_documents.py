@@ -196,12 +196,12 @@ def test_whole_licences_are_found_after_light_edits(documents):
         words = text.split()
         # Every 25th word is replaced and another one put in before it.
         edited = [e for i, w in enumerate(words) for e in (["truly", "changed"] if i % 25 == 3 else [w])]
-        rows.append((len(rows), "some text " * 50 + " ".join(edited) + " and more" * 50))
+        rows.append((len(rows), "some text " * 5_000 + " ".join(edited) + " and more" * 50))
     rows.append((len(rows), " ".join(sorted(" ".join(TEXTS).split()))))
     found = {r.doc_id: r.spans for r in scan_licenses(documents(rows), phrases={}, notices={}).collect()}
     assert [[s.label for s in found[i]] for i in range(len(rows))] == [[label] for label in TEXTS.values()] + [[]]
     for (span,), text in zip(map(found.get, range(len(TEXTS))), TEXTS):
-        assert span.score >= 0.7 and abs(span.begin - 100) <= 5 and abs(span.end - span.begin - len(text.split())) <= 20
+        assert span.score >= 0.7 and abs(span.begin - 10_000) <= 5 and abs(span.end - span.begin - len(text.split())) <= 20
 
 
 def test_signatures_estimate_generalised_jaccard():

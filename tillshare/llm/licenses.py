@@ -122,7 +122,7 @@ def scan_licenses(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     next_to = F.count_if((F.col("ahead") == 1) & (F.col("gap") == 1)).alias("next_to")
     votes = hits.groupBy(*document, *template, diagonal).agg(next_to, F.array_distinct(F.flatten(F.collect_list("places"))).alias("places"), F.min("at").alias("begin"), F.max(F.col("at") + F.col("ahead") + 1).alias("end"))
     # Diagonals in millionths of the template's slack, so that one window serves all templates.
-    votes = votes.withColumn("scaled", F.floor(F.col("diagonal") * 1_000_000 / (F.col("slack") + 0.5)))
+    votes = votes.withColumn("scaled", F.floor(F.col("diagonal").cast("long") * 1_000_000 / (F.col("slack") + 0.5)))
     along = Window.partitionBy(*document, "template").orderBy("scaled").rangeBetween(0, 1_000_000)
     seen = F.array_distinct(F.flatten(F.collect_list("places").over(along)))
     begin, end = F.min("begin").over(along), F.max("end").over(along)

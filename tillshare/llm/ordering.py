@@ -79,6 +79,8 @@ def ends_with_next(ends: DataFrame, row: str) -> DataFrame:
     ``ends`` holds the first and last rows of the stretches: ``stretch``, ``first``, ``last`` and the struct
     ``row``.  There are at most two of them per partition, and only their numbers are put in order.
     """
+    # Partitions are numbered anew in every job, so the ends are read once.
+    ends = checkpointed(ends)
     everywhere = Window.orderBy("stretch")
     heads = ends.where("first").select(F.col("stretch").alias("head"), F.col(row).alias("next"))
     following = ends.where("first").select("stretch").withColumn("head", F.coalesce(F.lead("stretch").over(everywhere), F.first("stretch").over(everywhere)))
