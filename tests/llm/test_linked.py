@@ -4,6 +4,7 @@ import hashlib
 
 import numpy as np
 
+from tillshare.llm import components
 from tillshare.llm.components import connected_components
 from tillshare.llm.embeddings import embedding_duplicates
 from tillshare.llm.quotations import reply_ordered, split_levels
@@ -17,6 +18,21 @@ def test_components_of_a_long_chain_and_a_star(spark):
     assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
+def test_components_are_never_gathered_for_a_broadcast(spark, monkeypatch):
+    plans = []
+
+    def noted(df):
+        done = written(df)
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return done
+
+    written = components.checkpointed
+    monkeypatch.setattr(components, "checkpointed", noted)
+    links = spark.range(1000).selectExpr("id AS a", "id - id % 10 AS b")
+    assert connected_components(links).count() == 1000
+    assert len(plans) > 1 and any("SortMergeJoin" in p for p in plans) and not any("Broadcast" in p for p in plans)
+
+
 def test_vectors_link_like_all_pairs(spark):
     random = np.random.default_rng(3)
     centre = random.standard_normal((6, 16))

@@ -15,8 +15,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     its larger neighbours, then to its smaller ones.  Every component ends as a star around its
     smallest node after a number of rounds that grows with the logarithm of its diameter.  The
     neighbours of a node are never gathered: minima combine before the shuffle, and a node with very
-    many links is an ordinary skewed join.  Self-links and repeated links do no harm; without links
-    the result is empty.
+    many links is an ordinary skewed join.  Links are joined by merging: a broadcast in every round would
+    gather them in the driver again and again.  Self-links and repeated links do no harm; without
+    links the result is empty.
     """
     links = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     links, before = checkpointed(links), None
@@ -27,8 +28,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         before = state
         both = links.union(links.select("b", "a"))
         smallest = both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("low"))
-        larger = both.where("b > a").join(smallest, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        larger = both.where("b > a").join(smallest.hint("merge"), "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
         larger = larger.where("a <> b").distinct()
         smallest = larger.groupBy("a").agg(F.min("b").alias("low"))
-        smaller = larger.join(smallest, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).where("a <> b")
+        smaller = larger.join(smallest.hint("merge"), "a").select(F.col("b").alias("a"), F.col("low").alias("b")).where("a <> b")
         links = checkpointed(smaller.union(smallest.select("a", "low")).distinct())

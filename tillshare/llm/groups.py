@@ -16,11 +16,11 @@ def dealt_in_chunks(members: DataFrame, key: str, member: Column, chunk: int) ->
     Adds ``left`` and ``right``, the two chunks that meet, and ``side``, the row's own chunk.  A group
     of up to ``chunk`` rows is one meeting (0, 0).  A larger one is split by ``member`` into chunks
     of about that size, and each pair of chunks is a meeting of its own, so no task ever holds a
-    whole large group.  Rows arrive sorted by meeting within their partition.
+    whole large group, and the sizes, of which there may be as many as rows, are never broadcast.  Rows arrive sorted by meeting within their partition.
     """
     sizes = members.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
     chunks = F.ceil(F.col("_n") / chunk).cast("int")
-    dealt = members.join(sizes, key).withColumn("side", F.when(F.col("_n") <= chunk, 0).otherwise(F.pmod(F.xxhash64(member), chunks)).cast("int"))
+    dealt = members.join(sizes.hint("merge"), key).withColumn("side", F.when(F.col("_n") <= chunk, 0).otherwise(F.pmod(F.xxhash64(member), chunks)).cast("int"))
     dealt = dealt.withColumn("_other", F.explode(F.sequence(F.lit(0), chunks - 1))).drop("_n")
     dealt = dealt.withColumn("left", F.least("side", "_other")).withColumn("right", F.greatest("side", "_other")).drop("_other")
     meeting = [key, "left", "right"]

@@ -115,5 +115,5 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
 
     meetings = dealt_in_chunks(keyed, "block", F.col("node"), chunk).select("block", "left", "right", "fingerprint", "node")
     components = connected_components(meetings.mapInArrow(links, "a long, b long"))
-    classes = nodes.join(components, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component"))
-    return prints.join(classes, "fingerprint", "left").select(F.col("id").alias(id_col), "fingerprint", "component")
+    classes = nodes.join(components.hint("merge"), "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component"))
+    return prints.join(classes.hint("merge"), "fingerprint", "left").select(F.col("id").alias(id_col), "fingerprint", "component")
