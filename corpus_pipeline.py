@@ -28,8 +28,8 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str)
     """
     named = docs.where("doc_id IS NOT NULL").withColumn("_row", F.xxhash64("doc_id", "text"))
     groups = near_duplicates(named, id_col="_row", shingle=4, max_bits=4).select("_row", "component")
-    first = named.select("doc_id", "_row").join(groups.distinct(), "_row").groupBy("component").agg(F.min(F.struct("doc_id", "_row"))["_row"].alias("_row"))
-    single = named.join(first, "_row", "left_semi").dropDuplicates(["_row"])
+    first = named.select("doc_id", "_row").join(groups.distinct().hint("merge"), "_row").groupBy("component").agg(F.min(F.struct("doc_id", "_row"))["_row"].alias("_row"))
+    single = named.join(first.hint("merge"), "_row", "left_semi").dropDuplicates(["_row"])
     return single.select(docs.columns).union(docs.where("doc_id IS NULL"))
 
 
