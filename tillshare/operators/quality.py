@@ -28,8 +28,12 @@ def quarantine_reason(lines: DataFrame) -> DataFrame:
 
 
 def dedupe_receipt_lines(lines: DataFrame) -> DataFrame:
-    """One row per line identity (NULL equal to NULL) with its earliest ``received_at``."""
-    firsts = lines.groupBy(*schemas.LINE_IDENTITY).agg(F.min("received_at").alias("received_at"))
+    """One row per line identity (NULL equal to NULL) with its earliest ``received_at``.
+
+    Copies are rare, so lines are placed before they are grouped: grouping them where they are read would
+    hold nearly every line of a task in memory, or spill it, to save little.
+    """
+    firsts = lines.repartition("kkt_number", "receipt_date").groupBy(*schemas.LINE_IDENTITY).agg(F.min("received_at").alias("received_at"))
     return firsts.select(*schemas.LINE_COLUMNS)
 
 
