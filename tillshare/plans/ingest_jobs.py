@@ -11,7 +11,7 @@ from tillshare.operators.quality import quarantine_reason
 from tillshare.session import checkpointed, work_path
 from tillshare.sources.batches import BatchedTable, write_batch
 from tillshare.sources.tables import read_table
-from tillshare.streaming.dedupe import MONTH, take_unseen
+from tillshare.streaming.dedupe import take_unseen
 
 # Days whose deliveries are taken in together when a backlog is worked off.
 DAYS_AT_ONCE = 200
@@ -39,8 +39,7 @@ def take_in(lines: DataFrame, root: str, number: int) -> None:
     """
     checked = checkpointed(quarantine_reason(lines))
     write_batch(checked.where("reason IS NOT NULL").select(*schemas.LINE_COLUMNS, "reason"), f"{root}/quarantined", number)
-    added = take_unseen(checked.where("reason IS NULL"), f"{root}/seen_lines", number)
-    write_batch(added.drop(MONTH), f"{root}/store", number, ["receipt_date"])
+    added = take_unseen(checked.where("reason IS NULL"), f"{root}/seen_lines", f"{root}/store", number, "receipt_date")
     usable = F.col("reason").isNull().cast("long")
     arrived = checked.select("receipt_date", F.lit(0).alias("lines"), F.lit(0).cast(EXACT_SUM).alias("total_sum"), usable.alias("repeats"), (1 - usable).alias("quarantined"), F.lit(None).cast("date").alias("last_changed"))
     kept = added.select("receipt_date", F.lit(1), F.col("total_sum").cast(EXACT_SUM), F.lit(-1).cast("long"), F.lit(0).cast("long"), F.date_from_unix_date(delivery_day().cast("int")))

@@ -33,13 +33,14 @@ def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def write_batch(rows: DataFrame, path: str, batch: int, split_by: Sequence[str] = ()) -> None:
+def write_batch(rows: DataFrame, path: str, batch: int, split_by: Sequence[str] = (), gathered: bool = False) -> None:
     """Store a batch's rows below ``path``, in place of an earlier attempt at the same batch.
 
     The batch's folder is split by the columns ``split_by``; it is always replaced as a whole.  Rows of one
-    value are brought together first, so that each gets few files, but large ones are split again.
+    value are brought together first, so that each gets few files, but large ones are split again;
+    ``gathered`` says that they lie together already.
     """
-    rows = rows.hint("rebalance", *split_by) if split_by else rows
+    rows = rows.hint("rebalance", *split_by) if split_by and not gathered else rows
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy(*split_by).parquet(f"{path}/{BATCH}={batch}")
 

@@ -6,48 +6,63 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillshare import schemas
-from tillshare.operators.quality import dedupe_receipt_lines
-from tillshare.session import checkpointed
 from tillshare.sources.batches import BATCH, read_if_written, write_batch
 from tillshare.streaming.source import receipt_line_stream, run_available, start_batches
 
 MONTH = "receipt_month"
 _MARKS = ["mark", "second_mark"]
+# A sale day with more new lines than this is dealt to several tasks, by the bucket of the receipt.
+_LINES_AT_ONCE = 1_000_000
+_BUCKETS = 1024
 
 
-def _months_of(rows: DataFrame) -> Column:
-    """A filter on the months that ``rows`` have, as literals, so the scan skips all other folders."""
-    months = [r[0] for r in rows.select(MONTH).distinct().collect()]
-    listed = F.col(MONTH).isin([m for m in months if m is not None])
-    return listed | F.col(MONTH).isNull() if None in months else listed
+def take_unseen(lines: DataFrame, index: str, store: str, batch: int, split_by: str) -> DataFrame:
+    """Store the first arrivals among ``lines`` of identities that no earlier batch had, and return them.
 
-
-def take_unseen(lines: DataFrame, index: str, batch: int) -> DataFrame:
-    """First arrivals among ``lines`` of identities that no earlier batch had, which are then marked as seen.
-
-    ``index`` holds 16 bytes per line seen, split by batch and sale month: two hashes of its identity, which
+    They are written to ``store``, split by batch and by ``split_by``, which is the sale day or month.  ``index``
+    holds about 16 bytes per line stored, split by batch and sale month: two hashes of its identity, which
     together are as good as the identity itself.  A copy always has its original's sale day, so only
     the months present in the batch are read.  Repeating a batch looks at earlier batches only and
-    returns the same rows.
+    stores the same rows.
+
+    Lines are shuffled once: the lines of a sale day meet the marks of that day, a busy day in several parts.
     """
-    firsts = dedupe_receipt_lines(lines).withColumn(MONTH, F.trunc("receipt_date", "month"))
+    spark = lines.sparkSession
+    days = lines.groupBy("receipt_date").count()
+    most, months, undated = days.agg(F.max("count"), F.collect_set(F.trunc("receipt_date", "month")), F.coalesce(F.bool_or(F.col("receipt_date").isNull()), F.lit(False))).first()
+    bucket = F.pmod(F.xxhash64("kkt_number", "fiscal_doc_number"), F.lit(_BUCKETS)).cast("int")
+    rows = lines.select(*schemas.LINE_COLUMNS, bucket.alias("bucket"), *[F.lit(None).cast("long").alias(m) for m in _MARKS])
+    seen = read_if_written(spark, index)
+    if seen is not None:
+        present = F.col(MONTH).isin(months) | (F.col(MONTH).isNull() & F.lit(undated))
+        seen = seen.where((F.col(BATCH) < batch) & present).select("receipt_date", "bucket", *_MARKS)
+        rows = rows.unionByName(seen, allowMissingColumns=True)
+    parts = min(_BUCKETS, (most or 0) // _LINES_AT_ONCE + 1)
+    placed = rows.withColumn("bucket", F.col("bucket") % parts).repartition("receipt_date", "bucket")
+    placed = placed.withColumn("seen", F.col(_MARKS[0]).isNotNull())
+    placed = placed.withColumns({name: F.coalesce(name, mark) for name, mark in zip(_MARKS, _identity_marks())})
+    values = [c for c in schemas.LINE_IDENTITY if c != "receipt_date"]
+    firsts = placed.groupBy("receipt_date", "bucket", *_MARKS).agg(*[F.first(c, ignorenulls=True).alias(c) for c in values], F.min("received_at").alias("received_at"), F.bool_or("seen").alias("seen"))
+    month = F.trunc("receipt_date", "month").alias(MONTH)
+    firsts = firsts.where("NOT seen").select(*schemas.LINE_COLUMNS, *([month] if split_by == MONTH else []))
+    write_batch(firsts, store, batch, [split_by], gathered=True)
+    stored = spark.read.schema(firsts.schema).parquet(f"{store}/{BATCH}={batch}")
+    marks = [mark.alias(name) for name, mark in zip(_MARKS, _identity_marks())]
+    write_batch(stored.select("receipt_date", bucket.alias("bucket"), *marks, month), index, batch, [MONTH], gathered=True)
+    return stored
+
+
+def _identity_marks() -> list[Column]:
     # A NULL leaves a hash as it was, so a marker says where the NULLs are.
     nulls = F.concat(*[F.when(F.col(c).isNull(), "1").otherwise("0") for c in schemas.LINE_IDENTITY])
-    marks = [F.xxhash64(F.lit(seed), nulls, *schemas.LINE_IDENTITY).alias(name) for seed, name in enumerate(_MARKS)]
-    firsts = checkpointed(firsts.select("*", *marks))
-    seen = read_if_written(lines.sparkSession, index)
-    if seen is not None:
-        seen = seen.where((F.col(BATCH) < batch) & _months_of(firsts)).select(*_MARKS)
-        firsts = checkpointed(firsts.join(seen, _MARKS, "left_anti"))
-    write_batch(firsts.select(*_MARKS, MONTH), index, batch, [MONTH])
-    return firsts.drop(*_MARKS)
+    return [F.xxhash64(F.lit(seed), nulls, *schemas.LINE_IDENTITY) for seed in range(len(_MARKS))]
 
 
 def first_arrival_writer(clean: str, index: str):
     """foreachBatch writer: add the first arrivals of each batch to the clean table, split by batch and sale month."""
 
     def write(batch: DataFrame, epoch: int) -> None:
-        write_batch(take_unseen(batch, index, epoch), clean, epoch, [MONTH])
+        take_unseen(batch, index, clean, epoch, MONTH)
 
     return write
 
