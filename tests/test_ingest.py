@@ -39,3 +39,11 @@ def test_deliveries_keep_the_store_complete(spark, scratch):
     assert {re.search("batch=.*(?=/)", f)[0] for f in stored().inputFiles() if "receipt_date" in f} == {"batch=1/receipt_date=2020-01-01", "batch=2/receipt_date=2020-01-02", "batch=5/receipt_date=2020-01-01"}
     reasons = spark.read.parquet(f"{root}/quarantined").groupBy("reason").count().collect()
     assert dict(map(tuple, reasons)) == {"null_register": 2, "bad_hash": 1, "null_amount": 1, "arrived_before_sale": 1}
+
+
+def test_a_delivery_is_stored_without_copies_of_its_lines(spark, scratch, monkeypatch):
+    copied = []
+    monkeypatch.setattr(type(spark.range(1)), "checkpoint", lambda df, *_: copied.append(df.columns) or df)
+    line = ("k", 1, dt.date(2020, 1, 1), HASH, Decimal("2.50"), dt.datetime(2020, 1, 1, 9, tzinfo=UTC))
+    take_in(spark.createDataFrame([line, line], schemas.SCHEMAS[schemas.RECEIPT_LINES]), f"{scratch}/deliveries", 1)
+    assert spark.read.parquet(f"{scratch}/deliveries/store").count() == 1 and not copied

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillshare import schemas
 from tillshare.functions.columns import EXACT_SUM
 from tillshare.operators.quality import quarantine_reason
-from tillshare.session import checkpointed, work_path
+from tillshare.session import work_path
 from tillshare.sources.batches import BatchedTable, write_batch
 from tillshare.sources.tables import read_table
 from tillshare.streaming.dedupe import take_unseen
@@ -37,7 +37,7 @@ def take_in(lines: DataFrame, root: str, number: int) -> None:
     only the days that gain a line gain a file; the rest are repeats.  Everything that a delivery adds lies in
     folders of its own number, so taking it in again, also after a stop half-way, changes nothing.
     """
-    checked = checkpointed(quarantine_reason(lines))
+    checked = quarantine_reason(lines)
     write_batch(checked.where("reason IS NOT NULL").select(*schemas.LINE_COLUMNS, "reason"), f"{root}/quarantined", number)
     added = take_unseen(checked.where("reason IS NULL"), f"{root}/seen_lines", f"{root}/store", number, "receipt_date")
     usable = F.col("reason").isNull().cast("long")
