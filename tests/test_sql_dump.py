@@ -2,10 +2,14 @@
 
 import datetime as dt
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tillshare.sources.sql_dump import read_statements, restore_sql_dump, write_sql_dump
+from tillshare.session import checkpoint_root
+from tillshare.sources.sql_dump import read_statements, restore_sql_dump, value_text, write_sql_dump
 
 ODD_TEXTS = [
     "plain",
@@ -34,6 +38,13 @@ def test_odd_values_come_back(spark, scratch):
     assert found["empty"].count() == 0
 
 
+def test_timestamps_of_all_ages_as_text(spark):
+    texts = ["0001-01-01 00:00:00.000000", "1899-12-31 23:59:59.999999", "1969-12-31 23:59:59.999999", "1970-01-01 00:00:00.000000", "2019-03-31 01:30:00.000120", "9999-12-31 23:59:59.999999"]
+    at = F.concat("value", F.lit("+00:00")).cast("timestamp")
+    found = spark.createDataFrame([(text,) for text in texts], "value string").select(value_text(at, T.TimestampType()))
+    assert [row[0] for row in found.collect()] == texts
+
+
 def test_blocks_of_one_large_file(spark, scratch):
     rows = [(n, "line\nINSERT INTO x VALUES('a');\n'" * (n % 4)) for n in range(3_000)]
     write_sql_dump({"t": spark.createDataFrame(rows, "n long, text string").coalesce(1)}, f"{scratch}/dump")
@@ -47,6 +58,17 @@ def test_blocks_of_one_large_file(spark, scratch):
     assert sorted(map(tuple, found.collect())) == rows
 
 
+def test_restoring_makes_no_other_copy_of_the_rows(spark, scratch):
+    rows = spark.range(200_000).select("id", F.sha2(F.col("id").cast("string"), 256).alias("text"))
+    write_sql_dump({"t": rows}, f"{scratch}/a dump", "gzip")
+    work = Path(checkpoint_root(spark).removeprefix("file:"))
+    size = lambda folder: sum(f.stat().st_size for f in folder.rglob("*") if f.is_file())
+    before = size(work)
+    found = restore_sql_dump(spark, f"{scratch}/a dump/*", f"{scratch}/tables")["t"]
+    assert size(work) - before < 1_000_000
+    assert found.count() == 200_000 and found.exceptAll(rows).isEmpty()
+
+
 def test_script_as_databases_write_it(spark, scratch):
     script = "PRAGMA foreign_keys=OFF;\nBEGIN TRANSACTION;\nCREATE TABLE shops (\n  \"id\" INTEGER,\n  name TEXT\n);\nINSERT INTO shops VALUES(1,'a\nb');\nINSERT INTO shops\nVALUES(2, NULL);\nCOMMIT;\n"
     spark.createDataFrame([(script,)], "value string").coalesce(1).write.text(f"{scratch}/dump")

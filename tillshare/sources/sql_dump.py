@@ -3,36 +3,48 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyarrow import csv
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillshare.session import checkpointed, work_path
+from tillshare.session import checkpointed
 
 # Types of databases under names that Spark does not know.
 _TYPES = {"TEXT": "STRING", "INTEGER": "BIGINT", "REAL": "DOUBLE", "DATETIME": "TIMESTAMP"}
 _STATEMENT = r"(?i)^\s*(INSERT|CREATE|PRAGMA|BEGIN|COMMIT|DELETE|DROP)\b"
-_INSERT = r'(?is)^\s*INSERT INTO "?([^"\s(]+)"?\s+VALUES\s*\((.*)\)\s*;\s*$'
-_CREATE = r'(?is)^\s*CREATE TABLE (?:IF NOT EXISTS )?"?([^"\s(]+)"?\s*\((.*)\)\s*;\s*$'
-_IGNORED = r"(?i)^\s*(PRAGMA|BEGIN|COMMIT)\b"
+_INSERT = r'(?i)\s*INSERT INTO "?([^"\s(]+)"?\s+VALUES\s*\('
+_CREATE = r'(?is)\s*CREATE TABLE (?:IF NOT EXISTS )?"?([^"\s(]+)"?\s*\((.*)\)\s*;\s*$'
+_IGNORED = r"(?i)\s*(PRAGMA|BEGIN|COMMIT)\b"
+_VALUE = r"(?:'(?:[^']|'')*'|NULL|[-+]?[0-9.]+(?:[eE][-+]?[0-9]+)?)"
+# Rows in a file of a dump: compressed files cannot be split, so each is one task's work when it is read.
+_FILE_ROWS = 1_000_000
 
 
 def value_text(column: Column, kind: T.DataType) -> Column:
     """A value as a dump shows it, without quotes: timestamps in UTC with six decimals, others as Spark casts them."""
     if not isinstance(kind, T.TimestampType):
         return column.cast("string")
-    seconds = (F.unix_micros(column) / F.lit(1_000_000).cast("decimal(7,0)")).cast("decimal(18,6)")
-    utc = (F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)).cast("string")
-    return F.concat(F.substring(utc, 1, 19), F.lit("."), F.rpad(F.substring(utc, 21, 6), 6, "0"))
+    clock = F.pmod(F.unix_micros(column), F.lit(86_400_000_000))
+    date = F.date_from_unix_date(F.floor(F.unix_seconds(column) / 86_400).cast("int")).cast("string")
+    second = F.floor(clock / 1_000_000)
+    minute = F.floor(second / 60)
+    # One number with the digits 1HHMMSSffffff.
+    digits = (F.lit(10**12) + F.floor(minute / 60) * 10**10 + minute % 60 * 10**8 + second % 60 * 10**6 + clock % 1_000_000).cast("string")
+    return F.concat(date, F.lit(" "), digits.substr(2, 2), F.lit(":"), digits.substr(4, 2), F.lit(":"), digits.substr(6, 2), F.lit("."), digits.substr(8, 6))
 
 
-def write_sql_dump(tables: Mapping[str, DataFrame], path: str) -> None:
+def write_sql_dump(tables: Mapping[str, DataFrame], path: str, compression: str = "none") -> None:
     """Write the tables as text files of SQL statements below ``path``, one INSERT for each row.
 
     Numbers are bare, NULL is NULL, and everything else stands in single quotes, inner ones doubled.
     The files in the order of their names are one script: a table's CREATE TABLE comes before its rows.
+    ``compression`` is that of Spark's text files, such as gzip; a dump is many times as large as its tables in Parquet.
     """
     for number, (name, table) in enumerate(tables.items()):
         columns = ", ".join(f'"{f.name}" {f.dataType.simpleString().upper()}' for f in table.schema.fields)
@@ -41,68 +53,178 @@ def write_sql_dump(tables: Mapping[str, DataFrame], path: str) -> None:
         for f in table.schema.fields:
             text = value_text(F.col(f"`{f.name}`"), f.dataType)
             if not isinstance(f.dataType, T.NumericType):
-                text = F.concat(F.lit("'"), F.replace(text, F.lit("'"), F.lit("''")), F.lit("'"))
+                free = not isinstance(f.dataType, (T.DateType, T.TimestampType))
+                text = F.concat(F.lit("'"), F.replace(text, F.lit("'"), F.lit("''")) if free else text, F.lit("'"))
             values.append(F.coalesce(text, F.lit("NULL")))
         rows = table.select(F.concat(F.lit(f'INSERT INTO "{name}" VALUES('), F.concat_ws(",", *values), F.lit(");")))
-        create.write.text(f"{path}/{number:03}-{name}-0", lineSep="\n")
-        rows.write.text(f"{path}/{number:03}-{name}-1", lineSep="\n")
+        create.write.text(f"{path}/{number:03}-{name}-0", compression, lineSep="\n")
+        rows.write.option("maxRecordsPerFile", _FILE_ROWS).text(f"{path}/{number:03}-{name}-1", compression, lineSep="\n")
 
 
-def _running_total(lines: DataFrame, size: Column) -> DataFrame:
-    """Add ``before``: the sum of ``size`` over the earlier lines of the file.
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of the files, with the file and block that each lies in, one number (``mark``) for both, and whether the file has more blocks (``split``)."""
+    file, block = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
+    split = F.col("_metadata.file_block_length") < F.col("_metadata.file_size")
+    return spark.read.text(path, lineSep="\n").select("value", F.xxhash64(file, block).alias("mark"), file.alias("file"), block.alias("block"), split.alias("split"))
 
-    Each block of a file is summed for itself, so no task needs more than a block; the blocks'
-    totals, one row each, are summed before it.
+
+def _blocks(batches: Iterable[pa.RecordBatch], odd: set[int]) -> Iterator[tuple[str, pa.RecordBatch, pa.Array]]:
+    """What the blocks of lines hold, each with lines of its block: ``statements`` that lie in it whole, and at its end
+    ``head``, the lines before its first statement, and ``tail``, its last statement, which the next block may continue.
+
+    ``odd`` has the marks of the blocks that begin inside quoted text.  A line begins inside quoted text if
+    an odd number of quotes comes before it; doubled quotes do not change that.  A statement goes from a line outside
+    quotes that begins one to the next such line.
     """
-    block = ["file", "block"]
+    here, quotes, head, held = None, 0, None, []
+
+    def ended() -> Iterator[tuple[str, pa.RecordBatch, pa.Array]]:
+        for kind, lines in (("head", held if head is None else head), ("tail", [] if head is None else held)):
+            if lines:
+                yield kind, here, pa.array(["\n".join(lines)])
+
+    for batch in batches:
+        marks = batch["mark"].to_numpy()
+        cuts = [0, *(np.flatnonzero(np.diff(marks)) + 1).tolist(), len(marks)]
+        for start, end in zip(cuts[:-1], cuts[1:]):
+            part = batch.slice(start, end - start)
+            if not len(part):
+                continue
+            if here is None or here["mark"][0] != part["mark"][0]:
+                if here is not None:
+                    yield from ended()
+                quotes, head, held = int(marks[start] in odd), None, []
+            here, lines = part, part["value"]
+            found = pc.count_substring(lines, "'").to_numpy().astype("int64")
+            outside = (np.cumsum(found) - found + quotes) % 2 == 0
+            quotes += int(found.sum())
+            begins = outside & pc.match_substring_regex(lines, _STATEMENT).to_numpy(zero_copy_only=False)
+            whole = begins & (found % 2 == 0) & pc.ends_with(lines, ";").to_numpy(zero_copy_only=False)
+            joined, last = [], -1
+            # The end of the lines stands for a whole one if the last line is.
+            for i in [*np.flatnonzero(~whole).tolist(), *([len(whole)] if whole[-1] else [])]:
+                if i > last + 1 or (i < len(whole) and begins[i]):
+                    if head is None:
+                        head = held
+                    elif held:
+                        joined.append("\n".join(held))
+                    held = []
+                last = i
+                if i < len(whole) and not (outside[i] and not lines[i].as_py().strip()):
+                    held.append(lines[i].as_py())
+            yield "statements", here, lines if whole.all() else lines.filter(pa.array(whole))
+            if joined:
+                yield "statements", here, pa.array(joined)
+    if here is not None:
+        yield from ended()
+
+
+def _inserts(statements: pa.Array) -> Iterator[tuple[str | None, str, pa.Array]]:
+    """The INSERT statements by their table and the text before their values; other statements one by one, without a table."""
+    while len(statements):
+        first = statements[0].as_py()
+        if found := re.match(_INSERT, first):
+            same = pc.starts_with(statements, found[0])
+            yield found[1], found[0], statements if pc.all(same).as_py() else statements.filter(same)
+        else:
+            same = pc.equal(statements, first)
+            yield None, first, statements.filter(same)
+        statements = statements.filter(pc.invert(same))
+
+
+def _noted(table: str | None, text: str) -> tuple[str, str, str | None] | None:
+    """What restoring needs to know of a statement: the table it fills or creates, or that it cannot be read."""
+    if table is not None:
+        return "filled", table, None
+    if found := re.match(_CREATE, text):
+        return "created", found[1], found[2]
+    return None if re.match(_IGNORED, text) else ("unread", "", text[:200])
+
+
+_NOTE = pa.schema([("kind", pa.string()), ("name", pa.string()), ("text", pa.string())])
+_NOTED = "kind string, name string, text string"
+
+
+def _notes(statements: pa.Array, known: set[tuple[str, str]]) -> list[tuple[str, str, str | None]]:
+    """The notes on the statements whose kind and name are not ``known`` yet."""
+    new = {}
+    for table, text, _ in _inserts(statements):
+        note = _noted(table, text)
+        if note and note[:2] not in known:
+            known.add(note[:2])
+            new[note[:2]] = note
+    return list(new.values())
+
+
+def _surveyed(lines: DataFrame) -> tuple[DataFrame, set[int], DataFrame]:
+    """Notes on the statements in each file, the marks of blocks that begin inside quoted text, and the statements that lie across the ends of blocks."""
+    quotes = F.length("value") - F.length(F.replace("value", F.lit("'"), F.lit("")))
     earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    inside = Window.partitionBy(*block).orderBy("line").rowsBetween(Window.unboundedPreceding, -1)
-    totals = lines.groupBy(*block).agg(F.sum(size).alias("total")).select(*block, F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("blocks"))
-    summed = lines.withColumn("inside", F.coalesce(F.sum(size).over(inside), F.lit(0))).join(totals, block)
-    return summed.withColumn("before", F.col("blocks") + F.col("inside")).drop("blocks", "inside")
+    # A file that is one block begins outside quotes.
+    blocks = lines.where("split").groupBy("file", "block", "mark").agg(F.sum(quotes).alias("quotes"))
+    odd = {row.mark for row in blocks.select("mark", F.sum("quotes").over(earlier).alias("before")).where("before % 2 = 1").collect()}
+
+    def notes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place, known = None, set()
+        for kind, here, found in _blocks(batches, odd):
+            if place != (place := (here["file"][0].as_py(), here["block"][0].as_py())):
+                known = set()
+            new = _notes(found, known) if kind == "statements" else [(kind, "", found[0].as_py())]
+            if new:
+                columns = [pa.array(column, field.type) for column, field in zip(zip(*new), _NOTE)]
+                yield pa.RecordBatch.from_arrays([*columns, pa.array([place[0]] * len(new)), pa.array([place[1]] * len(new))], [*_NOTE.names, "file", "block"])
+
+    noted = checkpointed(lines.drop("split").mapInArrow(notes, f"{_NOTED}, file string, block long"))
+    pieces = noted.where("kind IN ('head', 'tail')").select("file", F.struct("block", "kind", "text").alias("piece"))
+    so_far = Window.partitionBy("file").orderBy("piece").rowsBetween(Window.unboundedPreceding, 0)
+    numbered = pieces.withColumn("number", F.sum((F.col("piece.kind") == "tail").cast("int")).over(so_far))
+    across = numbered.groupBy("file", "number").agg(F.array_sort(F.collect_list("piece")).alias("pieces"))
+    return noted.where("kind NOT IN ('head', 'tail')"), odd, across.select(F.array_join("pieces.text", "\n").alias("statement"))
 
 
 def read_statements(spark: SparkSession, path: str) -> DataFrame:
     """The statements (``statement``) of SQL text files, which may be large and are split into blocks.
 
-    A line begins inside quoted text if an odd number of quotes comes before it in the file; doubled quotes
-    do not change that.  Lines that are whole statements are taken as they are.  The others are
-    put together again, from a line outside quotes that begins a statement to the next such line.
-    """
-    text = spark.read.text(path, lineSep="\n")
-    lines = text.select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("line"))
-    quotes = F.length("value") - F.length(F.replace("value", F.lit("'"), F.lit("")))
-    outside = F.col("before") % 2 == 0
-    begins = outside & F.col("value").rlike(_STATEMENT)
-    whole = begins & (quotes % 2 == 0) & F.rtrim("value").endswith(";")
-    lines = _running_total(lines, quotes).where(~outside | (F.trim("value") != ""))
-    lines = checkpointed(lines.select("value", "file", "block", "line", begins.cast("int").alias("begins"), whole.alias("whole")))
-    parts = _running_total(lines.where("NOT whole"), F.col("begins"))
-    parts = parts.groupBy("file", (F.col("before") + F.col("begins")).alias("number")).agg(F.array_sort(F.collect_list(F.struct("block", "line", "value"))).alias("parts"))
-    joined = parts.select(F.array_join(F.transform("parts", lambda p: p["value"]), "\n").alias("statement"))
-    return lines.where("whole").select(F.col("value").alias("statement")).union(joined)
-
-
-def _values(inside: Column) -> Column:
-    """The values between the brackets of an INSERT, still in their quotes.
-
-    Every second piece between quotes is quoted text.  Its commas are written differently while
-    the values are split at the commas that are left.
+    Lines are put together where they are read; only statements across the ends of blocks are shuffled.
     """
-    mark, comma, itself = "\x01", "\x01c", "\x01m"
-    hidden = lambda text: F.replace(F.replace(text, F.lit(mark), F.lit(itself)), F.lit(","), F.lit(comma))
-    shown = lambda text: F.replace(F.replace(text, F.lit(comma), F.lit(",")), F.lit(itself), F.lit(mark))
-    pieces = F.transform(F.split(inside, "'", -1), lambda text, i: F.when(i % 2 == 1, hidden(text)).otherwise(text))
-    return F.transform(F.split(F.array_join(pieces, "'"), ",", -1), lambda v: F.trim(shown(v)))
+    lines = _lines(spark, path)
+    _, odd, across = _surveyed(lines)
 
+    def statements(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for kind, _, found in _blocks(batches, odd):
+            if kind == "statements":
+                yield pa.RecordBatch.from_arrays([found], ["statement"])
 
-def _plain(value: Column) -> Column:
-    """A value without its quotes; anything but quoted text, a number or NULL is an error."""
-    quoted = value.startswith("'") & value.endswith("'") & (F.length(value) > 1)
-    text = F.replace(value.substr(F.lit(2), F.length(value) - 2), F.lit("''"), F.lit("'"))
-    number = value.rlike(r"^[-+]?[0-9.]+([eE][-+]?[0-9]+)?$")
-    unread = F.raise_error(F.concat(F.lit("cannot read the value "), F.substring(value, 1, 200))).cast("string")
-    return F.when(quoted, text).when(F.upper(value) == "NULL", F.lit(None)).when(number, value).otherwise(unread)
+    return lines.select("value", "mark").mapInArrow(statements, "statement string").union(across)
+
+
+def _values(name: str, before: str, statements: pa.Array, width: int) -> pa.RecordBatch:
+    """The values of INSERT statements that all begin with ``before``, as text without quotes.
+
+    Anything but ``width`` values, each quoted text, a number or NULL, is an error.
+    """
+    plain = pc.match_substring_regex(statements, rf"(?s)^{re.escape(before)}{_VALUE}(?:,{_VALUE}){{{width - 1}}}\);$")
+    names = [f"v{i}" for i in range(width)]
+    others = []
+    if not pc.all(plain).as_py():
+        for statement in statements.filter(pc.invert(plain)).to_pylist():
+            inside = re.fullmatch(r"(?s)(.*)\)\s*;\s*", statement[len(before) :])
+            found = re.findall(rf"(?i)\s*({_VALUE})\s*(?:,|$)|(.)", inside[1]) if inside else []
+            if len(found) != width or any(wrong for _, wrong in found) or inside[1].rstrip().endswith(","):
+                raise ValueError(f"cannot read {width} values of {name} in {statement[:200]}")
+            others.append([None if v.upper() == "NULL" else v[1:-1].replace("''", "'") if v[0] == "'" else v for v, _ in found])
+        statements = statements.filter(plain)
+    read = [pa.Table.from_arrays([pa.array(column, pa.string()) for column in zip(*others)], names)] if others else []
+    if len(statements):
+        rows = pc.binary_slice(statements.cast(pa.binary()), len(before.encode()), -2)
+        text = pc.binary_join(pa.ListArray.from_arrays(pa.array([0, len(rows)], pa.int32()), rows), b"\n")[0].as_buffer()
+        read.append(csv.read_csv(
+            pa.BufferReader(text),
+            csv.ReadOptions(use_threads=False, block_size=len(text) + 1, column_names=names),
+            csv.ParseOptions(quote_char="'", newlines_in_values=True, ignore_empty_lines=False),
+            csv.ConvertOptions(check_utf8=False, column_types=dict.fromkeys(names, pa.string()), null_values=["NULL"], strings_can_be_null=True, quoted_strings_can_be_null=False),
+        ))
+    return pa.concat_tables(read).combine_chunks().to_batches()[0]
 
 
 def _columns(definition: str) -> T.StructType:
@@ -115,30 +237,53 @@ def _columns(definition: str) -> T.StructType:
 def restore_sql_dump(spark: SparkSession, dump: str, target: str) -> dict[str, DataFrame]:
     """Restore every table of the dump as Parquet in ``target/<name>``, with the names and types of its CREATE TABLE.
 
-    ``dump`` names text files, also by a pattern.  A statement lies in one file.  Transaction and PRAGMA
+    ``dump`` names text files, also by a pattern and compressed.  A statement lies in one file.  Transaction and PRAGMA
     statements are passed over; any other statement that is not a CREATE TABLE or an INSERT of all
     columns, a value that does not fit its column, and rows of a table that is never created are errors.
     Tables without rows are restored empty.
+
+    Rows go from the text to the table without a copy between.  Each table reads the files that have rows of it.
     """
-    statement = F.col("statement")
-    table = F.coalesce(F.nullif(F.regexp_extract(statement, _INSERT, 1), F.lit("")), F.nullif(F.regexp_extract(statement, _CREATE, 1), F.lit("")))
-    unread = F.raise_error(F.concat(F.lit("cannot read the statement "), F.substring(statement, 1, 200))).cast("string")
-    inserted = F.when(statement.rlike(_INSERT), F.transform(_values(F.regexp_extract(statement, _INSERT, 2)), _plain))
-    read = read_statements(spark, dump).where(~statement.rlike(_IGNORED))
-    read = read.select(inserted.alias("row"), F.when(statement.rlike(_CREATE), F.regexp_extract(statement, _CREATE, 2)).alias("created"), F.coalesce(table, unread).alias("table"))
-    # One folder for each table, so restoring one reads no rows of the others.
-    parsed = work_path(spark, "sql-dump")
-    read.write.partitionBy("table").parquet(parsed)
-    read = spark.read.schema(read.schema).parquet(parsed)
-    created = {name: _columns(definition) for name, definition in read.where("created IS NOT NULL").select("table", "created").collect()}
-    missing = read.where(~F.col("table").isin(list(created))).select("table").first()
-    if missing:
-        raise ValueError(f"the dump has rows of {missing[0]} but does not create it")
+    lines = _lines(spark, dump)
+    notes, odd, across = _surveyed(lines)
+    across = checkpointed(across)
+
+    def noted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = set()
+        for batch in batches:
+            yield pa.RecordBatch.from_pylist([dict(zip(_NOTE.names, note)) for note in _notes(batch["statement"], known)], _NOTE)
+
+    found = notes.drop("block").union(across.mapInArrow(noted, _NOTED).withColumn("file", F.lit(None).cast("string"))).distinct().collect()
+    for row in found:
+        if row.kind == "unread":
+            raise ValueError(f"cannot read the statement {row.text}")
+    created = {row.name: _columns(row.text) for row in found if row.kind == "created"}
+    for row in found:
+        if row.name not in created:
+            raise ValueError(f"the dump has rows of {row.name} but does not create it")
     restored = {}
     for name, schema in created.items():
-        misfit = F.raise_error(F.lit(f"a row of {name} does not have {len(schema)} values")).cast("array<string>")
-        rows = read.where((F.col("table") == name) & F.col("row").isNotNull()).select(F.when(F.size("row") == len(schema), F.col("row")).otherwise(misfit).alias("row"))
-        rows.select(*[_typed(F.col("row")[i], f.dataType).alias(f.name) for i, f in enumerate(schema.fields)]).write.parquet(f"{target}/{name}")
+        width = len(schema)
+
+        def values(statements: pa.Array, name: str = name, width: int = width) -> Iterator[pa.RecordBatch]:
+            for table, before, same in _inserts(statements):
+                if table == name:
+                    yield _values(name, before, same, width)
+
+        def in_blocks(batches: Iterable[pa.RecordBatch], values: Callable = values) -> Iterator[pa.RecordBatch]:
+            for kind, _, found in _blocks(batches, odd):
+                if kind == "statements":
+                    yield from values(found)
+
+        def in_statements(batches: Iterable[pa.RecordBatch], values: Callable = values) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield from values(batch["statement"])
+
+        texts = ", ".join(f"v{i} string" for i in range(width))
+        files = [row.file for row in found if row.kind == "filled" and row.name == name and row.file]
+        rows = lines.where(F.col("file").isin(files)).select("value", "mark").mapInArrow(in_blocks, texts).union(across.mapInArrow(in_statements, texts))
+        typed = rows.select(*[_typed(F.col(f"v{i}"), f.dataType).alias(f.name) for i, f in enumerate(schema.fields)])
+        typed.write.parquet(f"{target}/{name}", compression="zstd")
         restored[name] = spark.read.parquet(f"{target}/{name}")
     return restored
 
