@@ -6,7 +6,7 @@ from decimal import Decimal
 
 from tests.conftest import canon
 from tillshare import schemas
-from tillshare.plans.ingest_jobs import COUNTS, daily_counts, take_in
+from tillshare.plans.ingest_jobs import COUNTS, daily_counts, delivery_day, received_between, take_in
 from tillshare.sources.batches import write_batch
 
 UTC = dt.timezone.utc
@@ -47,3 +47,24 @@ def test_a_delivery_is_stored_without_copies_of_its_lines(spark, scratch, monkey
     line = ("k", 1, dt.date(2020, 1, 1), HASH, Decimal("2.50"), dt.datetime(2020, 1, 1, 9, tzinfo=UTC))
     take_in(spark.createDataFrame([line, line], schemas.SCHEMAS[schemas.RECEIPT_LINES]), f"{scratch}/deliveries", 1)
     assert spark.read.parquet(f"{scratch}/deliveries/store").count() == 1 and not copied
+
+
+def test_a_delivery_is_read_once_for_each_table_and_once_to_count(spark, scratch):
+    read = spark.sparkContext.accumulator(0)
+    at = dt.datetime(2020, 1, 1, 9, tzinfo=UTC)
+    rows = [("k", n, dt.date(2020, 1, 1), HASH, Decimal("2.50"), at) for n in range(10)] + [(None, 1, None, HASH, None, at)]
+    lines = spark.sparkContext.parallelize(rows).map(lambda row: read.add(1) or row)
+    take_in(spark.createDataFrame(lines, schemas.SCHEMAS[schemas.RECEIPT_LINES]), f"{scratch}/deliveries", 1)
+    assert read.value == 3 * len(rows)
+    assert canon(daily_counts(f"{scratch}/deliveries").read(spark).select("receipt_date", "lines", "repeats", "quarantined").collect()) == canon([(dt.date(2020, 1, 1), 10, 0, 0), (None, 0, 0, 1)])
+
+
+def test_lines_received_between_days_are_found_by_time(spark, scratch):
+    day = 86_400_000_000
+    times = [None, *(n * day + more for n in range(-3, 4) for more in (-1, 0, 1))]
+    spark.createDataFrame([(t,) for t in times], "t long").selectExpr("timestamp_micros(t) AS received_at").write.parquet(f"{scratch}/lines")
+    lines = spark.read.parquet(f"{scratch}/lines")
+    for first, last in ((-2, -1), (-1, 0), (0, 0), (0, 1), (1, 2)):
+        found = lines.where(received_between(first, last))
+        assert canon(found.collect()) == canon(lines.where(delivery_day().between(first, last)).collect())
+        assert "GreaterThanOrEqual(received_at" in found._jdf.queryExecution().toString()

Deliveries: skip files of other days and count lines once

Symptom: ingest_deliveries works off a backlog in steps of 200 days, and every step read the whole table of receipt lines four times, so a longer backlog read it more often.
Evidence: 850,819 lines (0.01 GB) led to 19,952,605 rows read and 42 MB shuffled.
Fix: steps select lines by a plain range of times, so Parquet skips row groups of other days; the lines of each sale day are counted once, for placing them and for the report.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2673 -> 2453 s, shuffle 4.47 -> 4.23 GB, spill 0.00 -> 0.00 GB, read 23.69 -> 7.48 GB, longest task 19 -> 22 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 11494 -> 10097 s, shuffle 27.28 -> 25.99 GB, spill 0.00 -> 0.00 GB, read 155.42 -> 57.40 GB, longest task 32 -> 35 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 2644 -> 2391 s, shuffle 4.55 -> 4.31 GB, spill 0.00 -> 0.00 GB, read 23.59 -> 7.46 GB, longest task 19 -> 23 s, peak JVM execution memory of a task 336 -> 302 MB.

@@ -23,6 +23,15 @@ def delivery_day() -> F.Column:
     return F.expr("unix_micros(received_at) DIV 86400000000")
 
 
+def received_between(first: int, last: int) -> F.Column:
+    """Whether a line was received from one UTC day to another, both as days from 1970-01-01.
+
+    The plain range of times, a day wider, lets Parquet skip what holds other days only.
+    """
+    start, end = (F.timestamp_micros(F.lit(day * 86_400_000_000)) for day in (first - 1, last + 1))
+    return F.col("received_at").between(start, end) & delivery_day().between(first, last)
+
+
 def daily_counts(root: str) -> BatchedTable:
     """What the store below ``root`` holds of each sale day, and what it left out."""
     sums = dict.fromkeys(("lines", "total_sum", "repeats", "quarantined"), F.sum)
@@ -39,13 +48,17 @@ def take_in(lines: DataFrame, root: str, number: int) -> None:
     """
     checked = quarantine_reason(lines)
     write_batch(checked.where("reason IS NOT NULL").select(*schemas.LINE_COLUMNS, "reason"), f"{root}/quarantined", number)
-    added = take_unseen(checked.where("reason IS NULL"), f"{root}/seen_lines", f"{root}/store", number, "receipt_date")
-    usable = F.col("reason").isNull().cast("long")
-    arrived = checked.select("receipt_date", F.lit(0).alias("lines"), F.lit(0).cast(EXACT_SUM).alias("total_sum"), usable.alias("repeats"), (1 - usable).alias("quarantined"), F.lit(None).cast("date").alias("last_changed"))
-    kept = added.select("receipt_date", F.lit(1), F.col("total_sum").cast(EXACT_SUM), F.lit(-1).cast("long"), F.lit(0).cast("long"), F.date_from_unix_date(delivery_day().cast("int")))
-    sums = [F.sum(c).alias(c) for c in COUNTS[1:5]]
-    counts = arrived.union(kept).groupBy("receipt_date").agg(*sums, F.max("last_changed").alias("last_changed"))
-    daily_counts(root).write(counts.withColumn("total_sum", F.col("total_sum").cast(EXACT_SUM)), number)
+    # One short row a sale day, kept so that the lines are counted once.
+    days = checked.groupBy("receipt_date").agg(F.count_if(F.col("reason").isNull()).alias("count"), F.count("reason").alias("quarantined")).persist()
+    try:
+        added = take_unseen(checked.where("reason IS NULL"), f"{root}/seen_lines", f"{root}/store", number, "receipt_date", days.where("count > 0"))
+        arrived = days.select("receipt_date", F.lit(0).alias("lines"), F.lit(0).cast(EXACT_SUM).alias("total_sum"), F.col("count").alias("repeats"), "quarantined", F.lit(None).cast("date").alias("last_changed"))
+        kept = added.select("receipt_date", F.lit(1), F.col("total_sum").cast(EXACT_SUM), F.lit(-1).cast("long"), F.lit(0).cast("long"), F.date_from_unix_date(delivery_day().cast("int")))
+        sums = [F.sum(c).alias(c) for c in COUNTS[1:5]]
+        counts = arrived.union(kept).groupBy("receipt_date").agg(*sums, F.max("last_changed").alias("last_changed"))
+        daily_counts(root).write(counts.withColumn("total_sum", F.col("total_sum").cast(EXACT_SUM)), number)
+    finally:
+        days.unpersist()
 
 
 INGEST_DELIVERIES_SQL = """WITH checked AS (
@@ -69,5 +82,5 @@ def ingest_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     lines, root = read_table(spark, data_dir, schemas.RECEIPT_LINES), work_path(spark, "deliveries")
     first, last = lines.agg(F.min(delivery_day()), F.max(delivery_day())).first()
     for number in range(first or 0, (last or 0) + 1, DAYS_AT_ONCE):
-        take_in(lines.where(delivery_day().between(number, number + DAYS_AT_ONCE - 1)), root, number)
+        take_in(lines.where(received_between(number, number + DAYS_AT_ONCE - 1)), root, number)
     return daily_counts(root).read(spark).select(*COUNTS)

@@ -16,7 +16,7 @@ _LINES_AT_ONCE = 1_000_000
 _BUCKETS = 1024
 
 
-def take_unseen(lines: DataFrame, index: str, store: str, batch: int, split_by: str) -> DataFrame:
+def take_unseen(lines: DataFrame, index: str, store: str, batch: int, split_by: str, days: DataFrame | None = None) -> DataFrame:
     """Store the first arrivals among ``lines`` of identities that no earlier batch had, and return them.
 
     They are written to ``store``, split by batch and by ``split_by``, which is the sale day or month.  ``index``
@@ -26,9 +26,10 @@ def take_unseen(lines: DataFrame, index: str, store: str, batch: int, split_by:
     stores the same rows.
 
     Lines are shuffled once: the lines of a sale day meet the marks of that day, a busy day in several parts.
+    ``days`` has the number of lines (``count``) of each ``receipt_date``, if they were counted before.
     """
     spark = lines.sparkSession
-    days = lines.groupBy("receipt_date").count()
+    days = lines.groupBy("receipt_date").count() if days is None else days
     most, months, undated = days.agg(F.max("count"), F.collect_set(F.trunc("receipt_date", "month")), F.coalesce(F.bool_or(F.col("receipt_date").isNull()), F.lit(False))).first()
     bucket = F.pmod(F.xxhash64("kkt_number", "fiscal_doc_number"), F.lit(_BUCKETS)).cast("int")
     rows = lines.select(*schemas.LINE_COLUMNS, bucket.alias("bucket"), *[F.lit(None).cast("long").alias(m) for m in _MARKS])
