@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillshare.session import checkpoint_root
+from tillshare.sources import sql_dump
 from tillshare.sources.sql_dump import read_statements, restore_sql_dump, value_text, write_sql_dump
 
 ODD_TEXTS = [
@@ -69,6 +70,15 @@ def test_restoring_makes_no_other_copy_of_the_rows(spark, scratch):
     assert found.count() == 200_000 and found.exceptAll(rows).isEmpty()
 
 
+def test_files_of_one_block_are_read_once_to_survey_and_once_to_restore(spark, scratch, monkeypatch):
+    write_sql_dump({"t": spark.range(50)}, f"{scratch}/dump")
+    read, lines = spark.sparkContext.accumulator(0), sql_dump._lines
+    counted = F.udf(lambda value: read.add(1) or value).asNondeterministic()
+    monkeypatch.setattr(sql_dump, "_lines", lambda *where: lines(*where).withColumn("value", counted("value")))
+    assert restore_sql_dump(spark, f"{scratch}/dump/*", f"{scratch}/tables")["t"].count() == 50
+    assert read.value == 2 * 51
+
+
 def test_script_as_databases_write_it(spark, scratch):
     script = "PRAGMA foreign_keys=OFF;\nBEGIN TRANSACTION;\nCREATE TABLE shops (\n  \"id\" INTEGER,\n  name TEXT\n);\nINSERT INTO shops VALUES(1,'a\nb');\nINSERT INTO shops\nVALUES(2, NULL);\nCOMMIT;\n"
     spark.createDataFrame([(script,)], "value string").coalesce(1).write.text(f"{scratch}/dump")

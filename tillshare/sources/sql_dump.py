@@ -62,17 +62,17 @@ def write_sql_dump(tables: Mapping[str, DataFrame], path: str, compression: str
 
 
 def _lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of the files, with the file and block that each lies in, one number (``mark``) for both, and whether the file has more blocks (``split``)."""
+    """The lines of the files, with the file and block that each lies in, and one number (``mark``) for both."""
     file, block = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
-    split = F.col("_metadata.file_block_length") < F.col("_metadata.file_size")
-    return spark.read.text(path, lineSep="\n").select("value", F.xxhash64(file, block).alias("mark"), file.alias("file"), block.alias("block"), split.alias("split"))
+    return spark.read.text(path, lineSep="\n").select("value", F.xxhash64(file, block).alias("mark"), file.alias("file"), block.alias("block"))
 
 
-def _blocks(batches: Iterable[pa.RecordBatch], odd: set[int]) -> Iterator[tuple[str, pa.RecordBatch, pa.Array]]:
+def _blocks(batches: Iterable[pa.RecordBatch], odd: set[int] | None) -> Iterator[tuple[str, pa.RecordBatch, pa.Array]]:
     """What the blocks of lines hold, each with lines of its block: ``statements`` that lie in it whole, and at its end
     ``head``, the lines before its first statement, and ``tail``, its last statement, which the next block may continue.
 
-    ``odd`` has the marks of the blocks that begin inside quoted text.  A line begins inside quoted text if
+    ``odd`` has the marks of the blocks that begin inside quoted text.  While it is None, only the first block of each file is
+    read, which begins outside, and every block ends with the number of its ``quotes``.  A line begins inside quoted text if
     an odd number of quotes comes before it; doubled quotes do not change that.  A statement goes from a line outside
     quotes that begins one to the next such line.
     """
@@ -82,6 +82,8 @@ def _blocks(batches: Iterable[pa.RecordBatch], odd: set[int]) -> Iterator[tuple[
         for kind, lines in (("head", held if head is None else head), ("tail", [] if head is None else held)):
             if lines:
                 yield kind, here, pa.array(["\n".join(lines)])
+        if odd is None:
+            yield "quotes", here, pa.array([str(quotes)])
 
     for batch in batches:
         marks = batch["mark"].to_numpy()
@@ -93,11 +95,13 @@ def _blocks(batches: Iterable[pa.RecordBatch], odd: set[int]) -> Iterator[tuple[
             if here is None or here["mark"][0] != part["mark"][0]:
                 if here is not None:
                     yield from ended()
-                quotes, head, held = int(marks[start] in odd), None, []
+                quotes, head, held = int(odd is not None and marks[start] in odd), None, []
             here, lines = part, part["value"]
             found = pc.count_substring(lines, "'").to_numpy().astype("int64")
             outside = (np.cumsum(found) - found + quotes) % 2 == 0
             quotes += int(found.sum())
+            if odd is None and part["block"][0].as_py():
+                continue
             begins = outside & pc.match_substring_regex(lines, _STATEMENT).to_numpy(zero_copy_only=False)
             whole = begins & (found % 2 == 0) & pc.ends_with(lines, ";").to_numpy(zero_copy_only=False)
             joined, last = [], -1
@@ -158,23 +162,29 @@ def _notes(statements: pa.Array, known: set[tuple[str, str]]) -> list[tuple[str,
 
 def _surveyed(lines: DataFrame) -> tuple[DataFrame, set[int], DataFrame]:
     """Notes on the statements in each file, the marks of blocks that begin inside quoted text, and the statements that lie across the ends of blocks."""
-    quotes = F.length("value") - F.length(F.replace("value", F.lit("'"), F.lit("")))
-    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    # A file that is one block begins outside quotes.
-    blocks = lines.where("split").groupBy("file", "block", "mark").agg(F.sum(quotes).alias("quotes"))
-    odd = {row.mark for row in blocks.select("mark", F.sum("quotes").over(earlier).alias("before")).where("before % 2 = 1").collect()}
-
-    def notes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        place, known = None, set()
-        for kind, here, found in _blocks(batches, odd):
-            if place != (place := (here["file"][0].as_py(), here["block"][0].as_py())):
-                known = set()
-            new = _notes(found, known) if kind == "statements" else [(kind, "", found[0].as_py())]
-            if new:
-                columns = [pa.array(column, field.type) for column, field in zip(zip(*new), _NOTE)]
-                yield pa.RecordBatch.from_arrays([*columns, pa.array([place[0]] * len(new)), pa.array([place[1]] * len(new))], [*_NOTE.names, "file", "block"])
-
-    noted = checkpointed(lines.drop("split").mapInArrow(notes, f"{_NOTED}, file string, block long"))
+
+    def survey(lines: DataFrame, odd: set[int] | None) -> DataFrame:
+        def notes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            place, known = None, set()
+            for kind, here, found in _blocks(batches, odd):
+                if place != (place := (here["file"][0].as_py(), here["block"][0].as_py())):
+                    known = set()
+                new = _notes(found, known) if kind == "statements" else [(kind, "", found[0].as_py())]
+                if new:
+                    columns = [pa.array(column, field.type) for column, field in zip(zip(*new), _NOTE)]
+                    yield pa.RecordBatch.from_arrays([*columns, pa.array([place[0]] * len(new)), pa.array([place[1]] * len(new))], [*_NOTE.names, "file", "block"])
+
+        return checkpointed(lines.mapInArrow(notes, f"{_NOTED}, file string, block long"))
+
+    noted, odd = survey(lines, None), set()
+    # Only the blocks after a file's first may begin inside quoted text; most files are one block.
+    later = [row.file for row in noted.where("kind = 'quotes' AND block > 0").select("file").distinct().collect()]
+    if later:
+        earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+        quotes = noted.where("kind = 'quotes'").select(F.xxhash64("file", "block").alias("mark"), F.sum(F.col("text").cast("long")).over(earlier).alias("before"))
+        odd = {row.mark for row in quotes.where("before % 2 = 1").collect()}
+        noted = noted.union(survey(lines.where(F.col("file").isin(later) & (F.col("block") > 0)), odd))
+    noted = noted.where("kind <> 'quotes'")
     pieces = noted.where("kind IN ('head', 'tail')").select("file", F.struct("block", "kind", "text").alias("piece"))
     so_far = Window.partitionBy("file").orderBy("piece").rowsBetween(Window.unboundedPreceding, 0)
     numbered = pieces.withColumn("number", F.sum((F.col("piece.kind") == "tail").cast("int")).over(so_far))
