@@ -96,6 +96,19 @@ def test_stream_dedupe_keeps_first_arrivals_across_batches(spark, scratch):
     assert canon(out.collect()) == canon(dedupe_receipt_lines(_all(spark)).collect())
 
 
+def test_dedupe_needs_only_marks_of_the_sale_days_that_arrive(spark, scratch):
+    line = lambda day: ("k", 1, day and dt.date(2019, 8, day), H + "001", Decimal("1.00"), dt.datetime(2019, 9, 1, tzinfo=UTC))
+    batches = [spark.createDataFrame([line(day) for day in days], schemas.SCHEMAS[schemas.RECEIPT_LINES]) for days in ((1, 2, None), (2, 3), (None, 3, 4))]
+    for epoch, batch in enumerate(batches):
+        dedupe.take_unseen(batch, f"{scratch}/seen", f"{scratch}/clean", epoch, dedupe.MONTH)
+    stored = spark.read.parquet(f"{scratch}/clean").select("batch", F.day("receipt_date"))
+    assert sorted(map(tuple, stored.collect()), key=str) == [(0, 1), (0, 2), (0, None), (1, 3), (2, 4)]
+    seen, second = spark.read.parquet(f"{scratch}/seen"), dt.date(2019, 8, 2)
+    assert [row.receipt_date for row in dedupe._on_days(seen, [second], False).collect()] == [second]
+    assert {row.receipt_date for row in dedupe._on_days(seen, [second], True).collect()} == {second, None}
+    assert dedupe._on_days(seen, [], False).isEmpty()
+
+
 def test_incremental_refresh_equals_the_day_report(spark, scratch):
     products = _products(spark)
     period = Period.of("2019-08-01", "2019-08-31")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +24,7 @@ def take_unseen(lines: DataFrame, index: str, store: str, batch: int, split_by:
     They are written to ``store``, split by batch and by ``split_by``, which is the sale day or month.  ``index``
     holds about 16 bytes per line stored, split by batch and sale month: two hashes of its identity, which
     together are as good as the identity itself.  A copy always has its original's sale day, so only
-    the months present in the batch are read.  Repeating a batch looks at earlier batches only and
+    the marks of the sale days present in the batch are needed.  Repeating a batch looks at earlier batches only and
     stores the same rows.
 
     Lines are shuffled once: the lines of a sale day meet the marks of that day, a busy day in several parts.
@@ -30,13 +32,12 @@ def take_unseen(lines: DataFrame, index: str, store: str, batch: int, split_by:
     """
     spark = lines.sparkSession
     days = lines.groupBy("receipt_date").count() if days is None else days
-    most, months, undated = days.agg(F.max("count"), F.collect_set(F.trunc("receipt_date", "month")), F.coalesce(F.bool_or(F.col("receipt_date").isNull()), F.lit(False))).first()
+    most, sale_days, undated = days.agg(F.max("count"), F.collect_set("receipt_date"), F.coalesce(F.bool_or(F.col("receipt_date").isNull()), F.lit(False))).first()
     bucket = F.pmod(F.xxhash64("kkt_number", "fiscal_doc_number"), F.lit(_BUCKETS)).cast("int")
     rows = lines.select(*schemas.LINE_COLUMNS, bucket.alias("bucket"), *[F.lit(None).cast("long").alias(m) for m in _MARKS])
     seen = read_if_written(spark, index)
     if seen is not None:
-        present = F.col(MONTH).isin(months) | (F.col(MONTH).isNull() & F.lit(undated))
-        seen = seen.where((F.col(BATCH) < batch) & present).select("receipt_date", "bucket", *_MARKS)
+        seen = _on_days(seen.where(F.col(BATCH) < batch), sale_days, undated).select("receipt_date", "bucket", *_MARKS)
         rows = rows.unionByName(seen, allowMissingColumns=True)
     parts = min(_BUCKETS, (most or 0) // _LINES_AT_ONCE + 1)
     placed = rows.withColumn("bucket", F.col("bucket") % parts).repartition("receipt_date", "bucket")
@@ -53,6 +54,15 @@ def take_unseen(lines: DataFrame, index: str, store: str, batch: int, split_by:
     return stored
 
 
+def _on_days(seen: DataFrame, sale_days: list[date], undated: bool) -> DataFrame:
+    """The marks of these sale days, and of no sale day if ``undated``; folders of other months are not opened."""
+    months = {day.replace(day=1) for day in sale_days}
+    for column, present in ((MONTH, months), ("receipt_date", sale_days)):
+        listed = ", ".join(f"DATE'{day}'" for day in present) or "NULL"
+        seen = seen.where(f"{column} IN ({listed})" + (f" OR {column} IS NULL" if undated else ""))
+    return seen
+
+
 def _identity_marks() -> list[Column]:
     # A NULL leaves a hash as it was, so a marker says where the NULLs are.
     nulls = F.concat(*[F.when(F.col(c).isNull(), "1").otherwise("0") for c in schemas.LINE_IDENTITY])
